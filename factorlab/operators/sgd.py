@@ -13,8 +13,10 @@ rounds give exactly the result of applying the pairs one by one in hash order.
 
 The kernel runs under ``cogroup(...).applyInArrow``: the left table holds the block's pairs
 ``(b, i, j, rating, okey)``, the right table its vectors ``(b, kind, id, vec)``. It returns
-every vector it received (updated or not) plus one metric row ``kind = 'M'`` with the summed
-squared error, taken for each pair just before its update, and the number of updates.
+every vector it received (updated or not) plus one metric row ``kind = 'M'`` (``id`` = block,
+``it`` = iteration) with the summed squared error, taken for each pair just before its update,
+and the number of updates. Metric rows of earlier iterations that arrive with the vectors are
+passed through, so several iterations can run as one Spark job and report at its end.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark import cloudpickle
 # the package being installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KERNEL_SCHEMA = "kind STRING, id BIGINT, vec ARRAY<DOUBLE>, sse DOUBLE, n BIGINT"
+KERNEL_SCHEMA = "kind STRING, id BIGINT, vec ARRAY<DOUBLE>, sse DOUBLE, n BIGINT, it INT"
 
 
 @dataclass(frozen=True)
@@ -104,12 +106,16 @@ def apply_block(
     return sse, n
 
 
-def make_kernel(params: StepParams):
+def make_kernel(params: StepParams, iteration: int = 0):
     """The function handed to ``applyInArrow`` for one iteration."""
 
-    def kernel(key, pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+    def kernel(key, pairs: pa.Table, all_rows: pa.Table) -> pa.Table:
         block = int(key[0].as_py())
-        kinds = vectors.column("kind").to_numpy(zero_copy_only=False)
+        all_kinds = all_rows.column("kind").to_numpy(zero_copy_only=False)
+        is_metric = all_kinds == "M"
+        carried = all_rows.filter(pa.array(is_metric))
+        vectors = all_rows.filter(pa.array(~is_metric))
+        kinds = all_kinds[~is_metric]
         ids = vectors.column("id").to_numpy()
         is_w = kinds == "W"
         w_ids, h_ids = ids[is_w], ids[~is_w]
@@ -155,8 +161,12 @@ def make_kernel(params: StepParams):
         nulls = [None] * (n_w + n_h)
         sse_col = pa.array(nulls + [float(sse)], type=pa.float64())
         n_col = pa.array(nulls + [int(n)], type=pa.int64())
-        return pa.Table.from_arrays(
-            [kind, out_ids, vec, sse_col, n_col], names=["kind", "id", "vec", "sse", "n"]
+        it_col = pa.array(nulls + [int(iteration)], type=pa.int32())
+        out = pa.Table.from_arrays(
+            [kind, out_ids, vec, sse_col, n_col, it_col], names=["kind", "id", "vec", "sse", "n", "it"]
         )
+        if carried.num_rows:
+            out = pa.concat_tables([out, carried.select(out.column_names).cast(out.schema)])
+        return out
 
     return kernel

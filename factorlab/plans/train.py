@@ -56,7 +56,8 @@ class TrainConfig:
     half_precision: bool = False
     abs_tol: float | None = None
     rel_tol: float | None = None
-    checkpoint_every: int = 1
+    checkpoint_every: int | None = None  # iterations per Spark job (default: one epoch);
+    # each job ends with a checkpoint
     first_iteration: int = 0  # numbering of history rows (warm starts continue a run)
 
     def total_iterations(self) -> int:
@@ -102,28 +103,50 @@ def _factor_block(grid: Grid, it: int, perm: np.ndarray | None):
     rb = F.least(grid.row_block(F.col("id")), F.lit(d - 1))
     cb = F.least(grid.col_block(F.col("id")), F.lit(d - 1))
     h_b = latin_row_block(cb, it, d) if perm is None else perm_row_block(cb, perm)
-    return F.when(F.col("kind") == "W", rb).otherwise(h_b).cast("int")
+    return (
+        F.when(F.col("kind") == "W", rb)
+        .when(F.col("kind") == "M", F.pmod(F.col("id"), F.lit(d)))
+        .otherwise(h_b)
+        .cast("int")
+    )
+
+
+def as_state(factors: DataFrame) -> DataFrame:
+    """Factors in the kernel's row layout (no metric rows yet)."""
+    return factors.select(
+        "kind",
+        "id",
+        "vec",
+        F.lit(None).cast("double").alias("sse"),
+        F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("int").alias("it"),
+    )
 
 
 def run_iteration(
     blocked: DataFrame,
-    factors: DataFrame,
+    state: DataFrame,
     grid: Grid,
     it: int,
     params: StepParams,
     perm: np.ndarray | None = None,
 ) -> DataFrame:
-    """Kernel output of one stratum: every vector, updated, plus one metric row per block."""
+    """Kernel output of one stratum: every vector, updated, plus one metric row per block (and
+    the metric rows ``state`` already carried)."""
     d = grid.d
     want = latin_col_block(F.col("rb"), it, d) if perm is None else perm_col_block(F.col("rb"), perm)
     pairs = blocked.where(F.col("cb") == want).select(
         F.col("rb").alias("b"), "i", "j", "rating", "okey"
     )
-    vecs = factors.select(_factor_block(grid, it, perm).alias("b"), "kind", "id", "vec").repartitionById(d, "b")
+    if "it" not in state.columns:
+        state = as_state(state)
+    rows = state.select(
+        _factor_block(grid, it, perm).alias("b"), "kind", "id", "vec", "sse", "n", "it"
+    ).repartitionById(d, "b")
     return (
         pairs.groupBy("b")
-        .cogroup(vecs.groupBy("b"))
-        .applyInArrow(make_kernel(params), KERNEL_SCHEMA)
+        .cogroup(rows.groupBy("b"))
+        .applyInArrow(make_kernel(params, it), KERNEL_SCHEMA)
     )
 
 
@@ -137,7 +160,11 @@ def _read_progress(spark: SparkSession, run_dir: str):
     if last is None:
         return None
     rows = hist.where(F.col("ckpt") <= last).orderBy("it").collect()
-    factors = spark.read.parquet(f"{run_dir}/state/ckpt={last}").where(F.col("kind") != "M")
+    factors = (
+        spark.read.parquet(f"{run_dir}/state/ckpt={last}")
+        .where(F.col("kind") != "M")
+        .select("kind", "id", "vec")
+    )
     return int(last), [(r["it"], r["sse"], r["n_updates"], r["mse"]) for r in rows], factors
 
 
@@ -192,60 +219,55 @@ def train(
     perms = random_permutations(d, total, cfg.seed) if cfg.schedule == "random" else None
 
     blocked = block_pairs(v, grid, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
-    held: DataFrame | None = None
-    pending: list[tuple] = []
     epochs: list[tuple[int, float | None, bool]] = []
     ran = 0
-    stopped = False
     it = start
+    state = as_state(factors)
     try:
         while it < total:
-            perm = perms[it] if perms is not None else None
-            out = run_iteration(blocked, factors, grid, it, params, perm)
-            last = it == total - 1
-            if (it + 1) % cfg.checkpoint_every == 0 or last:
-                path = f"{run_dir}/state/ckpt={it}"
-                out.write.mode("overwrite").parquet(path)
-                out = spark.read.parquet(path)
-                kept = None
-            else:
-                out = out.persist(StorageLevel.MEMORY_AND_DISK)
-                kept = out
-            m = out.where(F.col("kind") == "M").agg(F.sum("sse"), F.sum("n")).collect()[0]
-            sse, n = float(m[0] or 0.0), int(m[1] or 0)
-            if held is not None:
-                held.unpersist()
-            held = kept
-            row = (cfg.first_iteration + it, sse if n else None, n, sse / n if n else None)
-            history.append(row)
-            pending.append(row)
-            factors = out.where(F.col("kind") != "M").select("kind", "id", "vec")
-            if kept is None:
-                spark.createDataFrame(pending, HISTORY_SCHEMA).withColumn(
-                    "ckpt", F.lit(it)
-                ).write.mode("append").parquet(f"{run_dir}/history")
-                pending = []
-            ran += 1
-            it += 1
-            if it % d == 0:
+            # One Spark job runs up to ``checkpoint_every`` chained iterations and ends with a
+            # checkpoint; jobs never cross an epoch boundary when a tolerance may stop the run.
+            chunk = min(cfg.checkpoint_every or d, total - it)
+            if cfg.abs_tol is not None or cfg.rel_tol is not None:
+                chunk = min(chunk, d - it % d)
+            if stop_after is not None:
+                chunk = min(chunk, stop_after - ran)
+            out = state
+            for t in range(it, it + chunk):
+                out = run_iteration(blocked, out, grid, t, params, perms[t] if perms is not None else None)
+            last_it = it + chunk - 1
+            path = f"{run_dir}/state/ckpt={last_it}"
+            out.write.mode("overwrite").parquet(path)
+            done = spark.read.parquet(path)
+            metrics = (
+                done.where(F.col("kind") == "M")
+                .groupBy("it")
+                .agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
+                .orderBy("it")
+                .collect()
+            )
+            rows = []
+            for m in metrics:
+                sse, n = float(m["sse"] or 0.0), int(m["n"] or 0)
+                rows.append((cfg.first_iteration + int(m["it"]), sse if n else None, n, sse / n if n else None))
+            history.extend(rows)
+            spark.createDataFrame(rows, HISTORY_SCHEMA).withColumn("ckpt", F.lit(last_it)).write.mode(
+                "append"
+            ).parquet(f"{run_dir}/history")
+            state = done.where(F.col("kind") != "M")
+            ran += chunk
+            it += chunk
+            stopped = False
+            if it % d == 0 and chunk:
                 epochs.append(_epoch_row(history, d, it // d - 1))
                 if _tolerance_hit(epochs, cfg):
                     stopped = True
                     epochs[-1] = (epochs[-1][0], epochs[-1][1], True)
             if stopped or (stop_after is not None and ran >= stop_after):
                 break
-        if held is not None:
-            # The run ended between checkpoints (a tolerance stop or a requested stop).
-            path = f"{run_dir}/state/ckpt={it - 1}"
-            factors.write.mode("overwrite").parquet(path)
-            factors = spark.read.parquet(path).select("kind", "id", "vec")
-            spark.createDataFrame(pending, HISTORY_SCHEMA).withColumn(
-                "ckpt", F.lit(it - 1)
-            ).write.mode("append").parquet(f"{run_dir}/history")
-            held.unpersist()
-            held = None
     finally:
         blocked.unpersist()
+    factors = state.select("kind", "id", "vec")
     hist_df = spark.createDataFrame(history, HISTORY_SCHEMA)
     final = f"{run_dir}/factors"
     factors.write.mode("overwrite").partitionBy("kind").parquet(final)

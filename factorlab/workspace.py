@@ -8,16 +8,28 @@ caller may pass an explicit folder instead.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be configured. In local mode (one machine, where a local folder
+    is shared by every task) an unset folder is replaced by a fresh temporary one.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="factorlab-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "no shared folder for job state: set spark.checkpoint.dir on the session "
