@@ -94,3 +94,123 @@ def weighted_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return E.late_arrival_report(feedback(spark, folder))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# Each statement runs over the input tables registered as views under their names and states the
+# result of the job of the same name.
+
+_SPLIT_LINES = r"""
+  SELECT line_id, file, line, parts, len(parts) AS n_fields,
+         trim(parts[1], ' ' || chr(9)) AS f1, trim(parts[2], ' ' || chr(9)) AS f2
+  FROM (SELECT line_id, file, line,
+               string_split(regexp_replace(line, '\r$', ''), ',') AS parts
+        FROM feedback_lines)
+"""
+
+_LINE_REASON = """
+  CASE WHEN line IS NULL THEN 'null line'
+       WHEN n_fields < 2 THEN 'fewer than two fields'
+       WHEN NOT regexp_full_match(f1, '[0-9]+') THEN 'user id not digits'
+       WHEN coalesce(TRY_CAST(f1 AS BIGINT) < 1, true) THEN 'user id out of range'
+       WHEN NOT regexp_full_match(f2, '[0-9]+') THEN 'repository id not digits'
+       WHEN coalesce(TRY_CAST(f2 AS BIGINT) < 1, true) THEN 'repository id out of range'
+  END
+"""
+
+PARSED_LINES_SQL = f"""
+SELECT line_id, TRY_CAST(f1 AS BIGINT) - 1 AS i, TRY_CAST(f2 AS BIGINT) - 1 AS j
+FROM ({_SPLIT_LINES}) WHERE ({_LINE_REASON}) IS NULL
+"""
+
+QUARANTINED_LINES_SQL = f"""
+SELECT line_id, file, line, reason FROM (
+  SELECT line_id, file, line, {_LINE_REASON} AS reason FROM ({_SPLIT_LINES})
+) WHERE reason IS NOT NULL
+"""
+
+DISTINCT_PAIRS_SQL = f"SELECT DISTINCT i, j FROM ({PARSED_LINES_SQL})"
+
+RATED_PAIRS_SQL = f"SELECT i, j, 5.0::DOUBLE AS rating FROM ({DISTINCT_PAIRS_SQL})"
+
+EVENT_PAIRS_SQL = """
+SELECT DISTINCT user_idx - 1 AS i, repo_idx - 1 AS j FROM feedback
+WHERE user_idx >= 1 AND repo_idx >= 1
+"""
+
+FIRST_DELIVERIES_SQL = r"""
+SELECT event_id, e.user_idx, e.repo_idx,
+       lower(regexp_replace(e.action, '^\s+|\s+$', '', 'g')) AS action,
+       e.weight, e.event_ts, e.ingest_ts, e.client, n_deliveries
+FROM (
+  SELECT event_id,
+         arg_min({'user_idx': user_idx, 'repo_idx': repo_idx, 'action': action, 'weight': weight,
+                  'event_ts': event_ts, 'ingest_ts': ingest_ts, 'client': client}, ingest_ts) AS e,
+         count(*) AS n_deliveries
+  FROM feedback GROUP BY event_id
+)
+"""
+
+_SIDE_CLASSIFIED = r"""
+  SELECT line_id, line, repo_idx,
+         CASE WHEN line IS NULL OR repo_idx IS NULL THEN 'malformed'
+              WHEN n_values <> 4 THEN 'width'
+              WHEN NOT list_bool_and(list_transform(vals, lambda v: regexp_full_match(v,
+                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')))
+                   OR NOT list_bool_and(list_transform(vals, lambda v: coalesce(isfinite(TRY_CAST(v AS DOUBLE)), false)))
+                THEN 'value'
+         END AS defect,
+         list_transform(vals, lambda v: TRY_CAST(v AS DOUBLE)) AS feats
+  FROM (
+    SELECT line_id, line, len(parts) - 1 AS n_values,
+           CASE WHEN regexp_full_match(trim(parts[1], ' '), '[0-9]+')
+                     AND TRY_CAST(trim(parts[1], ' ') AS BIGINT) >= 1
+                THEN TRY_CAST(trim(parts[1], ' ') AS BIGINT) END AS repo_idx,
+           list_transform(parts[2:], lambda v: trim(v, ' ')) AS vals
+    FROM (SELECT line_id, line, string_split(line, ',') AS parts FROM repo_side_lines)
+  )
+"""
+
+_SIDE_VERDICT = f"""
+  SELECT repo_idx, count(*) FILTER (WHERE defect IS NOT NULL) = 0
+                   AND count(DISTINCT feats) FILTER (WHERE defect IS NULL) = 1 AS accepted,
+         any_value(feats) FILTER (WHERE defect IS NULL) AS feats
+  FROM ({_SIDE_CLASSIFIED}) WHERE repo_idx IS NOT NULL GROUP BY repo_idx
+"""
+
+ACCEPTED_SIDE_SQL = f"""
+SELECT repo_idx, repo_idx - 1 AS j, feats FROM ({_SIDE_VERDICT}) WHERE accepted
+"""
+
+REJECTED_SIDE_SQL = f"""
+SELECT c.line_id, c.line, coalesce(c.defect, CASE WHEN NOT v.accepted THEN 'conflict' END) AS reason
+FROM ({_SIDE_CLASSIFIED}) c LEFT JOIN ({_SIDE_VERDICT}) v USING (repo_idx)
+WHERE coalesce(c.defect, CASE WHEN NOT v.accepted THEN 'conflict' END) IS NOT NULL
+"""
+
+SIDE_WIDTHS_SQL = """
+SELECT (len(string_split(line, ',')) - 1)::INT AS width, count(*) AS n_lines
+FROM repo_side_lines
+WHERE regexp_full_match(trim(string_split(line, ',')[1], ' '), '[0-9]+')
+GROUP BY 1
+"""
+
+WEIGHTED_RATINGS_SQL = """
+SELECT user_idx - 1 AS i, repo_idx - 1 AS j, count(*) AS n_events, sum(w) AS total_weight,
+       least(5.0, 1.0 + ln(sum(w)))::DOUBLE AS rating
+FROM (SELECT event_id, user_idx, repo_idx, any_value(coalesce(weight, 1.0)) AS w
+      FROM feedback WHERE user_idx >= 1 AND repo_idx >= 1 GROUP BY event_id, user_idx, repo_idx)
+GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT day, count(*) AS n_events,
+       count(*) FILTER (WHERE delay <= 60000000) AS n_within_minute,
+       count(*) FILTER (WHERE delay > 60000000 AND delay <= 86400000000) AS n_within_day,
+       count(*) FILTER (WHERE delay > 86400000000) AS n_later,
+       floor(max(delay) / 1000000)::BIGINT AS max_delay_seconds
+FROM (SELECT CAST(timezone('UTC', any_value(event_ts)) AS DATE) AS day,
+             epoch_us(min(ingest_ts)) - epoch_us(any_value(event_ts)) AS delay
+      FROM feedback GROUP BY event_id)
+GROUP BY day
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.functions import half
-from factorlab.jobs.inputs import pairs, side
+from factorlab.jobs.inputs import ACCEPTED_SIDE_SQL, DISTINCT_PAIRS_SQL, pairs, side
 from factorlab.operators import blocks as B
 from factorlab.operators import evaluate as V
 from factorlab.operators import factors as FA
@@ -276,3 +276,203 @@ def dsgd_one_stratum(
     ).parquet(out_dir)
     out = spark.read.parquet(out_dir)
     return out.where(F.col("kind") != "M").select("kind", "id", "vec")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# Saved factors are those of run 'run-2026-06-b'; steps use s = 0.03, lambda = 0.02.
+
+_V = f"({DISTINCT_PAIRS_SQL})"
+
+KIND_COUNTS_SQL = f"""
+SELECT 'W' AS kind, count(DISTINCT i) AS n FROM {_V}
+UNION ALL SELECT 'H' AS kind, count(DISTINCT j) AS n FROM {_V}
+"""
+
+SNAPSHOT_HEALTH_SQL = """
+SELECT run_id, kind, count(*) AS n_rows,
+       count(*) FILTER (WHERE vec IS NULL) AS n_null,
+       count(*) FILTER (WHERE vec IS NOT NULL AND len(vec) <> 16) AS n_bad_len,
+       count(*) FILTER (WHERE list_bool_or(list_transform(vec, lambda x: isnan(x)))) AS n_nan,
+       count(*) FILTER (WHERE NOT list_bool_or(list_transform(vec, lambda x: isnan(x)))
+                          AND list_bool_or(list_transform(vec, lambda x: isinf(x)))) AS n_inf,
+       count(DISTINCT idx) AS n_ids
+FROM factor_snapshot GROUP BY run_id, kind
+"""
+
+RESUME_STATE_SQL = """
+WITH run AS (SELECT * FROM factor_snapshot WHERE run_id = 'run-2026-06-b'),
+ok AS (SELECT * FROM run WHERE vec IS NOT NULL AND len(vec) = 16
+                          AND list_bool_and(list_transform(vec, lambda x: isfinite(x))))
+SELECT kind, idx, max(iteration)::INT AS iteration, arg_max(vec, iteration)::DOUBLE[] AS vec,
+       max(iteration) < (SELECT max(iteration) FROM run) AS stale
+FROM ok GROUP BY kind, idx
+"""
+
+_RESOLVED_LOG = """
+  SELECT run_id, iteration, sse, n_updates,
+         CASE WHEN sse IS NULL OR n_updates = 0 THEN NULL ELSE sse / n_updates END AS mse
+  FROM train_log
+  QUALIFY row_number() OVER (PARTITION BY run_id, iteration
+                             ORDER BY logged_ts DESC, n_updates DESC, sse DESC NULLS LAST) = 1
+"""
+
+RESUME_HISTORY_SQL = f"""
+SELECT iteration, sse, n_updates, mse FROM ({_RESOLVED_LOG}) WHERE run_id = 'run-2026-06-b'
+"""
+
+CONVERGENCE_SQL = f"""
+WITH r AS (
+  SELECT run_id, iteration, mse,
+         last_value(mse IGNORE NULLS) OVER (PARTITION BY run_id ORDER BY iteration
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM ({_RESOLVED_LOG})
+), d AS (
+  SELECT run_id, iteration, mse, prev, abs(mse - prev) AS abs_delta,
+         CASE WHEN prev = 0 THEN NULL ELSE abs(mse - prev) / prev END AS rel_delta
+  FROM r
+), h AS (
+  SELECT *, coalesce(isfinite(mse) AND isfinite(prev)
+                     AND ((coalesce(isfinite(abs_delta), false) AND abs_delta <= 0.0001)
+                          OR (coalesce(isfinite(rel_delta), false) AND rel_delta <= 0.001)), false) AS hit
+  FROM d
+)
+SELECT run_id, iteration, mse, abs_delta, rel_delta,
+       coalesce(iteration = min(CASE WHEN hit THEN iteration END) OVER (PARTITION BY run_id), false) AS stop
+FROM h
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH raw AS (SELECT run_id, count(*) AS n_rows, count(DISTINCT iteration) AS n_iterations
+             FROM train_log GROUP BY run_id),
+res AS (SELECT run_id, max(iteration) AS last_iteration, arg_max(mse, iteration) AS final_mse,
+               min(mse) FILTER (WHERE isfinite(mse)) AS best_mse,
+               coalesce(bool_or(mse IS NOT NULL AND NOT isfinite(mse)), false) AS diverged
+        FROM ({_RESOLVED_LOG}) GROUP BY run_id)
+SELECT run_id, n_rows, n_iterations, n_rows - n_iterations AS n_relogged, last_iteration,
+       final_mse, best_mse, diverged
+FROM raw JOIN res USING (run_id)
+"""
+
+SIDE_MISSING_SQL = f"""
+SELECT j, count(*) AS n_pairs FROM {_V}
+WHERE j NOT IN (SELECT j FROM ({ACCEPTED_SIDE_SQL})) GROUP BY j
+"""
+
+_FACTORS = f"({RESUME_STATE_SQL})"
+
+PREDICTIONS_SQL = f"""
+SELECT v.i, v.j, list_dot_product(w.vec, h.vec) AS prediction
+FROM {_V} v JOIN {_FACTORS} w ON w.kind = 'W' AND w.idx = v.i + 1
+            JOIN {_FACTORS} h ON h.kind = 'H' AND h.idx = v.j + 1
+"""
+
+SQUARED_ERRORS_SQL = f"""
+SELECT i, j, 5.0 - prediction AS error, (5.0 - prediction) * (5.0 - prediction) AS sq_err
+FROM ({PREDICTIONS_SQL})
+"""
+
+MODEL_MSE_SQL = f"""
+SELECT (SELECT count(*) FROM {_V}) AS n_pairs, count(*) AS n_scored, sum(sq_err) AS sse,
+       CASE WHEN count(*) > 0 THEN sum(sq_err) / count(*) END AS mse
+FROM ({SQUARED_ERRORS_SQL})
+"""
+
+STRATUM_ERRORS_SQL = f"""
+WITH dims AS (SELECT ceil((max(i) + 1) / 4) AS rbs, ceil((max(j) + 1) / 4) AS cbs FROM {_V}),
+p AS (SELECT CAST(floor(i / rbs) AS INT) AS rb, CAST(floor(j / cbs) AS INT) AS cb, prediction
+      FROM ({PREDICTIONS_SQL}), dims),
+s AS (SELECT CAST(x AS INT) AS it FROM range(8) t(x))
+SELECT s.it, sum((5.0 - p.prediction) * (5.0 - p.prediction)) AS sse, count(p.rb) AS n_updates,
+       CASE WHEN count(p.rb) > 0 THEN sum((5.0 - p.prediction) * (5.0 - p.prediction)) / count(p.rb) END AS mse
+FROM s LEFT JOIN p ON p.cb = (p.rb + s.it) % 4
+GROUP BY s.it
+"""
+
+_PAIR_VECTORS = f"""
+  SELECT v.i, v.j, w.vec AS w, h.vec AS h, 5.0 - list_dot_product(w.vec, h.vec) AS e
+  FROM {_V} v JOIN {_FACTORS} w ON w.kind = 'W' AND w.idx = v.i + 1
+              JOIN {_FACTORS} h ON h.kind = 'H' AND h.idx = v.j + 1
+"""
+
+
+def _update_sum_sql(key: str, own: str, other: str) -> str:
+    return f"""
+SELECT {key}, list(x ORDER BY f) AS vec FROM (
+  SELECT {key}, f, sum(-0.03 * (-2 * e * {other}[f] + 2 * 0.02 * {own}[f])) AS x
+  FROM ({_PAIR_VECTORS}), range(1, 17) t(f)
+  GROUP BY {key}, f
+) GROUP BY {key}
+"""
+
+
+ROW_UPDATE_SUMS_SQL = _update_sum_sql("i", "w", "h")
+
+COL_UPDATE_SUMS_SQL = _update_sum_sql("j", "h", "w")
+
+SCORED_REQUESTS_SQL = f"""
+SELECT r.request_id, r.user_idx, r.repo_idx,
+       CASE WHEN w.vec IS NOT NULL AND h.vec IS NOT NULL THEN list_dot_product(w.vec, h.vec) END AS prediction,
+       CASE WHEN w.vec IS NULL AND h.vec IS NULL THEN 'cold_both' WHEN w.vec IS NULL THEN 'cold_user'
+            WHEN h.vec IS NULL THEN 'cold_repo' ELSE 'ok' END AS status
+FROM score_requests r
+LEFT JOIN {_FACTORS} w ON w.kind = 'W' AND w.idx = r.user_idx
+LEFT JOIN {_FACTORS} h ON h.kind = 'H' AND h.idx = r.repo_idx
+WHERE r.repo_idx IS NOT NULL
+"""
+
+
+def _matching_step_sql(side: bool, frozen: bool) -> str:
+    width = 20 if side else 16
+    side_h = (
+        f"list_concat(h.vec, coalesce((SELECT feats FROM ({ACCEPTED_SIDE_SQL}) s WHERE s.j = m.j),"
+        " [0.0, 0.0, 0.0, 0.0]))"
+        if side
+        else "h.vec"
+    )
+    side_w = "list_concat(w.vec, [0.0, 0.0, 0.0, 0.0])" if side else "w.vec"
+    keep = "f > 16" if (side and frozen) else "false"
+    return f"""
+WITH p AS ({_PAIR_VECTORS}),
+m AS (SELECT i, j FROM p WHERE j = (SELECT min(j) FROM p p2 WHERE p2.i = p.i)
+                           AND i = (SELECT min(i) FROM p p3 WHERE p3.j = p.j)),
+x AS (SELECT m.i, m.j, {side_w} AS w, {side_h} AS h
+      FROM m JOIN {_FACTORS} w ON w.kind = 'W' AND w.idx = m.i + 1
+             JOIN {_FACTORS} h ON h.kind = 'H' AND h.idx = m.j + 1),
+e AS (SELECT *, 5.0 - list_dot_product(w, h) AS e FROM x),
+hn AS (SELECT *, list_transform(range(1, {width + 1}), lambda f:
+                   CASE WHEN {keep} THEN h[f] ELSE h[f] - 0.03 * (-2 * e * w[f] + 2 * 0.02 * h[f]) END) AS h2
+       FROM e)
+SELECT 'W' AS kind, i AS id,
+       list_transform(range(1, {width + 1}), lambda f: w[f] - 0.03 * (-2 * e * h2[f] + 2 * 0.02 * w[f])) AS vec
+FROM hn
+UNION ALL
+SELECT 'H' AS kind, j AS id, h2 AS vec FROM hn
+"""
+
+
+MATCHING_STEP_SQL = _matching_step_sql(False, False)
+
+MATCHING_STEP_SIDE_FROZEN_SQL = _matching_step_sql(True, True)
+
+MATCHING_STEP_SIDE_FREE_SQL = _matching_step_sql(True, False)
+
+HALF_PRECISION_SQL = """
+WITH x AS (SELECT factor_id, CAST(f - 1 AS INT) AS f, vec[f]::DOUBLE AS x
+           FROM factor_snapshot, range(1, 17) t(f) WHERE vec IS NOT NULL AND f <= len(vec)),
+y AS (SELECT factor_id, f, x * 99999.0 AS big, x / 99999.0 AS small FROM x)
+SELECT factor_id, f, {HALF_BIG} AS h_big, {HALF_SMALL} AS h_small FROM y
+"""
+
+
+def _half_sql(c: str) -> str:
+    q = f"pow(2.0, greatest(floor(log2(abs({c}))), -14) - 10)"
+    r = f"(round_even({c} / {q}, 0)::DOUBLE * {q})"
+    return (
+        f"CASE WHEN isnan({c}) OR isinf({c}) OR {c} = 0 THEN {c} "
+        f"WHEN abs({r}) > 65504 THEN sign({c}) * 'inf'::DOUBLE ELSE {r} END"
+    )
+
+
+HALF_PRECISION_SQL = HALF_PRECISION_SQL.replace("{HALF_BIG}", _half_sql("big")).replace(
+    "{HALF_SMALL}", _half_sql("small")
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.jobs.inputs import feedback, pairs
+from factorlab.jobs.inputs import DISTINCT_PAIRS_SQL, feedback, pairs
 from factorlab.operators import blocks as B
 from factorlab.operators import profile as P
 from factorlab.sources.events import dedupe_events
@@ -91,3 +91,91 @@ def approx_heavy_repositories(spark: SparkSession, folder: str, share: float = 0
 
 def feedback_events(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_events(feedback(spark, folder))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# ``d`` = 4 blocks per side, cyclic schedule over 2d iterations.
+
+_V = f"({DISTINCT_PAIRS_SQL})"
+
+ROW_DEGREES_SQL = f"SELECT i AS id, count(*) AS degree FROM {_V} GROUP BY i"
+
+COL_DEGREES_SQL = f"SELECT j AS id, count(*) AS degree FROM {_V} GROUP BY j"
+
+_DIMS = f"""
+  SELECT count(DISTINCT i) AS n, count(DISTINCT j) AS m, max(i) + 1 AS extent_i, max(j) + 1 AS extent_j,
+         CAST(ceil((max(i) + 1) / 4) AS BIGINT) AS row_block_size,
+         CAST(ceil((max(j) + 1) / 4) AS BIGINT) AS col_block_size
+  FROM {_V}
+"""
+
+MATRIX_DIMS_SQL = _DIMS
+
+SPARSITY_SQL = f"""
+SELECT count(*) AS nnz, count(DISTINCT i) AS n, count(DISTINCT j) AS m,
+       count(DISTINCT i) * count(DISTINCT j) AS cells,
+       count(*)::DOUBLE / (count(DISTINCT i) * count(DISTINCT j)) AS density
+FROM {_V}
+"""
+
+DENSITY_COMPARISON_SQL = f"""
+WITH own AS ({SPARSITY_SQL}),
+refs(name, nnz, users, items) AS (VALUES ('netflix', 100000000::BIGINT, 500000::BIGINT, 17000::BIGINT),
+                                         ('movielens', 10000000::BIGINT, 71600::BIGINT, 10700::BIGINT))
+SELECT name, (users * items)::DOUBLE / own.cells AS size_ratio,
+       (refs.nnz::DOUBLE / (users * items)) / own.density AS density_ratio
+FROM refs, own
+"""
+
+_BLOCKED = f"""
+  SELECT i, j, CAST(floor(i / s.row_block_size) AS INT) AS rb, CAST(floor(j / s.col_block_size) AS INT) AS cb
+  FROM {_V}, ({_DIMS}) s
+"""
+
+BLOCK_ASSIGNMENT_SQL = _BLOCKED
+
+BLOCK_COUNTS_SQL = f"SELECT rb, cb, count(*) AS n FROM ({_BLOCKED}) GROUP BY rb, cb"
+
+_LATIN = """
+  SELECT CAST(x // 4 AS INT) AS it, CAST(x % 4 AS INT) AS rb, CAST(((x % 4) + (x // 4)) % 4 AS INT) AS cb
+  FROM range(32) t(x)
+"""
+
+LATIN_COVERAGE_SQL = f"""
+SELECT s.it, s.rb, s.cb, coalesce(c.n, 0) AS n, s.rb AS inverse_rb
+FROM ({_LATIN}) s LEFT JOIN ({BLOCK_COUNTS_SQL}) c USING (rb, cb)
+"""
+
+STRATUM_ROWS_SQL = f"SELECT i, j, rb, cb FROM ({_BLOCKED}) WHERE cb = rb % 4"
+
+STRATUM_UPDATES_SQL = f"SELECT it, sum(n)::BIGINT AS n_updates FROM ({LATIN_COVERAGE_SQL}) GROUP BY it"
+
+_FACTOR_BLOCKS = f"""
+  SELECT 'W' AS kind, CAST(floor(i / s.row_block_size) AS INT) AS b
+  FROM (SELECT DISTINCT i FROM {_V}), ({_DIMS}) s
+  UNION ALL
+  SELECT 'H' AS kind, CAST(floor(j / s.col_block_size) AS INT) AS b
+  FROM (SELECT DISTINCT j FROM {_V}), ({_DIMS}) s
+"""
+
+FACTOR_BLOCK_SIZES_SQL = f"SELECT kind, b, count(*) AS n FROM ({_FACTOR_BLOCKS}) GROUP BY kind, b"
+
+COGROUP_SHAPE_SQL = f"""
+SELECT CAST(x AS INT) AS b,
+       (SELECT count(*) FROM ({_BLOCKED}) WHERE rb = x AND cb = x) AS n_v,
+       (SELECT count(*) FROM ({_FACTOR_BLOCKS}) WHERE kind = 'W' AND b = x) AS n_w,
+       (SELECT count(*) FROM ({_FACTOR_BLOCKS}) WHERE kind = 'H' AND b = x) AS n_h
+FROM range(4) t(x)
+"""
+
+HOT_REPOSITORIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY degree DESC, id) AS INT) AS rank, id AS j, degree,
+       degree / (SELECT count(*) FROM {_V})::DOUBLE AS share
+FROM ({COL_DEGREES_SQL}) QUALIFY rank <= 20
+"""
+
+HEAVY_REPOSITORIES_SQL = """
+WITH per AS (SELECT repo_idx, count(DISTINCT event_id) AS approx_events FROM feedback
+             WHERE user_idx >= 1 AND repo_idx >= 1 GROUP BY repo_idx)
+SELECT repo_idx, approx_events FROM per WHERE approx_events > 0.005 * (SELECT sum(approx_events) FROM per)
+"""
