@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlab.jobs.model import DEFAULT_RUN, snapshot, train_log
+from factorlab.jobs.model import DEFAULT_RUN, RESUME_HISTORY_SQL, RESUME_STATE_SQL, snapshot, train_log
 from factorlab.sinks import tables as K
 from factorlab.sources import snapshot as S
 from factorlab.sources import trainlog as L
@@ -38,3 +38,11 @@ def dense_factor_export(
     out = new_work_dir(spark, "dense", work_dir)
     K.export_dense_text(state, out)
     return K.read_dense_text(spark, out)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# The tables read back equal their inputs.
+
+SAVED_HISTORY_SQL = RESUME_HISTORY_SQL
+
+SAVED_FACTORS_SQL = f"SELECT kind, idx, vec FROM ({RESUME_STATE_SQL})"
