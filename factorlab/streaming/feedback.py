@@ -34,6 +34,7 @@ def read_stream(spark: SparkSession, source: str, schema: str, max_files: int =
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
+        .option("recursiveFileLookup", "true")
         .parquet(stream_path(source))
     )
 
