@@ -96,7 +96,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return E.late_arrival_report(feedback(spark, folder))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------------------
 # Each statement runs over the input tables registered as views under their names and states the
 # result of the job of the same name.
 
@@ -171,7 +171,7 @@ _SIDE_CLASSIFIED = r"""
   )
 """
 
-_SIDE_VERDICT = f"""
+_SIDE_ACCEPTANCE = f"""
   SELECT repo_idx, count(*) FILTER (WHERE defect IS NOT NULL) = 0
                    AND count(DISTINCT feats) FILTER (WHERE defect IS NULL) = 1 AS accepted,
          any_value(feats) FILTER (WHERE defect IS NULL) AS feats
@@ -179,12 +179,12 @@ _SIDE_VERDICT = f"""
 """
 
 ACCEPTED_SIDE_SQL = f"""
-SELECT repo_idx, repo_idx - 1 AS j, feats FROM ({_SIDE_VERDICT}) WHERE accepted
+SELECT repo_idx, repo_idx - 1 AS j, feats FROM ({_SIDE_ACCEPTANCE}) WHERE accepted
 """
 
 REJECTED_SIDE_SQL = f"""
 SELECT c.line_id, c.line, coalesce(c.defect, CASE WHEN NOT v.accepted THEN 'conflict' END) AS reason
-FROM ({_SIDE_CLASSIFIED}) c LEFT JOIN ({_SIDE_VERDICT}) v USING (repo_idx)
+FROM ({_SIDE_CLASSIFIED}) c LEFT JOIN ({_SIDE_ACCEPTANCE}) v USING (repo_idx)
 WHERE coalesce(c.defect, CASE WHEN NOT v.accepted THEN 'conflict' END) IS NOT NULL
 """
 

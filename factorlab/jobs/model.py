@@ -278,7 +278,7 @@ def dsgd_one_stratum(
     return out.where(F.col("kind") != "M").select("kind", "id", "vec")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------------------
 # Saved factors are those of run 'run-2026-06-b'; steps use s = 0.03, lambda = 0.02.
 
 _V = f"({DISTINCT_PAIRS_SQL})"

@@ -93,7 +93,7 @@ def feedback_events(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_events(feedback(spark, folder))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------------------
 # ``d`` = 4 blocks per side, cyclic schedule over 2d iterations.
 
 _V = f"({DISTINCT_PAIRS_SQL})"

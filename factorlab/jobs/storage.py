@@ -40,7 +40,7 @@ def dense_factor_export(
     return K.read_dense_text(spark, out)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------------------
 # The tables read back equal their inputs.
 
 SAVED_HISTORY_SQL = RESUME_HISTORY_SQL

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Sizes of two well-known rating sets the interaction matrix is compared with:
 # name, number of ratings, users, items.
-REFERENCE_SETS = [
+KNOWN_RATING_SETS = [
     ("netflix", 100_000_000, 500_000, 17_000),
     ("movielens", 10_000_000, 71_600, 10_700),
 ]
@@ -61,12 +61,12 @@ def sparsity_profile(v: DataFrame) -> DataFrame:
 
 
 def density_comparison(spark: SparkSession, v: DataFrame) -> DataFrame:
-    """Size and density of the pair set against the rating sets in ``REFERENCE_SETS``.
+    """Size and density of the pair set against the rating sets in ``KNOWN_RATING_SETS``.
 
     ``size_ratio`` = their cells / ours; ``density_ratio`` = their density / ours.
     """
     refs = spark.createDataFrame(
-        REFERENCE_SETS, "name STRING, nnz BIGINT, users BIGINT, items BIGINT"
+        KNOWN_RATING_SETS, "name STRING, nnz BIGINT, users BIGINT, items BIGINT"
     )
     own = sparsity_profile(v)
     own_cells = own.select(F.col("cells").cast("double")).scalar()

@@ -159,7 +159,7 @@ def classify_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> DataF
     )
 
 
-def _side_verdict(classified: DataFrame) -> DataFrame:
+def _side_acceptance(classified: DataFrame) -> DataFrame:
     """Per repository id: accepted when all its lines are well formed and carry equal values."""
     return (
         classified.where(F.col("repo_idx").isNotNull())
@@ -175,8 +175,8 @@ def _side_verdict(classified: DataFrame) -> DataFrame:
 
 def parse_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> DataFrame:
     """One row per accepted repository: ``(repo_idx, j, feats)`` with ``j = repo_idx - 1``."""
-    verdict = _side_verdict(classify_side_lines(side_lines, width))
-    return verdict.where("accepted").select(
+    acceptance = _side_acceptance(classify_side_lines(side_lines, width))
+    return acceptance.where("accepted").select(
         "repo_idx", (F.col("repo_idx") - 1).alias("j"), "feats"
     )
 
@@ -185,8 +185,8 @@ def quarantine_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> Dat
     """Rejected side lines ``(line_id, line, reason)``; well formed lines of a rejected id are
     ``conflict``."""
     c = classify_side_lines(side_lines, width)
-    verdict = _side_verdict(c).select("repo_idx", "accepted")
-    joined = c.join(verdict, "repo_idx", "left")
+    acceptance = _side_acceptance(c).select("repo_idx", "accepted")
+    joined = c.join(acceptance, "repo_idx", "left")
     reason = F.coalesce(
         F.col("defect"), F.when(~F.col("accepted"), F.lit("conflict"))
     )
