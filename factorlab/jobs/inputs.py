@@ -138,14 +138,15 @@ SELECT DISTINCT user_idx - 1 AS i, repo_idx - 1 AS j FROM feedback
 WHERE user_idx >= 1 AND repo_idx >= 1
 """
 
-FIRST_DELIVERIES_SQL = r"""
+FIRST_DELIVERIES_SQL = rf"""
 SELECT event_id, e.user_idx, e.repo_idx,
        lower(regexp_replace(e.action, '^\s+|\s+$', '', 'g')) AS action,
        e.weight, e.event_ts, e.ingest_ts, e.client, n_deliveries
 FROM (
   SELECT event_id,
-         arg_min({'user_idx': user_idx, 'repo_idx': repo_idx, 'action': action, 'weight': weight,
-                  'event_ts': event_ts, 'ingest_ts': ingest_ts, 'client': client}, ingest_ts) AS e,
+         arg_min({{'user_idx': user_idx, 'repo_idx': repo_idx, 'action': action, 'weight': weight,
+                   'event_ts': event_ts, 'ingest_ts': ingest_ts, 'client': client}},
+                 {E.DELIVERY_ORDER_SQL}) AS e,
          count(*) AS n_deliveries
   FROM feedback GROUP BY event_id
 )
@@ -195,22 +196,26 @@ WHERE regexp_full_match(trim(string_split(line, ',')[1], ' '), '[0-9]+')
 GROUP BY 1
 """
 
-WEIGHTED_RATINGS_SQL = """
-SELECT user_idx - 1 AS i, repo_idx - 1 AS j, count(*) AS n_events, sum(w) AS total_weight,
+WEIGHTED_RATINGS_SQL = f"""
+SELECT e.user_idx - 1 AS i, e.repo_idx - 1 AS j, count(*) AS n_events, sum(w) AS total_weight,
        least(5.0, 1.0 + ln(sum(w)))::DOUBLE AS rating
-FROM (SELECT event_id, user_idx, repo_idx, any_value(coalesce(weight, 1.0)) AS w
-      FROM feedback WHERE user_idx >= 1 AND repo_idx >= 1 GROUP BY event_id, user_idx, repo_idx)
+FROM (SELECT e, coalesce(e.weight, 1.0) AS w
+      FROM (SELECT arg_min({{'user_idx': user_idx, 'repo_idx': repo_idx, 'weight': weight}},
+                           {E.DELIVERY_ORDER_SQL}) AS e
+            FROM feedback WHERE user_idx >= 1 AND repo_idx >= 1 GROUP BY event_id))
 GROUP BY 1, 2
 """
 
-LATE_ARRIVALS_SQL = """
+LATE_ARRIVALS_SQL = f"""
 SELECT day, count(*) AS n_events,
        count(*) FILTER (WHERE delay <= 60000000) AS n_within_minute,
        count(*) FILTER (WHERE delay > 60000000 AND delay <= 86400000000) AS n_within_day,
        count(*) FILTER (WHERE delay > 86400000000) AS n_later,
        floor(max(delay) / 1000000)::BIGINT AS max_delay_seconds
-FROM (SELECT CAST(timezone('UTC', any_value(event_ts)) AS DATE) AS day,
-             epoch_us(min(ingest_ts)) - epoch_us(any_value(event_ts)) AS delay
-      FROM feedback GROUP BY event_id)
+FROM (SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day,
+             epoch_us(first_ingest) - epoch_us(event_ts) AS delay
+      FROM (SELECT arg_min({{'t': event_ts}}, {E.DELIVERY_ORDER_SQL}).t AS event_ts,
+                   min(ingest_ts) AS first_ingest
+            FROM feedback GROUP BY event_id))
 GROUP BY day
 """

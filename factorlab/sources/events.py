@@ -68,15 +68,52 @@ def quarantine_events(feedback: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(feedback: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the delivery with the smallest ``ingest_ts``.
+# Order of the deliveries of one event: earliest ingest first, then the content, NULLs after
+# values, so that one delivery wins even where copies of an event id disagree.
+_ORDER_FIELDS = [
+    ("ingest_ts", "unix_micros", 0),
+    ("user_idx", None, 0),
+    ("repo_idx", None, 0),
+    ("event_ts", "unix_micros", 0),
+    ("weight", None, 0.0),
+    ("action", None, ""),
+    ("client", None, ""),
+]
+
+
+def delivery_order() -> Column:
+    """Sort key of a delivery within its event (smallest first); never NULL."""
+    parts = []
+    for k, (name, conv, fill) in enumerate(_ORDER_FIELDS):
+        col = F.unix_micros(F.col(name)) if conv else F.col(name)
+        parts += [F.col(name).isNull().alias(f"n{k}"), F.coalesce(col, F.lit(fill)).alias(f"v{k}")]
+    return F.struct(*parts)
+
+
+def _order_sql() -> str:
+    parts = []
+    for k, (name, conv, fill) in enumerate(_ORDER_FIELDS):
+        val = f"epoch_us({name})" if conv else name
+        lit = repr(fill) if not isinstance(fill, str) else "''"
+        parts.append(f"'n{k}': {name} IS NULL, 'v{k}': coalesce({val}, {lit})")
+    return "{" + ", ".join(parts) + "}"
+
 
-    Deliveries of one event carry the same content, so the pick among ties is free. ``action``
-    is normalized; ``n_deliveries`` counts the rows of the event.
+# The same key in DuckDB, for statements that state results over the feedback table.
+DELIVERY_ORDER_SQL = _order_sql()
+
+
+def first_delivery(columns: Iterable[str]) -> Column:
+    """Aggregate: the given columns of the first delivery of each group, as one struct (all
+    fields from the same row)."""
+    return F.min_by(F.struct(*[F.col(c) for c in columns]), delivery_order())
+
+
+def dedupe_events(feedback: DataFrame) -> DataFrame:
+    """One row per ``event_id``: its first delivery (smallest ``ingest_ts``, ties broken on the
+    content). ``action`` is normalized; ``n_deliveries`` counts the rows of the event.
     """
-    first = F.min_by(
-        F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"]), F.col("ingest_ts")
-    )
+    first = first_delivery([c for c in EVENT_COLUMNS if c != "event_id"])
     return (
         feedback.groupBy("event_id")
         .agg(first.alias("e"), F.count("*").alias("n_deliveries"))
@@ -116,8 +153,9 @@ def weighted_ratings(feedback: DataFrame, cap: float = 5.0) -> DataFrame:
     """
     per_event = (
         valid_events(feedback)
-        .groupBy("event_id", "user_idx", "repo_idx")
-        .agg(F.first(F.coalesce(F.col("weight"), F.lit(1.0))).alias("w"))
+        .groupBy("event_id")
+        .agg(first_delivery(["user_idx", "repo_idx", "weight"]).alias("e"))
+        .select("e.user_idx", "e.repo_idx", F.coalesce(F.col("e.weight"), F.lit(1.0)).alias("w"))
     )
     return (
         per_event.groupBy(
@@ -143,9 +181,10 @@ def pair_activity(events: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(feedback: DataFrame) -> DataFrame:
-    """Per UTC event day: events by delay band of their first delivery, and the largest delay."""
+    """Per UTC event day: events by delay band of their first delivery, and the largest delay.
+    The event time is that of the first delivery."""
     ev = feedback.groupBy("event_id").agg(
-        F.first("event_ts").alias("event_ts"), F.min("ingest_ts").alias("ingest_ts")
+        first_delivery(["event_ts"]).event_ts.alias("event_ts"), F.min("ingest_ts").alias("ingest_ts")
     )
     delay = F.unix_micros(F.col("ingest_ts")) - F.unix_micros(F.col("event_ts"))
     minute, day = 60 * 1_000_000, 86_400 * 1_000_000

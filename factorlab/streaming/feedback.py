@@ -4,14 +4,14 @@ All streams read with a declared schema from a file source and keep their offset
 state in a checkpoint folder, so a restarted query continues where it stopped without counting
 a delivery twice:
 
-* ``ingest``: valid events, de-duplicated by ``event_id`` in Spark's streaming state, aggregated
-  per (user, repository) in update mode and upserted into the interaction table; invalid events
-  go to a quarantine table (a file sink, exactly once).
+* ``ingest``: per valid event its first delivery, kept in Spark's streaming state keyed by
+  ``event_id``; the pairs a micro-batch touches are recomputed and upserted into the interaction
+  table; invalid events go to a quarantine table (a file sink, exactly once).
 * ``matrix_growth``: per pair the smallest ingest time, kept in streaming state; per arrival day
   the number of pairs first seen.
-* ``daily_activity``: per event the earliest delivery (streaming state keyed by ``event_id``); the
-  rows of the days an update touches are recomputed and upserted, so late events update the
-  day they belong to.
+* ``daily_activity``: per event the first delivery (streaming state keyed by ``event_id``); the
+  rows of the days an update touches (before and after it) are recomputed and upserted, so late
+  events update the day they belong to.
 * ``score_requests``: requests joined with a fixed model (stream-static joins) into a file sink,
   which records committed files and so outputs each request once across restarts.
 """
@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions import dot
-from factorlab.sources.events import FEEDBACK_SCHEMA, is_valid_event, normalized_action, utc_day
+from factorlab.sources.events import (
+    FEEDBACK_SCHEMA,
+    first_delivery,
+    is_valid_event,
+    normalized_action,
+    pair_activity,
+    utc_day,
+)
 from factorlab.streaming.upsert import UpsertLog, stream_path
 
 REQUESTS_SCHEMA = (
@@ -30,7 +37,10 @@ REQUESTS_SCHEMA = (
 )
 
 
-def read_stream(spark: SparkSession, source: str, schema: str, max_files: int = 1) -> DataFrame:
+def read_stream(
+    spark: SparkSession, source: str, schema: str, max_files: int = 1000
+) -> DataFrame:
+    """A file stream with a declared schema; a micro-batch takes at most ``max_files`` new files."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
@@ -48,29 +58,55 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
+PAIR = ["user_idx", "repo_idx"]
+
+
+def _touched_rows(log: UpsertLog, spark: SparkSession, batch_id: int, keys: list[str], agg):
+    """Aggregate rows for the ``keys`` groups a batch touched, from the latest version of every
+    event in them: the groups of the events written by ``batch_id`` and the groups those events
+    were in before. Groups left without events get a row with ``n_events = 0``."""
+    fresh = log.raw(spark).where(F.col("batch_id") == F.lit(int(batch_id)))
+    touched = fresh.select(*keys)
+    before = log.current(spark, upto=batch_id - 1, keys=fresh)
+    if before is not None:
+        touched = touched.unionByName(before.select(*keys))
+    touched = touched.distinct()
+    ids = log.raw(spark, upto=batch_id).join(touched, keys, "left_semi").select("event_id")
+    now = log.current(spark, upto=batch_id, keys=ids.distinct()).join(touched, keys, "left_semi")
+    rows = touched.join(agg(now), keys, "left")
+    return rows.withColumn("n_events", F.coalesce(F.col("n_events"), F.lit(0).cast("bigint")))
+
+
 def ingest(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Maintain the de-duplicated interaction table from the feedback stream; returns it."""
+    """Maintain the de-duplicated interaction table from the feedback stream; returns it.
+
+    The first delivery of each valid event (see ``first_delivery``) is kept in Spark's streaming
+    state keyed by ``event_id``; each micro-batch upserts the events it changed and recomputes
+    the pairs they touch, so a redelivered event never counts twice and a restart resumes from
+    the checkpoint.
+    """
     src = read_stream(spark, source, FEEDBACK_SCHEMA)
-    table = UpsertLog(f"{state_dir}/interactions", ["user_idx", "repo_idx"])
+    events = UpsertLog(f"{state_dir}/events", ["event_id"])
+    table = UpsertLog(f"{state_dir}/interactions", PAIR)
     _run(
         src.where(~F.coalesce(is_valid_event(), F.lit(False)))
         .writeStream.format("parquet")
         .option("path", f"{state_dir}/quarantine"),
         f"{state_dir}/checkpoint-quarantine",
     )
-    per_pair = (
+    per_event = (
         src.where(is_valid_event())
-        .dropDuplicates(["event_id"])
-        .groupBy("user_idx", "repo_idx")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.sum("weight").alias("total_weight"),
-        )
+        .groupBy("event_id")
+        .agg(first_delivery([*PAIR, "event_ts", "weight"]).alias("e"))
+        .select("event_id", "e.user_idx", "e.repo_idx", "e.event_ts", "e.weight")
     )
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        events.write(changed, batch_id)
+        table.write(_touched_rows(events, changed.sparkSession, batch_id, PAIR, pair_activity), batch_id)
+
     _run(
-        per_pair.writeStream.outputMode("update").foreachBatch(table.write),
+        per_event.writeStream.outputMode("update").foreachBatch(upsert),
         f"{state_dir}/checkpoint-ingest",
     )
     cur = table.current(spark)
@@ -79,7 +115,9 @@ def ingest(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
             [], "user_idx BIGINT, repo_idx BIGINT, n_events BIGINT, first_ts TIMESTAMP, "
             "last_ts TIMESTAMP, total_weight DOUBLE"
         )
-    return cur.select("user_idx", "repo_idx", "n_events", "first_ts", "last_ts", "total_weight")
+    return cur.where(F.col("n_events") > 0).select(
+        *PAIR, "n_events", "first_ts", "last_ts", "total_weight"
+    )
 
 
 def matrix_growth(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
@@ -108,34 +146,39 @@ def matrix_growth(spark: SparkSession, source: str, state_dir: str) -> DataFrame
 
 def daily_activity(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Per (UTC event day, action): distinct events, users and late events (first delivery more
-    than a day after the event)."""
+    than a day after the event). Day, action and user come from each event's first delivery."""
     src = read_stream(spark, source, FEEDBACK_SCHEMA)
     events = UpsertLog(f"{state_dir}/events", ["event_id"])
     days = UpsertLog(f"{state_dir}/daily", ["day", "action"])
-    per_event = src.groupBy("event_id").agg(
-        F.min("ingest_ts").alias("first_ingest"),
-        F.first("event_ts").alias("event_ts"),
-        F.first(F.coalesce(normalized_action(), F.lit("unknown"))).alias("action"),
-        F.first("user_idx", ignorenulls=True).alias("user_idx"),
+    per_event = (
+        src.groupBy("event_id")
+        .agg(
+            first_delivery(["event_ts", "action", "user_idx"]).alias("e"),
+            F.min("ingest_ts").alias("first_ingest"),
+        )
+        .select(
+            "event_id",
+            "e.event_ts",
+            F.coalesce(normalized_action("e.action"), F.lit("unknown")).alias("action"),
+            "e.user_idx",
+            "first_ingest",
+            utc_day("e.event_ts").alias("day"),
+        )
     )
+    late = (F.unix_micros(F.col("first_ingest")) - F.unix_micros(F.col("event_ts"))) > F.lit(
+        86_400_000_000
+    )
+
+    def per_day(ev: DataFrame) -> DataFrame:
+        return ev.groupBy("day", "action").agg(
+            F.count("*").alias("n_events"),
+            F.count_distinct("user_idx").alias("n_users"),
+            F.count_if(late).alias("n_late"),
+        )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("day", utc_day("event_ts"))
         events.write(changed, batch_id)
-        touched = changed.select("day", "action").distinct()
-        all_events = events.current(changed.sparkSession)
-        late = (F.unix_micros(F.col("first_ingest")) - F.unix_micros(F.col("event_ts"))) > F.lit(
-            86_400_000_000
-        )
-        rows = (
-            all_events.join(touched, ["day", "action"], "left_semi")
-            .groupBy("day", "action")
-            .agg(
-                F.count("*").alias("n_events"),
-                F.count_distinct("user_idx").alias("n_users"),
-                F.count_if(late).alias("n_late"),
-            )
-        )
+        rows = _touched_rows(events, changed.sparkSession, batch_id, ["day", "action"], per_day)
         days.write(rows, batch_id)
 
     _run(
@@ -147,7 +190,7 @@ def daily_activity(spark: SparkSession, source: str, state_dir: str) -> DataFram
         return spark.createDataFrame(
             [], "day DATE, action STRING, n_events BIGINT, n_users BIGINT, n_late BIGINT"
         )
-    return cur.select("day", "action", "n_events", "n_users", "n_late")
+    return cur.where(F.col("n_events") > 0).select("day", "action", "n_events", "n_users", "n_late")
 
 
 def score_requests(spark: SparkSession, source: str, factors: DataFrame, state_dir: str) -> DataFrame:

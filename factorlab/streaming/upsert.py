@@ -24,12 +24,25 @@ class UpsertLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        """Latest row per key, or ``None`` before the first batch."""
+    def raw(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """All written rows with their ``batch_id`` (those of batches ``<= upto`` if given), or
+        ``None`` before the first batch."""
         try:
-            raw = spark.read.parquet(self.path)
+            rows = spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        return rows if upto is None else rows.where(F.col("batch_id") <= F.lit(int(upto)))
+
+    def current(
+        self, spark: SparkSession, upto: int | None = None, keys: DataFrame | None = None
+    ) -> DataFrame | None:
+        """Latest row per key (as of batch ``upto`` if given; only for the keys in ``keys`` if
+        given), or ``None`` before the first batch."""
+        raw = self.raw(spark, upto)
+        if raw is None:
+            return None
+        if keys is not None:
+            raw = raw.join(keys.select(*self.keys), self.keys, "left_semi")
         values = [c for c in raw.columns if c not in self.keys and c != "batch_id"]
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
