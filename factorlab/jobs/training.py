@@ -7,6 +7,7 @@ iterations, which are the same calls with other arguments.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,8 +112,14 @@ def side_data_benefit(spark: SparkSession, folder: str, work_dir: str | None = N
 # --- alternating least squares ------------------------------------------------------------------
 
 
+def _rated_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pairs rated 5, kept for the passes ALS and its scoring make over them (a lost
+    block is rebuilt from the text table)."""
+    return T.with_rating(pairs(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def als_fit(spark: SparkSession, folder: str, rank: int = 8, iterations: int = 3, reg: float = 0.02) -> DataFrame:
-    v = T.with_rating(pairs(spark, folder))
+    v = _rated_pairs(spark, folder)
     return fit_als(v, rank, iterations, reg).factors
 
 
@@ -120,7 +127,7 @@ def als_baseline_job(
     spark: SparkSession, folder: str, rank: int = 8, iterations: int = 3, reg: float = 0.02
 ) -> DataFrame:
     """Distinct pairs rated 5 -> ALS -> predict every training pair -> mean squared error."""
-    v = T.with_rating(pairs(spark, folder))
+    v = _rated_pairs(spark, folder)
     res = fit_als(v, rank, iterations, reg)
     pred = V.predict_pairs(v, res.factors)
     n_pairs = v.select(F.count("*")).scalar()
@@ -133,7 +140,7 @@ def als_baseline_job(
 def als_predict_requests(
     spark: SparkSession, folder: str, rank: int = 8, iterations: int = 3, reg: float = 0.02
 ) -> DataFrame:
-    v = T.with_rating(pairs(spark, folder))
+    v = _rated_pairs(spark, folder)
     fac = fit_als(v, rank, iterations, reg).factors
     scored = V.score_requests(requests(spark, folder), fac, one_based=False)
     return scored.select("request_id", "prediction", F.col("prediction").isNull().alias("cold"))
