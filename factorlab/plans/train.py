@@ -19,7 +19,7 @@ recomputed partition or another partitioning gives the same factors.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -49,6 +49,9 @@ class TrainConfig:
     iterations: int | None = None  # default: epochs * blocks
     epochs: int = 10
     step: float = 0.001
+    # decaying step (tau + t)^power at iteration t when step_tau is set; else the constant step
+    step_tau: float | None = None
+    step_power: float = -0.8
     reg: float = 0.02
     seed: int = 42
     schedule: str = "latin"  # or "random"
@@ -63,6 +66,12 @@ class TrainConfig:
     def total_iterations(self) -> int:
         return self.iterations if self.iterations is not None else self.epochs * self.blocks
 
+    def step_at(self, it: int) -> float:
+        """Step of iteration ``it`` (counted from the run's first iteration)."""
+        if self.step_tau is None:
+            return self.step
+        return float((self.step_tau + self.first_iteration + it) ** self.step_power)
+
 
 @dataclass
 class TrainResult:
@@ -234,7 +243,8 @@ def train(
                 chunk = min(chunk, stop_after - ran)
             out = state
             for t in range(it, it + chunk):
-                out = run_iteration(blocked, out, grid, t, params, perms[t] if perms is not None else None)
+                step_params = replace(params, step=cfg.step_at(t))
+                out = run_iteration(blocked, out, grid, t, step_params, perms[t] if perms is not None else None)
             last_it = it + chunk - 1
             path = f"{run_dir}/state/ckpt={last_it}"
             out.write.mode("overwrite").parquet(path)

@@ -87,3 +87,20 @@ def test_random_schedule_uses_permutations(spark):
     res = train(spark, v, TrainConfig(rank=4, blocks=4, iterations=6, step=0.01, schedule="random"))
     assert res.history.count() == 6
     assert res.history.where(F.col("sse").isNull() & (F.col("n_updates") > 0)).count() == 0
+
+
+def test_decaying_step_follows_the_schedule_and_survives_a_resume(spark, tmp_path):
+    v = _v(spark)
+    cfg = TrainConfig(rank=4, blocks=2, epochs=2, step_tau=5500.0, step_power=-0.8, checkpoint_every=1)
+    assert [round(cfg.step_at(t), 12) for t in range(3)] == [round((5500.0 + t) ** -0.8, 12) for t in range(3)]
+    # the first iteration uses step tau^power, the same as a constant step of that size
+    one = train(spark, v, TrainConfig(rank=4, blocks=2, iterations=1, step_tau=5500.0, step_power=-0.8))
+    const = train(spark, v, TrainConfig(rank=4, blocks=2, iterations=1, step=5500.0**-0.8))
+    assert _rows(one.factors) == _rows(const.factors)
+    whole = train(spark, v, cfg)
+    run_dir = str(tmp_path / "run")
+    train(spark, v, cfg, run_dir=run_dir, stop_after=3)
+    rest = train(spark, v, cfg, run_dir=run_dir, resume=True)
+    assert _rows(rest.factors) == _rows(whole.factors)
+    flat = train(spark, v, TrainConfig(rank=4, blocks=2, epochs=2, step=5500.0**-0.8))
+    assert _rows(flat.factors) != _rows(whole.factors)
