@@ -193,6 +193,19 @@ def random_strata_training(spark: SparkSession, folder: str, iterations: int = 4
     return train(spark, v, _config(schedule="random", iterations=iterations, **kw)).history
 
 
+def decaying_step_training(
+    spark: SparkSession, folder: str, iterations: int = 40, step_tau: float = 5500.0,
+    step_power: float = -0.8, **kw
+) -> DataFrame:
+    """Per-iteration error history of a run whose step decays as ``(tau + t)^power``, with the
+    step each iteration used; large early steps move the factors off their start faster and the
+    decay damps the noise of late updates."""
+    v = T.with_rating(pairs(spark, folder))
+    res = train(spark, v, _config(iterations=iterations, step_tau=step_tau, step_power=step_power, **kw))
+    step = F.pow(F.lit(float(step_tau)) + F.col("it"), F.lit(float(step_power)))
+    return res.history.withColumn("step", step)
+
+
 def train_with_tolerance(
     spark: SparkSession, folder: str, abs_tol: float | None = 1e-3, rel_tol: float | None = None,
     iterations: int = 40, **kw

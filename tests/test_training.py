@@ -104,3 +104,15 @@ def test_decaying_step_follows_the_schedule_and_survives_a_resume(spark, tmp_pat
     assert _rows(rest.factors) == _rows(whole.factors)
     flat = train(spark, v, TrainConfig(rank=4, blocks=2, epochs=2, step=5500.0**-0.8))
     assert _rows(flat.factors) != _rows(whole.factors)
+
+
+def test_decaying_step_job_reports_each_iterations_step(spark):
+    from factorlab.jobs.training import decaying_step_training
+
+    hist = decaying_step_training(spark, data_dir("sf0.001"), iterations=4, rank=4, blocks=2)
+    rows = hist.orderBy("it").collect()
+    assert [r["it"] for r in rows] == [0, 1, 2, 3]
+    cfg = TrainConfig(step_tau=5500.0, step_power=-0.8)
+    for r in rows:
+        assert abs(r["step"] - cfg.step_at(r["it"])) < 1e-15
+        assert r["n_updates"] > 0 and r["mse"] >= 0
