@@ -68,6 +68,14 @@ def test_dense_index_is_dense_and_one_to_one(spark):
     assert sorted(m, key=m.get) == sorted(set(ids))
 
 
+def test_dense_index_keeps_order_across_range_buckets(spark):
+    ids = [2**31 + 3 * x for x in range(500)] + [-17, 0, 2**31 - 1]
+    df = spark.createDataFrame([(x,) for x in ids + ids[:50]], "i BIGINT")
+    for bits in (2, 5, 16):
+        m = {r["i"]: r["idx"] for r in dense_index(df, "i", bucket_bits=bits).collect()}
+        assert [m[x] for x in sorted(set(ids))] == list(range(len(set(ids))))
+
+
 def test_als_with_ids_beyond_32_bits(spark):
     rng = np.random.default_rng(3)
     pairs = {(int(a), int(b)) for a, b in zip(rng.integers(0, 30, 300), rng.integers(0, 20, 300))}
