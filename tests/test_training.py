@@ -116,3 +116,10 @@ def test_decaying_step_job_reports_each_iterations_step(spark):
     for r in rows:
         assert abs(r["step"] - cfg.step_at(r["it"])) < 1e-15
         assert r["n_updates"] > 0 and r["mse"] >= 0
+
+
+def test_warm_start_continues_the_step_schedule():
+    fresh = TrainConfig(step_tau=5500.0, step_power=-0.8)
+    warm = TrainConfig(step_tau=5500.0, step_power=-0.8, first_iteration=12)
+    assert warm.step_at(0) == fresh.step_at(12) and warm.step_at(3) == fresh.step_at(15)
+    assert TrainConfig(step=0.004).step_at(99) == 0.004
