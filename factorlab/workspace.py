@@ -8,33 +8,24 @@ caller may pass an explicit folder instead.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder of the session for job state.
 
-    On a cluster the folder must be configured. In local mode (one machine, where a local folder
-    is shared by every task) an unset folder is replaced by a fresh temporary one.
+    This is ``spark.checkpoint.dir`` (or the folder given to ``SparkContext.setCheckpointDir``).
+    A session that names none keeps its job state below its warehouse, the other place that all
+    of its executors share.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if not root and sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="factorlab-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "no shared folder for job state: set spark.checkpoint.dir on the session "
-            "(or SparkContext.setCheckpointDir) or pass work_dir explicitly"
-        )
     return root.rstrip("/")
 
 
@@ -42,3 +33,12 @@ def new_work_dir(spark: SparkSession, job: str, work_dir: str | None = None) ->
     """A fresh folder for one run of ``job``; below ``work_dir`` when given."""
     base = work_dir.rstrip("/") if work_dir else f"{checkpoint_root(spark)}/factorlab"
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` computed once, as a table in the shared folder: cuts the lineage, survives lost
+    executors, and gives later joins a known size."""
+    spark = frame.sparkSession
+    path = new_work_dir(spark, job)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
