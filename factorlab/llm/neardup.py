@@ -142,16 +142,20 @@ def near_duplicates(
         "neardup-folded",
     )
     keyed = folded.select("doc_id", F.explode("keys").alias("key"))
-    shared = written(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "neardup-keys")
+    shared = written(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "neardup-keys")
     members = written(keyed.join(shared, "key"), "neardup-members")
-    needed = members.select("doc_id").distinct()
+    # The copy nearest to the common original shares the most keys: it makes the best centre.
+    central = written(members.groupBy("doc_id").agg(F.sum("n").alias("met")), "neardup-central")
+    members = written(members.drop("n").join(central, "doc_id"), "neardup-members")
+    needed = central.select("doc_id")
     sets = written(full_sets(texts.join(needed, "doc_id").dropDuplicates(["doc_id"]), width), "neardup-sets")
 
     links = sets.sparkSession.createDataFrame([], members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).schema)
     open_members = members.withColumn("component", F.col("doc_id"))
     for turn in range(star_rounds + 1):
         if turn < star_rounds:
-            order = F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id", "component")
+            first_choice = -F.col("met") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
+            order = F.struct(first_choice, "doc_id", "component")
             centres = written(open_members.groupBy("key").agg(F.min(order).alias("c")), "neardup-centres").select(
                 "key", F.col("c.doc_id").alias("b"), F.col("c.component").alias("other")
             )
@@ -162,7 +166,7 @@ def near_duplicates(
         links = written(links.union(confirmed(written(pairs, "neardup-pairs"), sets, percent)), "neardup-links")
         groups = connected_components(links)
         now = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+            "key", "doc_id", "met", F.coalesce("component", "doc_id").alias("component")
         )
         several = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         several = written(several.filter("low != high").select("key"), "neardup-keys")
