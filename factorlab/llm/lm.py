@@ -42,6 +42,15 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
+def moved(states: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The state in which each token is read: the one reached before it, or -1 at a text's start."""
+    before = np.empty_like(states)
+    before[:1] = -1
+    before[1:] = states[:-1]
+    before[ends[:-1] + 1] = -1
+    return before
+
+
 @dataclass
 class Sequences:
     """The frequent word sequences by length: sorted keys and counts.
@@ -62,13 +71,8 @@ class Sequences:
             prefix = self.keys[-1] // len(self.keys[0])
             self.followed.append(np.bincount(prefix, self.counts[-1], len(self.keys[-2])))
 
-    def longer(self, states: np.ndarray, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Key at each place for the state before it followed by its word, or -1. ``states`` are the
-        indices of the sequences that end at each place; none reaches over the end of a text."""
-        before = np.empty_like(states)
-        before[:1] = -1
-        before[1:] = states[:-1]
-        before[ends[:-1] + 1] = -1
+    def longer(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Key of each state followed by its word, or -1."""
         return np.where((before >= 0) & (words >= 0), before * len(self.keys[0]) + words, -1)
 
     def log_probabilities(self, stream: np.ndarray, ends: np.ndarray, root: np.ndarray, weight: float) -> np.ndarray:
@@ -76,12 +80,11 @@ class Sequences:
         words = find(self.keys[0], stream)
         states, chance = words, root
         for n in range(1, len(self.keys)):
-            before = np.empty_like(states)
-            before[:1] = -1
-            before[1:] = states[:-1]
-            before[ends[:-1] + 1] = -1
+            if not len(self.keys[n - 1]):
+                break
+            before = moved(states, ends)
             known = before >= 0
-            arcs = find(self.keys[n], self.longer(states, words, ends))
+            arcs = find(self.keys[n], self.longer(before, words))
             seen, kept = self.counts[n - 1][before], self.followed[n - 1][before]
             count = np.where(arcs >= 0, self.counts[n][arcs] if len(self.counts[n]) else 0.0, 0.0)
             chance = np.where(known, (count + (seen - kept + weight) * chance) / (seen + weight), chance)
@@ -99,8 +102,8 @@ def count_sequences(texts: DataFrame, model: Sequences, share: float, total: int
             words = find(model.keys[0], stream)
             states = words
             for n in range(1, n_known):
-                states = find(model.keys[n], model.longer(states, words, ends))
-            keys = model.longer(states, words, ends)
+                states = find(model.keys[n], model.longer(moved(states, ends), words))
+            keys = model.longer(moved(states, ends), words)
             keys, counts = np.unique(keys[keys >= 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
 
