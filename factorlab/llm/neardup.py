@@ -8,9 +8,10 @@ bucket keys; documents that share a key are candidates.
 
 Candidates are never paired with each other inside a bucket. Each bucket names a centre and its
 members are compared with that alone, on the full sets. Whoever is linked joins the centre's
-component. Buckets that still hold several components repeat this with other centres, and the pairs
-that remain across components are then compared one by one. So no link between components is missed,
-and a bucket full of copies costs one comparison per member.
+component. Buckets that still hold several components repeat this with another centre. What may still
+be linked across components is then found by the rarest shingles of the full sets. So no link between
+components is missed, a bucket full of copies costs one comparison per member, and documents that only
+share a common passage are not compared at all.
 """
 
 from __future__ import annotations
@@ -122,8 +123,49 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(pairs.join(one, "a").join(two, "b").filter(alike).select("a", "b"), "neardup-links")
 
 
+def crossing_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all pairs of ``docs(doc_id, component)`` from different components that can be
+    similar enough, and few others.
+
+    Each set is put in order, shingles that no other component has first, then the rarest. Two sets
+    that overlap enough share a shingle near the start of both, and the less they have left from
+    there on, the closer their sizes must be. So a common passage brings no pairs: it comes last. Rows
+    meet by shingle and size class, first with the components found there, then with their documents,
+    so documents that are linked already are not paired either.
+    """
+    keys, size_class = ["shingle", "size_class"], lambda n: F.floor(F.log(n) * 20).cast("int")
+    own = docs.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = own.groupBy("shingle").agg(F.count("*").alias("common"), F.min("component").alias("low"), F.max("component").alias("high"))
+    spread = written(spread.filter("low != high").select("shingle", "common"), "neardup-spread")
+    ordered = own.join(spread, "shingle").groupBy("doc_id", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("common", "shingle"))).alias("s")
+    )
+    alone = F.col("n") - F.size("s")
+    start = F.slice("s", F.lit(1), F.greatest(F.lit(0), F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone).cast("int"))
+    starts = written(
+        ordered.select("doc_id", "component", "n", alone.alias("alone"), F.posexplode(start).alias("at", "s")).select(
+            "doc_id", "component", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), "s.shingle"
+        ),
+        "neardup-starts",
+    )
+    most = (100 + percent) * F.col("left")  # the overlap can't be larger than what is left
+    small = starts.filter(most >= 2 * percent * F.col("n")).select(
+        size_class(F.col("n")).alias("size_class"), "shingle", F.col("doc_id").alias("b"), F.col("component").alias("other"),
+        F.col("n").alias("b_n"), F.col("left").alias("b_left"),
+    )
+    low, high = F.ceil(F.col("n") * percent / 100), F.least(F.col("n"), F.floor(most / percent) - F.col("n"))
+    large = starts.filter(low <= high).select(
+        F.explode(F.sequence(size_class(low), size_class(high))).alias("size_class"), "shingle",
+        F.col("doc_id").alias("a"), "component", "n", "left",
+    )
+    met = large.join(small.select(*keys, "other").distinct(), keys).filter("component != other")
+    enough = (100 + percent) * F.least("left", "b_left") >= percent * (F.col("n") + F.col("b_n"))
+    ordered_pair = F.struct("n", "a") > F.struct(F.col("b_n").alias("n"), F.col("b").alias("a"))
+    return met.join(small, [*keys, "other"]).filter(enough & ordered_pair).select("a", "b").distinct()
+
+
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -147,30 +189,32 @@ def near_duplicates(
     # The copy nearest to the common original shares the most keys: it makes the best centre.
     central = written(members.groupBy("doc_id").agg(F.sum("n").alias("met")), "neardup-central")
     members = written(members.drop("n").join(central, "doc_id"), "neardup-members")
-    needed = central.select("doc_id")
-    sets = written(full_sets(texts.join(needed, "doc_id").dropDuplicates(["doc_id"]), width), "neardup-sets")
+    sets = written(full_sets(texts.join(central.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), width), "neardup-sets")
 
-    links = sets.sparkSession.createDataFrame([], members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).schema)
+    ids = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    links = sets.sparkSession.createDataFrame([], ids.schema)
     open_members = members.withColumn("component", F.col("doc_id"))
     for turn in range(star_rounds + 1):
         if turn < star_rounds:
             first_choice = -F.col("met") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
-            order = F.struct(first_choice, "doc_id", "component")
-            centres = written(open_members.groupBy("key").agg(F.min(order).alias("c")), "neardup-centres").select(
-                "key", F.col("c.doc_id").alias("b"), F.col("c.component").alias("other")
-            )
+            centres = written(
+                open_members.groupBy("key").agg(F.min(F.struct(first_choice, "doc_id", "component")).alias("c")),
+                "neardup-centres",
+            ).select("key", F.col("c.doc_id").alias("b"), F.col("c.component").alias("other"))
+            pairs = open_members.join(centres, "key").filter("component != other").select(F.col("doc_id").alias("a"), "b").distinct()
         else:
-            centres = open_members.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-        differ = F.col("component") != F.col("other") if turn < star_rounds else F.col("component") < F.col("other")
-        pairs = open_members.join(centres, "key").filter(differ).select(F.col("doc_id").alias("a"), "b").distinct()
-        links = written(links.union(confirmed(written(pairs, "neardup-pairs"), sets, percent)), "neardup-links")
+            pairs = crossing_pairs(open_members.select("doc_id", "component").distinct(), sets, percent)
+        found = confirmed(written(pairs, "neardup-pairs"), sets, percent)
+        if turn and found.isEmpty():
+            continue
+        links = written(links.union(found), "neardup-links")
         groups = connected_components(links)
         now = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "key", "doc_id", "met", F.coalesce("component", "doc_id").alias("component")
         )
         several = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         several = written(several.filter("low != high").select("key"), "neardup-keys")
-        if several.isEmpty():
+        if turn == star_rounds or several.isEmpty():
             break
         open_members = written(now.join(several, "key"), "neardup-members")
 

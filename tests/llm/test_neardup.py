@@ -41,6 +41,14 @@ def test_matches_all_pairs(table, odd_rows, width):
             for _ in range(copy):
                 words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
             rows.append((100 + family * 20 + copy, " ".join(words), "a"))
+    common = passage(50, 60)  # most of a text, but not always enough of it
+    for n in range(60):
+        rows.append((500 + n, f"{common} {passage(200 + n, 5 + n % 15)}", "a"))
+    for n in range(30):  # copies without an original: some pairs lie just above the threshold, some below
+        words = passage(51, 200).split()
+        for place in draw.sample(range(200), 12):
+            words[place] = f"other{draw.randrange(10**6)}"
+        rows.append((600 + n, " ".join(words[: 200 - n % 4 * 8]), "a"))
     sets = {doc_id: shingles(text, width) for doc_id, text, _ in rows}
     links = [
         (a, b) for a in sets for b in sets
