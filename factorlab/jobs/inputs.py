@@ -12,12 +12,15 @@ from factorlab.tables import read_table
 from factorlab.workspace import new_work_dir
 
 
-def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feedback_lines")
+def lines(spark: SparkSession, folder: str, text_files: str | None = None) -> DataFrame:
+    """Interaction lines: the table in ``folder``, or the raw text files that ``text_files`` (a glob)
+    names."""
+    return T.read_text_files(spark, text_files) if text_files else read_table(spark, folder, "feedback_lines")
 
 
-def side_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "repo_side_lines")
+def side_lines(spark: SparkSession, folder: str, text_files: str | None = None) -> DataFrame:
+    """Side-feature lines, from the table or from raw text files."""
+    return T.read_text_files(spark, text_files) if text_files else read_table(spark, folder, "repo_side_lines")
 
 
 def feedback(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.functions import half
+from factorlab.functions import dot, half
 from factorlab.jobs.inputs import ACCEPTED_SIDE_SQL, DISTINCT_PAIRS_SQL, pairs, side
 from factorlab.operators import blocks as B
 from factorlab.operators import evaluate as V
 from factorlab.operators import factors as FA
-from factorlab.operators.sgd import KERNEL_SCHEMA, StepParams, make_kernel
+from factorlab.operators.sgd import StepParams
 from factorlab.sources import snapshot as S
 from factorlab.sources import trainlog as L
 from factorlab.sources.text import SIDE_WIDTH
 from factorlab.tables import read_table
-from factorlab.workspace import new_work_dir
+from factorlab.workspace import new_work_dir, written
 
 DEFAULT_RUN = "run-2026-06-b"
 
@@ -167,17 +167,17 @@ def col_gradient_sum(
 
 
 def holdout_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    return V.holdout_split(pairs(spark, folder), fraction, seed)[1]
+    return V.holdout_split(written(pairs(spark, folder), "pairs"), fraction, seed)[1]
 
 
 def holdout_train(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    return V.holdout_split(pairs(spark, folder), fraction, seed)[0]
+    return V.holdout_split(written(pairs(spark, folder), "pairs"), fraction, seed)[0]
 
 
 def holdout_error(
     spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42, run_id: str = DEFAULT_RUN
 ) -> DataFrame:
-    train, test = V.holdout_split(pairs(spark, folder), fraction, seed)
+    train, test = V.holdout_split(written(pairs(spark, folder), "pairs"), fraction, seed)
     return V.holdout_error(train, test, saved_factors(spark, folder, run_id))
 
 
@@ -198,27 +198,25 @@ def matching(pred: DataFrame) -> DataFrame:
     return min_j.join(min_i, ["i", "j"])
 
 
-def _matching_step(m: DataFrame, factors: DataFrame, params: StepParams, parts: int = 8) -> DataFrame:
-    """One SGD update of every pair of matching ``m`` with the training kernel.
+def _matching_step(m: DataFrame, factors: DataFrame, params: StepParams) -> DataFrame:
+    """One SGD update of every pair of matching ``m``.
 
-    In a matching no two pairs share a vector, so each pair and its two vectors can go to any
-    block: blocks are a hash of the pair, spread over ``parts`` groups.
+    In a matching no two pairs share a vector, so each pair is updated by itself, where the joins put it.
     """
-    def block():
-        return F.pmod(F.xxhash64("i", "j"), F.lit(parts)).cast("int").alias("b")
-
-    pairs_ = m.select(
-        block(),
-        "i",
-        "j",
-        F.lit(5.0).alias("rating"),
-        F.xxhash64(F.lit("order"), F.lit(42), "i", "j").alias("okey"),
+    of = lambda kind, key, name: factors.where(F.col("kind") == kind).select(F.col("id").alias(key), F.col("vec").alias(name))
+    s, shrink = F.lit(params.step), F.lit(2.0 * params.reg)
+    met = m.join(of("W", "i", "w"), "i").join(of("H", "j", "h"), "j").withColumn("e2", 2.0 * (F.lit(5.0) - dot(F.col("w"), F.col("h"))))
+    new_h = F.zip_with("h", "w", lambda h, w: h - s * (shrink * h - F.col("e2") * w))
+    if params.freeze_from is not None:
+        k = params.freeze_from
+        new_h = F.concat(F.slice(new_h, 1, k), F.slice("h", F.lit(k + 1), F.size("h")))
+    met = met.withColumn("new_h", new_h)
+    new_w = F.zip_with("w", "new_h", lambda w, h: w - s * (shrink * w - F.col("e2") * h))
+    rows = F.array(
+        F.struct(F.lit("W").alias("kind"), F.col("i").alias("id"), new_w.alias("vec")),
+        F.struct(F.lit("H").alias("kind"), F.col("j").alias("id"), F.col("new_h").alias("vec")),
     )
-    w = factors.where(F.col("kind") == "W").join(m.select(F.col("i").alias("id"), block()), "id")
-    h = factors.where(F.col("kind") == "H").join(m.select(F.col("j").alias("id"), block()), "id")
-    vecs = w.unionByName(h).select("b", "kind", "id", "vec")
-    out = pairs_.groupBy("b").cogroup(vecs.groupBy("b")).applyInArrow(make_kernel(params), KERNEL_SCHEMA)
-    return out.where(F.col("kind") != "M").select("kind", "id", "vec")
+    return met.select(F.inline(rows))
 
 
 def _matching_vectors(spark: SparkSession, folder: str, run_id: str, with_side: bool, frozen: bool):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from factorlab.jobs.inputs import DISTINCT_PAIRS_SQL, feedback, pairs
 from factorlab.operators import blocks as B
 from factorlab.operators import profile as P
-from factorlab.sources.events import dedupe_events
 
 
 def row_degree(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +88,6 @@ def approx_heavy_repositories(spark: SparkSession, folder: str, share: float = 0
     )
 
 
-def feedback_events(spark: SparkSession, folder: str) -> DataFrame:
-    return dedupe_events(feedback(spark, folder))
-
-
 # --- result SQL (DuckDB) ------------------------------------------------------------------------
 # ``d`` = 4 blocks per side, cyclic schedule over 2d iterations.
 

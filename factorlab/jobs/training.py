@@ -3,11 +3,14 @@
 Defaults follow the small-scale settings under test (rank 8, 4 x 4 blocks, 10 epochs, step
 0.001, regularization 0.02, seed 42); the project's own large run used rank 250 and up to 10,000
 iterations, which are the same calls with other arguments.
+
+A job given a ``work_dir`` writes its tables there: ``train/factors`` (W and H), ``train/history_table``
+(errors), checkpoints and quarantines. Called again with the same folder after a stop, it continues from
+the last checkpoint; a folder belongs to one set of inputs and settings.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from factorlab.sources import snapshot as S
 from factorlab.sources import text as T
 from factorlab.sources import trainlog as L
 from factorlab.sources.text import SIDE_WIDTH
-from factorlab.workspace import new_work_dir
+from factorlab.workspace import new_work_dir, written
 
 
 def _config(**kw) -> TrainConfig:
@@ -34,38 +37,45 @@ def _save(df: DataFrame, path: str) -> None:
 
 
 def train_from_text(
-    spark: SparkSession, folder: str, config: TrainConfig | None = None, work_dir: str | None = None
+    spark: SparkSession, folder: str, config: TrainConfig | None = None, work_dir: str | None = None,
+    text_files: str | None = None, stop_after: int | None = None,
 ) -> TrainResult:
-    """The base job: text lines -> quarantine -> distinct pairs rated 5 -> blocked SGD."""
+    """The base job: text lines -> quarantine -> distinct pairs rated 5 -> blocked SGD.
+
+    ``text_files`` (a glob) names raw text files to read instead of the line table in ``folder``.
+    """
     run = new_work_dir(spark, "train-text", work_dir)
-    src = lines(spark, folder)
+    src = lines(spark, folder, text_files)
     _save(T.quarantine_lines(src), f"{run}/quarantine")
     v = T.with_rating(T.interactions_from_lines(src))
-    return train(spark, v, config or TrainConfig(), run_dir=f"{run}/train")
+    return train(spark, v, config or TrainConfig(), run_dir=f"{run}/train", resume=True, stop_after=stop_after)
 
 
-def train_factors_from_text(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return train_from_text(spark, folder, _config(**kw)).factors
+def train_factors_from_text(
+    spark: SparkSession, folder: str, work_dir: str | None = None, text_files: str | None = None, **kw
+) -> DataFrame:
+    return train_from_text(spark, folder, _config(**kw), work_dir, text_files).factors
 
 
 def train_with_side(
-    spark: SparkSession, folder: str, config: TrainConfig | None = None, work_dir: str | None = None
+    spark: SparkSession, folder: str, config: TrainConfig | None = None, work_dir: str | None = None,
+    text_files: str | None = None, side_text_files: str | None = None,
 ) -> TrainResult:
     """Side-data job: H carries the repository's side values (fixed), W learns weights for them."""
     run = new_work_dir(spark, "train-side", work_dir)
-    src, sl = lines(spark, folder), side_lines(spark, folder)
+    src, sl = lines(spark, folder, text_files), side_lines(spark, folder, side_text_files)
     _save(T.quarantine_lines(src), f"{run}/quarantine")
     _save(T.quarantine_side_lines(sl), f"{run}/quarantine_side")
     v = T.with_rating(T.interactions_from_lines(src))
     feats = T.parse_side_lines(sl)
     _save(FA.side_missing(v, feats), f"{run}/side_missing")
     return train(
-        spark, v, config or TrainConfig(), side=feats, side_width=SIDE_WIDTH, run_dir=f"{run}/train"
+        spark, v, config or TrainConfig(), side=feats, side_width=SIDE_WIDTH, run_dir=f"{run}/train", resume=True
     )
 
 
-def train_factors_with_side(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return train_with_side(spark, folder, _config(**kw)).factors
+def train_factors_with_side(spark: SparkSession, folder: str, work_dir: str | None = None, **kw) -> DataFrame:
+    return train_with_side(spark, folder, _config(**kw), work_dir).factors
 
 
 def _holdout_run(
@@ -75,7 +85,7 @@ def _holdout_run(
     run = new_work_dir(spark, "holdout", work_dir)
     src = lines(spark, folder)
     _save(T.quarantine_lines(src), f"{run}/quarantine")
-    v = T.with_rating(T.interactions_from_lines(src))
+    v = written(T.with_rating(T.interactions_from_lines(src)), "pairs")
     train_set, test_set = V.holdout_split(v, fraction, seed)
     _save(test_set, f"{run}/test")
     _save(train_set, f"{run}/train_pairs")
@@ -84,7 +94,7 @@ def _holdout_run(
     kw = {}
     if use_side:
         kw = {"side": side(spark, folder), "side_width": SIDE_WIDTH}
-    res = train(spark, train_set, config, run_dir=f"{run}/train", **kw)
+    res = train(spark, train_set, config, run_dir=f"{run}/train", resume=True, **kw)
     return V.holdout_error(train_set, test_set, res.factors)
 
 
@@ -99,8 +109,9 @@ def train_side_with_holdout(spark: SparkSession, folder: str, work_dir: str | No
 def side_data_benefit(spark: SparkSession, folder: str, work_dir: str | None = None, **kw) -> DataFrame:
     """Holdout error with and without side features on the same split and settings."""
     cfg = _config(**kw)
-    plain = _holdout_run(spark, folder, cfg, False, work_dir).withColumn("variant", F.lit("plain"))
-    with_side = _holdout_run(spark, folder, cfg, True, work_dir).withColumn("variant", F.lit("side"))
+    run = new_work_dir(spark, "side-benefit", work_dir)
+    plain = _holdout_run(spark, folder, cfg, False, f"{run}/plain").withColumn("variant", F.lit("plain"))
+    with_side = _holdout_run(spark, folder, cfg, True, f"{run}/side").withColumn("variant", F.lit("side"))
     both = plain.unionByName(with_side)
     best = both.where(F.col("mse").isNotNull()).select(F.min_by("variant", "mse")).scalar()
     return both.select(
@@ -113,18 +124,17 @@ def side_data_benefit(spark: SparkSession, folder: str, work_dir: str | None = N
 
 
 def _rated_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct pairs rated 5, kept for the passes ALS and its scoring make over them (a lost
-    block is rebuilt from the text table)."""
-    return T.with_rating(pairs(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Distinct pairs rated 5, written once for the passes ALS and its scoring make over them."""
+    return written(T.with_rating(pairs(spark, folder)), "pairs")
 
 
-def als_fit(spark: SparkSession, folder: str, rank: int = 8, iterations: int = 3, reg: float = 0.02) -> DataFrame:
+def als_fit(spark: SparkSession, folder: str, rank: int = 8, iterations: int = 20, reg: float = 0.02) -> DataFrame:
     v = _rated_pairs(spark, folder)
     return fit_als(v, rank, iterations, reg).factors
 
 
 def als_baseline_job(
-    spark: SparkSession, folder: str, rank: int = 8, iterations: int = 3, reg: float = 0.02
+    spark: SparkSession, folder: str, rank: int = 8, iterations: int = 20, reg: float = 0.02
 ) -> DataFrame:
     """Distinct pairs rated 5 -> ALS -> predict every training pair -> mean squared error."""
     v = _rated_pairs(spark, folder)
@@ -138,7 +148,7 @@ def als_baseline_job(
 
 
 def als_predict_requests(
-    spark: SparkSession, folder: str, rank: int = 8, iterations: int = 3, reg: float = 0.02
+    spark: SparkSession, folder: str, rank: int = 8, iterations: int = 20, reg: float = 0.02
 ) -> DataFrame:
     v = _rated_pairs(spark, folder)
     fac = fit_als(v, rank, iterations, reg).factors
@@ -146,23 +156,23 @@ def als_predict_requests(
     return scored.select("request_id", "prediction", F.col("prediction").isNull().alias("cold"))
 
 
-def _compare(spark: SparkSession, folder: str, rank: int, epochs: int, d: int) -> DataFrame:
-    v = T.with_rating(pairs(spark, folder)).cache()
+def _compare(spark: SparkSession, folder: str, rank: int, epochs: int, d: int, als_iterations: int = 20) -> DataFrame:
+    v = _rated_pairs(spark, folder)
     n = v.count()
     sgd = train(spark, v, TrainConfig(rank=rank, blocks=d, epochs=epochs))
     sgd_mse = V.mean_squared_error(v, sgd.factors)
-    als = fit_als(v, rank, epochs, 0.02)
+    als = fit_als(v, rank, als_iterations, 0.02)
     als_mse = V.mean_squared_error(v, als.factors)
     rows = [
         ("dsgd", n, sgd.seconds / epochs, sgd_mse),
-        ("als", n, als.seconds / epochs, als_mse),
+        ("als", n, als.seconds / als_iterations, als_mse),
     ]
-    v.unpersist()
     return spark.createDataFrame(rows, "model STRING, n_pairs BIGINT, seconds_per_epoch DOUBLE, mse DOUBLE")
 
 
 def compare_models(spark: SparkSession, folder: str, rank: int = 8, epochs: int = 10, d: int = 4) -> DataFrame:
-    """Blocked SGD and ALS on the same pairs, rank and epochs: time per epoch, training error."""
+    """Blocked SGD and ALS on the same pairs and rank: time per pass over them, training error. ALS
+    makes its usual 20 passes."""
     return _compare(spark, folder, rank, epochs, d)
 
 
@@ -238,7 +248,7 @@ def retrain_from_event_log(spark: SparkSession, folder: str, work_dir: str | Non
     fb = feedback(spark, folder)
     _save(E.quarantine_events(fb), f"{run}/quarantine")
     v = T.with_rating(E.interactions_from_events(fb))
-    return train(spark, v, _config(**kw), run_dir=f"{run}/train").factors
+    return train(spark, v, _config(**kw), run_dir=f"{run}/train", resume=True).factors
 
 
 def warm_start(
@@ -253,7 +263,7 @@ def warm_start(
     v = T.with_rating(pairs(spark, folder))
     snap = snapshot(spark, folder)
     log = train_log(spark, folder)
-    c = L.last_iteration(log, run_id)
+    c = S.last_checkpoint(snap, run_id)  # the log may go on beyond it
     c = -1 if c is None else c
     start = S.as_zero_based(S.resume_state(snap, run_id))
     rank = 16

@@ -19,14 +19,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.operators.profile import matrix_dims
+from factorlab.operators.profile import hashed_block, matrix_dims, whole_quotient
 
 
 @dataclass(frozen=True)
 class Grid:
+    """Which of ``d`` blocks an id belongs to: by range, or by hash when ``hashed``."""
+
     d: int
-    row_block_size: int
-    col_block_size: int
+    row_block_size: int = 1
+    col_block_size: int = 1
+    hashed: bool = False
 
     @staticmethod
     def of(v: DataFrame, d: int) -> "Grid":
@@ -35,10 +38,14 @@ class Grid:
         return Grid(d, max(int(r[0] or 1), 1), max(int(r[1] or 1), 1))
 
     def row_block(self, c: Column) -> Column:
-        return F.floor(c / F.lit(self.row_block_size)).cast("int")
+        if self.hashed:
+            return hashed_block(c, "row", self.d)
+        return whole_quotient(c, F.lit(self.row_block_size)).cast("int")
 
     def col_block(self, c: Column) -> Column:
-        return F.floor(c / F.lit(self.col_block_size)).cast("int")
+        if self.hashed:
+            return hashed_block(c, "col", self.d)
+        return whole_quotient(c, F.lit(self.col_block_size)).cast("int")
 
 
 def _lazy_sizes(v: DataFrame, d: int) -> tuple[Column, Column]:
@@ -52,8 +59,8 @@ def assign_blocks(v: DataFrame, d: int = 4, grid: Grid | None = None) -> DataFra
         rb, cb = grid.row_block(F.col("i")), grid.col_block(F.col("j"))
     else:
         rbs, cbs = _lazy_sizes(v, d)
-        rb = F.floor(F.col("i") / rbs).cast("int")
-        cb = F.floor(F.col("j") / cbs).cast("int")
+        rb = whole_quotient(F.col("i"), rbs).cast("int")
+        cb = whole_quotient(F.col("j"), cbs).cast("int")
     return v.withColumn("rb", rb).withColumn("cb", cb)
 
 
@@ -142,11 +149,11 @@ def factor_block_sizes(v: DataFrame, d: int = 4, it: int = 0) -> DataFrame:
     column block meets."""
     rbs, cbs = _lazy_sizes(v, d)
     w = v.select("i").distinct().select(
-        F.lit("W").alias("kind"), F.floor(F.col("i") / rbs).cast("int").alias("b")
+        F.lit("W").alias("kind"), whole_quotient(F.col("i"), rbs).cast("int").alias("b")
     )
     h = v.select("j").distinct().select(
         F.lit("H").alias("kind"),
-        latin_row_block(F.floor(F.col("j") / cbs).cast("int"), it, d).alias("b"),
+        latin_row_block(whole_quotient(F.col("j"), cbs).cast("int"), it, d).alias("b"),
     )
     return w.unionByName(h).groupBy("kind", "b").agg(F.count("*").alias("n"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from factorlab.functions import dot
 from factorlab.operators.factors import attach_vectors
+from factorlab.workspace import written
 
 
 def predict_pairs(pairs: DataFrame, factors: DataFrame) -> DataFrame:
@@ -54,15 +55,16 @@ def sampled_mse(
     """Mean squared error estimated from a seeded Bernoulli sample of scored pairs.
 
     Pair ``(i, j)`` is kept when its seeded uniform is below ``fraction``, so the sample is the
-    same on any partitioning; the pair with the smallest uniform is always kept, so the sample
-    is never empty.
+    same on any partitioning. It is drawn before vectors are attached. Should it hold no pair with
+    both vectors, the pair with the smallest uniform among those that have them is taken.
     """
-    pred = predict_pairs(pairs, factors)
-    u = _pair_uniform(seed)
-    keyed = pred.withColumn("u", u)
-    smallest = keyed.select(F.min(F.struct("u", "i", "j"))).scalar()
-    kept = keyed.where((F.col("u") < fraction) | (F.struct("u", "i", "j") == smallest))
-    sq = squared_errors(kept, rating)
+    keyed = pairs.withColumn("u", _pair_uniform(seed))
+    pred = written(predict_pairs(keyed.where(F.col("u") < fraction), factors), "error-sample")
+    if pred.isEmpty():
+        known = lambda kind, name: factors.where(F.col("kind") == kind).select(F.col("id").alias(name))
+        usable = keyed.join(known("W", "i"), "i", "left_semi").join(known("H", "j"), "j", "left_semi")
+        pred = predict_pairs(usable.orderBy("u", "i", "j").limit(1), factors)
+    sq = squared_errors(pred, rating)
     return sq.agg(F.count("*").alias("n_sampled"), F.avg("sq_err").alias("mse_estimate"))
 
 
@@ -78,9 +80,9 @@ def _hash_key(seed: int) -> Column:
     return F.xxhash64(F.lit("holdout"), F.lit(seed), F.col("i"), F.col("j"))
 
 
-def _find_cut(keyed: DataFrame, rank: int, final_rows: int = 100_000) -> tuple[int, int, int] | None:
+def _find_cut(keyed: DataFrame, rank: int) -> tuple[int, int, int] | None:
     """The ``(h, i, j)`` key of rank ``rank`` (1-based) in ascending order, found by refining
-    16-bit hash-prefix histograms; ``None`` when ``rank`` is 0."""
+    16-bit hash-prefix histograms down to one hash; ``None`` when ``rank`` is 0."""
     if rank <= 0:
         return None
     lo, hi = None, None  # current bucket bounds on h, inclusive
@@ -100,21 +102,12 @@ def _find_cut(keyed: DataFrame, rank: int, final_rows: int = 100_000) -> tuple[i
             if seen + n >= need:
                 lo, hi = b << shift, (b << shift) | ((1 << shift) - 1)
                 need -= seen
-                cut_count = n
                 break
             seen += n
         else:
             raise ValueError("rank exceeds the number of rows")
-        if cut_count <= final_rows or shift == 0:
-            break
-    # The cut bucket is small: order only its rows.
-    rows = (
-        keyed.where((F.col("h") >= lo) & (F.col("h") <= hi))
-        .orderBy("h", "i", "j")
-        .limit(need)
-        .collect()
-    )
-    last = rows[-1]
+    # Only pairs whose 64-bit hashes collide are left.
+    last = keyed.where(F.col("h") == lo).orderBy("i", "j").offset(need - 1).first()
     return int(last["h"]), int(last["i"]), int(last["j"])
 
 
@@ -139,11 +132,6 @@ def holdout_split(v: DataFrame, fraction: float = 0.1, seed: int = 42) -> tuple[
     return train, test
 
 
-def except_pairs(all_pairs: DataFrame, remove: DataFrame) -> DataFrame:
-    """Pairs of ``all_pairs`` not in ``remove`` (anti-join on ``(i, j)``)."""
-    return all_pairs.join(remove.select("i", "j"), ["i", "j"], "left_anti")
-
-
 def holdout_error(
     train: DataFrame, test: DataFrame, factors: DataFrame, rating: float = 5.0
 ) -> DataFrame:

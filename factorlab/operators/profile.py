@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorlab.workspace import written
+
 # Sizes of two well-known rating sets the interaction matrix is compared with:
 # name, number of ratings, users, items.
 KNOWN_RATING_SETS = [
@@ -25,6 +25,20 @@ def col_degree(v: DataFrame) -> DataFrame:
     return v.groupBy(F.col("j").alias("id")).agg(F.count("*").alias("degree"))
 
 
+def whole_quotient(a: Column, b: Column) -> Column:
+    """``a / b`` rounded down, for ``a >= 0``, in 64-bit integers: exact for every id."""
+    return F.call_function("div", a, b)
+
+
+def block_size(extent: Column, d: int) -> Column:
+    """``extent / d`` rounded up, without leaving the 64-bit range."""
+    return whole_quotient(extent - 1, F.lit(d)) + 1
+
+
+def hashed_block(c: Column, side: str, d: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(side), c), F.lit(d)).cast("int")
+
+
 def matrix_dims(v: DataFrame, d: int = 4) -> DataFrame:
     """Distinct ids, extents (max id + 1) and the block sizes of a ``d`` x ``d`` grid.
 
@@ -40,8 +54,8 @@ def matrix_dims(v: DataFrame, d: int = 4) -> DataFrame:
         "m",
         "extent_i",
         "extent_j",
-        F.ceil(F.col("extent_i") / F.lit(d)).cast("bigint").alias("row_block_size"),
-        F.ceil(F.col("extent_j") / F.lit(d)).cast("bigint").alias("col_block_size"),
+        block_size(F.col("extent_i"), d).alias("row_block_size"),
+        block_size(F.col("extent_j"), d).alias("col_block_size"),
     )
 
 
@@ -119,12 +133,13 @@ def approx_degree_quantiles(v: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return one(row_degree(v), "user").unionByName(one(col_degree(v), "repo"))
 
 
-def approx_repo_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per repository of valid events (HyperLogLog++)."""
+def approx_repo_reach(events: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Approximate distinct users per repository of valid events, by sketches that stay small for
+    repositories with few users. The relative standard error is about ``1 / sqrt(2^registers_log2)``."""
     return (
         events.where((F.col("user_idx") >= 1) & (F.col("repo_idx") >= 1))
         .groupBy("repo_idx")
-        .agg(F.approx_count_distinct("user_idx", rsd).alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_idx", registers_log2)).alias("approx_users"))
     )
 
 
@@ -135,8 +150,9 @@ def heavy_repositories(events: DataFrame, share: float = 0.005) -> DataFrame:
     keys, so a repository that holds a third of the log is split across all map tasks.
     """
     valid = events.where((F.col("user_idx") >= 1) & (F.col("repo_idx") >= 1))
-    per_repo = valid.select("repo_idx", "event_id").distinct().groupBy("repo_idx").agg(
-        F.count("*").alias("approx_events")
+    per_repo = written(
+        valid.select("repo_idx", "event_id").distinct().groupBy("repo_idx").agg(F.count("*").alias("approx_events")),
+        "repository-events",
     )
     total = per_repo.select(F.sum("approx_events")).scalar()
     return per_repo.where(F.col("approx_events") > total * F.lit(share))
@@ -148,8 +164,8 @@ def block_load(v: DataFrame, d: int = 4) -> DataFrame:
 
     ranged = grid_counts(assign_blocks(v, d))
     hashed = v.groupBy(
-        F.pmod(F.xxhash64(F.lit("row"), "i"), F.lit(d)).alias("rb"),
-        F.pmod(F.xxhash64(F.lit("col"), "j"), F.lit(d)).alias("cb"),
+        hashed_block(F.col("i"), "row", d).alias("rb"),
+        hashed_block(F.col("j"), "col", d).alias("cb"),
     ).agg(F.count("*").alias("n"))
     mean = v.select(F.count("*") / F.lit(float(d * d))).scalar()
     loads = ranged.select(F.lit("range").alias("method"), "n").unionByName(
@@ -158,7 +174,3 @@ def block_load(v: DataFrame, d: int = 4) -> DataFrame:
     return loads.groupBy("method").agg(F.max("n").alias("max_block")).select(
         "method", "max_block", mean.alias("mean_block")
     )
-
-
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / b))

@@ -11,8 +11,11 @@ last round of every earlier pair that shares its user or its repository. Pairs o
 touch disjoint vectors, and every two pairs that share a vector keep their hash order, so the
 rounds give exactly the result of applying the pairs one by one in hash order.
 
+The rounds never change, so they are found once per block (:func:`number_rounds`) and kept with
+the pairs; a block whose pairs carry no round yet is split when it is applied.
+
 The kernel runs under ``cogroup(...).applyInArrow``: the left table holds the block's pairs
-``(b, i, j, rating, okey)``, the right table its vectors ``(b, kind, id, vec)``. It returns
+``(b, i, j, rating, okey[, round])``, the right table its vectors ``(b, kind, id, vec)``. It returns
 every vector it received (updated or not) plus one metric row ``kind = 'M'`` (``id`` = block,
 ``it`` = iteration) with the summed squared error, taken for each pair just before its update,
 and the number of updates. Metric rows of earlier iterations that arrive with the vectors are
@@ -75,13 +78,16 @@ def apply_block(
     c: np.ndarray,
     r: np.ndarray,
     params: StepParams,
+    rnd: np.ndarray | None = None,
 ) -> tuple[float, int]:
     """Apply pairs ``(a[p], c[p], r[p])`` (row indices into ``w_mat`` / ``h_mat``), in the given
-    order, updating both matrices in place. Returns ``(sse, n_updates)``."""
+    order, updating both matrices in place. ``rnd`` holds their rounds where these are known.
+    Returns ``(sse, n_updates)``."""
     n = len(a)
     if n == 0:
         return 0.0, 0
-    rnd = _rounds(a, c, w_mat.shape[0], h_mat.shape[0])
+    if rnd is None:
+        rnd = _rounds(a, c, w_mat.shape[0], h_mat.shape[0])
     order = np.argsort(rnd, kind="stable")
     a, c, r, rnd = a[order], c[order], r[order], rnd[order]
     bounds = np.flatnonzero(np.diff(rnd)) + 1
@@ -106,6 +112,16 @@ def apply_block(
     return sse, n
 
 
+def number_rounds(pairs: pa.Table) -> pa.Table:
+    """The pairs of one block in application order, with the ``round`` of each."""
+    i, j, okey = (pairs.column(name).to_numpy() for name in ("i", "j", "okey"))
+    order = np.lexsort((j, i, okey))
+    rows, a = np.unique(i[order], return_inverse=True)
+    cols, c = np.unique(j[order], return_inverse=True)
+    rounds = _rounds(a, c, len(rows), len(cols)).astype(np.int32)
+    return pairs.take(pa.array(order)).append_column("round", pa.array(rounds))
+
+
 def make_kernel(params: StepParams, iteration: int = 0):
     """The function handed to ``applyInArrow`` for one iteration."""
 
@@ -130,6 +146,7 @@ def make_kernel(params: StepParams, iteration: int = 0):
             okey = pairs.column("okey").to_numpy()
             order = np.lexsort((j, i, okey))
             i, j, rating = i[order], j[order], rating[order]
+            rnd = pairs.column("round").to_numpy()[order] if "round" in pairs.column_names else None
             pa_ = np.searchsorted(w_ids, i, sorter=w_sort)
             pc_ = np.searchsorted(h_ids, j, sorter=h_sort)
             pa_c = np.minimum(pa_, len(w_ids) - 1)
@@ -138,7 +155,7 @@ def make_kernel(params: StepParams, iteration: int = 0):
             c = h_sort[pc_c]
             # Pairs without both vectors are skipped.
             ok = (w_ids[a] == i) & (h_ids[c] == j)
-            sse, n = apply_block(w_mat, h_mat, a[ok], c[ok], rating[ok], params)
+            sse, n = apply_block(w_mat, h_mat, a[ok], c[ok], rating[ok], params, None if rnd is None else rnd[ok])
         if params.half_precision:
             w_mat = w_mat.astype(np.float16).astype(np.float64)
             h_mat = h_mat.astype(np.float16).astype(np.float64)

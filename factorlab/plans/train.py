@@ -3,13 +3,14 @@
 One iteration is one Spark job:
 
 1. keep the pairs of the iteration's stratum (a filter on the blocked pair table, which is
-   partitioned by row block once and kept);
+   written and partitioned by row block once; inside a partition pairs lie by diagonal, so the kept
+   batches of other strata are skipped by their bounds);
 2. tag every factor vector with the block it meets (W by its row block, H by the row block that
    its column block is paired with) and place block ``b`` in partition ``b``;
 3. ``cogroup`` pairs and vectors by block and run the NumPy kernel on each block, d blocks in
    d tasks at once;
 4. write the new factors (a lineage cut that survives executor loss) every
-   ``checkpoint_every`` iterations, and keep them in memory and on disk in between.
+   ``checkpoint_every`` iterations, which run as one chained job.
 
 The driver keeps only scalars: the iteration number and the per-iteration error sums (d rows per
 iteration). Everything is seeded (initial values, pair order, random strata), so a rerun, a
@@ -29,15 +30,14 @@ from pyspark.sql.utils import AnalysisException
 
 from factorlab.operators.blocks import (
     Grid,
-    latin_col_block,
     latin_row_block,
     perm_col_block,
     perm_row_block,
     random_permutations,
 )
 from factorlab.operators.factors import extend_with_side, init_factors
-from factorlab.operators.sgd import KERNEL_SCHEMA, StepParams, make_kernel
-from factorlab.workspace import new_work_dir
+from factorlab.operators.sgd import KERNEL_SCHEMA, StepParams, make_kernel, number_rounds
+from factorlab.workspace import new_work_dir, written
 
 HISTORY_SCHEMA = "it INT, sse DOUBLE, n_updates BIGINT, mse DOUBLE"
 
@@ -59,8 +59,8 @@ class TrainConfig:
     half_precision: bool = False
     abs_tol: float | None = None
     rel_tol: float | None = None
-    checkpoint_every: int | None = None  # iterations per Spark job (default: one epoch);
-    # each job ends with a checkpoint
+    checkpoint_every: int = 4  # iterations per Spark job; each job ends with a checkpoint
+    hashed_blocks: bool = False  # deal ids to blocks by hash, not by range: for outlying or skewed ids
     first_iteration: int = 0  # numbering of history rows (warm starts continue a run)
 
     def total_iterations(self) -> int:
@@ -90,27 +90,28 @@ def _ensure_rating(v: DataFrame) -> DataFrame:
 
 
 def block_pairs(v: DataFrame, grid: Grid, seed: int) -> DataFrame:
-    """Pairs with row block, column block and a seeded order key, partitioned by row block."""
+    """Pairs with row block, column block, diagonal ``slot``, a seeded order key and the round of
+    their block in which they are applied, partitioned by row block and sorted by slot."""
     d = grid.d
-    rb = F.least(grid.row_block(F.col("i")), F.lit(d - 1))
-    cb = F.least(grid.col_block(F.col("j")), F.lit(d - 1))
+    keyed = v.select(
+        "i",
+        "j",
+        "rating",
+        grid.row_block(F.col("i")).alias("rb"),
+        grid.col_block(F.col("j")).alias("cb"),
+        F.xxhash64(F.lit("order"), F.lit(seed), F.col("i"), F.col("j")).alias("okey"),
+    ).withColumn("slot", F.pmod(F.col("cb") - F.col("rb"), F.lit(d)))
+    schema = "i BIGINT, j BIGINT, rating DOUBLE, rb INT, cb INT, okey BIGINT, slot INT, round INT"
     return (
-        v.select(
-            "i",
-            "j",
-            "rating",
-            rb.alias("rb"),
-            cb.alias("cb"),
-            F.xxhash64(F.lit("order"), F.lit(seed), F.col("i"), F.col("j")).alias("okey"),
-        )
+        keyed.groupBy("rb", "cb").applyInArrow(number_rounds, schema)
         .repartitionById(d, "rb")
+        .sortWithinPartitions("slot")
     )
 
 
 def _factor_block(grid: Grid, it: int, perm: np.ndarray | None):
     d = grid.d
-    rb = F.least(grid.row_block(F.col("id")), F.lit(d - 1))
-    cb = F.least(grid.col_block(F.col("id")), F.lit(d - 1))
+    rb, cb = grid.row_block(F.col("id")), grid.col_block(F.col("id"))
     h_b = latin_row_block(cb, it, d) if perm is None else perm_row_block(cb, perm)
     return (
         F.when(F.col("kind") == "W", rb)
@@ -143,10 +144,8 @@ def run_iteration(
     """Kernel output of one stratum: every vector, updated, plus one metric row per block (and
     the metric rows ``state`` already carried)."""
     d = grid.d
-    want = latin_col_block(F.col("rb"), it, d) if perm is None else perm_col_block(F.col("rb"), perm)
-    pairs = blocked.where(F.col("cb") == want).select(
-        F.col("rb").alias("b"), "i", "j", "rating", "okey"
-    )
+    inside = F.col("slot") == it % d if perm is None else F.col("cb") == perm_col_block(F.col("rb"), perm)
+    pairs = blocked.where(inside).select(F.col("rb").alias("b"), "i", "j", "rating", "okey", "round")
     if "it" not in state.columns:
         state = as_state(state)
     rows = state.select(
@@ -159,6 +158,12 @@ def run_iteration(
     )
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote, in whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def _read_progress(spark: SparkSession, run_dir: str):
     """Last complete checkpoint of a run folder and its history, or ``None``."""
     try:
@@ -195,15 +200,15 @@ def train(
     ``init`` gives start vectors ``(kind, id, vec)``; ids of ``v`` it lacks get seeded initial
     vectors. ``side`` (``j, feats``) appends ``side_width`` fixed side values to H (and zeros
     to W), which W then learns weights for. With ``resume`` the run continues from the last
-    complete checkpoint in ``run_dir``. ``stop_after`` ends the call after that many iterations
-    of this call (used to simulate a stop).
+    complete checkpoint in ``run_dir`` and stops where an unbroken run would. ``stop_after`` ends the
+    call after that many iterations. Checkpoints that a later one of the same call replaces are removed.
     """
     cfg = config or TrainConfig()
     t0 = time.time()
-    v = _ensure_rating(v)
+    v = written(_ensure_rating(v), "train-pairs")  # parsed once, read by every step below
     run_dir = run_dir or new_work_dir(spark, "train", work_dir)
     d = cfg.blocks
-    grid = Grid.of(v, d)
+    grid = Grid(d, hashed=True) if cfg.hashed_blocks else Grid.of(v, d)
     total = cfg.total_iterations()
 
     progress = _read_progress(spark, run_dir) if resume else None
@@ -228,15 +233,18 @@ def train(
     perms = random_permutations(d, total, cfg.seed) if cfg.schedule == "random" else None
 
     blocked = block_pairs(v, grid, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
-    epochs: list[tuple[int, float | None, bool]] = []
+    epochs = [_epoch_row(history, d, e) for e in range(start // d)]
+    if epochs and _tolerance_hit(epochs, cfg):
+        epochs[-1] = (*epochs[-1][:2], True)
     ran = 0
     it = start
     state = as_state(factors)
+    old_checkpoint = None
     try:
-        while it < total:
+        while it < total and not (epochs and epochs[-1][2]):
             # One Spark job runs up to ``checkpoint_every`` chained iterations and ends with a
             # checkpoint; jobs never cross an epoch boundary when a tolerance may stop the run.
-            chunk = min(cfg.checkpoint_every or d, total - it)
+            chunk = min(cfg.checkpoint_every, total - it)
             if cfg.abs_tol is not None or cfg.rel_tol is not None:
                 chunk = min(chunk, d - it % d)
             if stop_after is not None:
@@ -265,15 +273,16 @@ def train(
                 "append"
             ).parquet(f"{run_dir}/history")
             state = done.where(F.col("kind") != "M")
+            if old_checkpoint:
+                remove_tree(spark, old_checkpoint)
+            old_checkpoint = path
             ran += chunk
             it += chunk
-            stopped = False
-            if it % d == 0 and chunk:
-                epochs.append(_epoch_row(history, d, it // d - 1))
+            while len(epochs) < it // d or (it == total and len(epochs) * d < it):
+                epochs.append(_epoch_row(history, d, len(epochs)))
                 if _tolerance_hit(epochs, cfg):
-                    stopped = True
-                    epochs[-1] = (epochs[-1][0], epochs[-1][1], True)
-            if stopped or (stop_after is not None and ran >= stop_after):
+                    epochs[-1] = (*epochs[-1][:2], True)
+            if stop_after is not None and ran >= stop_after:
                 break
     finally:
         blocked.unpersist()
@@ -294,7 +303,7 @@ def train(
 
 
 def _epoch_row(history: list[tuple], d: int, e: int) -> tuple[int, float | None, bool]:
-    rows = history[-d:]
+    rows = history[e * d : (e + 1) * d]
     sse = sum(r[1] for r in rows if r[1] is not None)
     n = sum(r[2] for r in rows)
     return e, (sse / n if n else None), False

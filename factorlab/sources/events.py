@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEEDBACK_SCHEMA = (
@@ -28,10 +28,6 @@ EVENT_COLUMNS = [
 ]
 
 
-def read_feedback(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEEDBACK_SCHEMA).parquet(path)
-
-
 def normalized_action(c: Column | str = "action") -> Column:
     """Action trimmed of white space and lower-cased; NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
@@ -149,7 +145,8 @@ def weighted_ratings(feedback: DataFrame, cap: float = 5.0) -> DataFrame:
     """Graded rating per pair from feedback strength.
 
     Each event counts once however often it was delivered; a NULL weight counts as 1;
-    ``rating = least(cap, 1 + ln(total_weight))``.
+    ``rating = least(cap, 1 + ln(total_weight))``. A total weight of 0 or less has no logarithm
+    and gives the rating 0.
     """
     per_event = (
         valid_events(feedback)
@@ -164,7 +161,9 @@ def weighted_ratings(feedback: DataFrame, cap: float = 5.0) -> DataFrame:
         .agg(F.count("*").alias("n_events"), F.sum("w").alias("total_weight"))
         .withColumn(
             "rating",
-            F.least(F.lit(float(cap)), F.lit(1.0) + F.ln(F.col("total_weight"))).cast("double"),
+            F.when(F.col("total_weight") <= 0, F.lit(0.0)).otherwise(
+                F.least(F.lit(float(cap)), F.lit(1.0) + F.ln(F.col("total_weight")))
+            ),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.functions import to_double_vec, vec_all_finite, vec_has_inf, vec_has_nan
@@ -13,8 +13,9 @@ SNAPSHOT_SCHEMA = (
 )
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+def last_checkpoint(snapshot: DataFrame, run_id: str) -> int | None:
+    """Iteration of run ``run_id``'s latest checkpoint."""
+    return snapshot.where(F.col("run_id") == run_id).agg(F.max("iteration")).first()[0]
 
 
 def _usable(rank: int):

@@ -23,16 +23,6 @@ class BadLinesError(ValueError):
     """Raised in strict mode when a source holds lines that cannot be parsed."""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Interaction lines stored as a table ``(line_id, file, line)``."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
-
-
-def read_side_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Side-feature lines stored as a table ``(line_id, line)``."""
-    return spark.read.schema(SIDE_LINE_SCHEMA).parquet(path)
-
-
 def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Raw text files (a glob) as ``(line_id, file, line)``.
 
@@ -58,27 +48,28 @@ def _positive_id(field: Column) -> Column:
     return F.when(field.rlike(_DIGITS) & (value >= 1), value)
 
 
-def _fields(line: Column) -> Column:
-    body = F.regexp_replace(line, r"\r\z", "")
-    return F.split(body, ",", -1)
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with ``i``, ``j`` (zero-based) when valid and a ``reason`` when not."""
-    parts = _fields(F.col("line"))
-    f1 = _strip(F.get(parts, 0), " \t")
-    f2 = _strip(F.get(parts, 1), " \t")
-    u = _positive_id(f1)
-    r = _positive_id(f2)
+    # Everything beyond the second comma stays one piece: it can be thousands of characters long.
+    split = lines.select("line_id", "file", "line", F.split("line", ",", 3).alias("parts"))
+    second = F.get("parts", F.lit(1))
+    fields = split.select(
+        "line_id", "file", "line", F.size("parts").alias("n_fields"),
+        _strip(F.get("parts", F.lit(0)), " \t").alias("f1"),
+        # a carriage return can end the line only
+        _strip(F.when(F.size("parts") == 2, F.regexp_replace(second, r"\r\z", "")).otherwise(second), " \t").alias("f2"),
+    )
+    f1, f2 = F.col("f1"), F.col("f2")
+    u, r = _positive_id(f1), _positive_id(f2)
     reason = (
         F.when(F.col("line").isNull(), F.lit("null line"))
-        .when(F.size(parts) < 2, F.lit("fewer than two fields"))
+        .when(F.col("n_fields") < 2, F.lit("fewer than two fields"))
         .when(~f1.rlike(_DIGITS), F.lit("user id not digits"))
         .when(u.isNull(), F.lit("user id out of range"))
         .when(~f2.rlike(_DIGITS), F.lit("repository id not digits"))
         .when(r.isNull(), F.lit("repository id out of range"))
     )
-    return lines.select(
+    return fields.select(
         "line_id",
         "file",
         "line",

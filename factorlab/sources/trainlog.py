@@ -8,7 +8,7 @@ an aggregate with a partial step, not a window sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIN_LOG_SCHEMA = (
@@ -16,10 +16,6 @@ TRAIN_LOG_SCHEMA = (
 )
 
 
-def read_train_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRAIN_LOG_SCHEMA).parquet(path)
-
-
 def mse_of(sse: Column, n: Column) -> Column:
     """``sse / n``; NULL when ``sse`` is NULL or ``n`` is 0; NaN and infinity pass through."""
     return F.when(sse.isNull() | (n == 0), F.lit(None).cast("double")).otherwise(

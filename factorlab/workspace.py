@@ -30,9 +30,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str, work_dir: str | None = None) -> str:
-    """A fresh folder for one run of ``job``; below ``work_dir`` when given."""
-    base = work_dir.rstrip("/") if work_dir else f"{checkpoint_root(spark)}/factorlab"
-    return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
+    """The folder for one run of ``job``: ``work_dir`` when given, so that a rerun finds and replaces
+    what it wrote there, else a fresh one."""
+    if work_dir:
+        return work_dir.rstrip("/")
+    return f"{checkpoint_root(spark)}/factorlab/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def written(frame: DataFrame, job: str) -> DataFrame:

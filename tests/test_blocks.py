@@ -41,3 +41,12 @@ def test_random_schedule_is_a_seeded_permutation(spark):
     back = df.select(B.perm_row_block(B.perm_col_block(F.col("rb"), perm), perm).alias("x")).collect()
     assert [r["x"] for r in back] == list(range(5))
     assert np.array_equal(np.sort(perm), np.arange(5))
+
+
+def test_blocks_of_the_largest_ids(spark):
+    top = 2**63 - 2
+    v = spark.createDataFrame([(a, b) for a in (0, 5, top // 2, top) for b in (1, top)], "i BIGINT, j BIGINT")
+    rows = B.assign_blocks(v, 4).collect()
+    assert {(r["rb"], r["cb"]) for r in rows} <= {(a, b) for a in range(4) for b in range(4)}
+    assert {r["rb"] for r in rows if r["i"] == top} == {3}
+    assert sum(r["n_updates"] for r in B.stratum_update_counts(spark, v, 4, 4).collect()) == v.count()

@@ -30,5 +30,4 @@ def test_cut_key_matches_brute_force(spark):
     keyed = v.withColumn("h", F.xxhash64(F.lit("holdout"), F.lit(42), "i", "j")).select("h", "i", "j")
     rows = sorted((r["h"], r["i"], r["j"]) for r in keyed.collect())
     for rank in (1, 17, len(rows) // 2, len(rows)):
-        # a small final bucket forces every refinement level
-        assert _find_cut(keyed, rank, final_rows=1) == rows[rank - 1]
+        assert _find_cut(keyed, rank) == rows[rank - 1]

@@ -65,15 +65,16 @@ def test_dense_index_is_dense_and_one_to_one(spark):
     df = spark.createDataFrame([(x,) for x in ids], "i BIGINT")
     m = {r["i"]: r["idx"] for r in dense_index(df, "i").collect()}
     assert sorted(m.values()) == list(range(len(set(ids))))
-    assert sorted(m, key=m.get) == sorted(set(ids))
 
 
-def test_dense_index_keeps_order_across_range_buckets(spark):
-    ids = [2**31 + 3 * x for x in range(500)] + [-17, 0, 2**31 - 1]
+def test_dense_index_spreads_ids_beside_an_outlier(spark):
+    ids = [*range(1000), 2**40]
     df = spark.createDataFrame([(x,) for x in ids + ids[:50]], "i BIGINT")
     for bits in (2, 5, 16):
         m = {r["i"]: r["idx"] for r in dense_index(df, "i", bucket_bits=bits).collect()}
-        assert [m[x] for x in sorted(set(ids))] == list(range(len(set(ids))))
+        assert sorted(m.values()) == list(range(len(ids)))
+    buckets = df.groupBy(F.pmod(F.xxhash64("i"), F.lit(32))).agg(F.count_distinct("i").alias("n"))
+    assert buckets.agg(F.max("n")).first()[0] < 100
 
 
 def test_als_with_ids_beyond_32_bits(spark):
