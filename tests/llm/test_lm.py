@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sample_texts import passage
 
 from factorlab.llm.lm import Sequences, language_scores
+from factorlab.llm.words import word_hashes
 
 
 def test_word_counts(table, odd_rows):
@@ -52,3 +53,11 @@ def test_order_of_words_matters_and_empty_tables(table):
     assert language_scores(table([]), F.lit(True)).count() == 0
     nothing = language_scores(table(rows[:1]), F.lit(False)).first()
     assert nothing.n_known == 0 and nothing.train_tokens == 0 and math.isfinite(nothing.score)
+
+
+def test_word_hashes_do_not_depend_on_how_texts_are_grouped():
+    texts = [passage(i, i * 7 % 40).encode() for i in range(60)] + [None, b"", b" ", passage(99, 3000).encode(), b"end"]
+    whole = word_hashes(texts)
+    for size in (1, 50, 1000):
+        assert all(map(np.array_equal, word_hashes(texts, size), whole))
+    assert [len(part) for part in word_hashes([])] == [0, 1]
