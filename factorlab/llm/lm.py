@@ -136,7 +136,11 @@ def language_scores(
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)).cast("int"))
+    n_blocks = size // block_bytes + 1
+    # One task per block, so no task gets several by chance.
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")).repartitionById(
+        n_blocks, "block"
+    )
 
     def ask(table: pa.Table) -> pa.Table:
         stream, ends = tokens(table.column("text").to_pylist())
@@ -181,7 +185,7 @@ def language_scores(
             }
         )
 
-    answers = counts.select(F.explode("blocks").alias("block"), "word", "n")
+    answers = counts.select(F.explode("blocks").alias("block"), "word", "n").repartitionById(n_blocks, "block")
     schema = f"doc_id {kind}, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 

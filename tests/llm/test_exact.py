@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import defaultdict
 
+import duckdb
 from pyspark.sql import functions as F
 
-from factorlab.llm.exact import exact_duplicates
+from factorlab.llm.exact import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates
 
 
 def expected(rows):
@@ -34,3 +36,10 @@ def test_splits_colliding_hashes_by_text(table, odd_rows):
 
 def test_empty_table(table):
     assert exact_duplicates(table([])).count() == 0
+
+
+def test_same_rows_as_sql(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
+    assert sorted(con.execute(DOCUMENT_COPIES_SQL).fetchall()) == sorted(map(tuple, document_copies(spark, folder).collect()))
