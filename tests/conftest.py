@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from ``TEST_DATA_DIR``.
-"""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
@@ -10,16 +7,13 @@ import sys
 import tempfile
 
 import pytest
+from data_folders import data_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from factorlab.jobs.inputs import pairs
 from factorlab.operators.evaluate import _find_cut, holdout_split
 

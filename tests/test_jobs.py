@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from factorlab.jobs import inputs, model, shape, storage, training
 from factorlab.operators.evaluate import holdout_error, mean_squared_error
 from factorlab.plans.train import TrainConfig, train

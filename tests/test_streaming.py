@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from factorlab.jobs.inputs import feedback
 from factorlab.sources.events import pair_activity, valid_events
 from factorlab.streaming import feedback as SF

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from factorlab.jobs.inputs import pairs
 from factorlab.operators.evaluate import mean_squared_error
 from factorlab.plans.train import TrainConfig, train
