@@ -9,7 +9,6 @@ import os
 import duckdb
 
 
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
