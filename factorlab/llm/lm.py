@@ -7,8 +7,9 @@ is read once from left to right; the log-probabilities of the arcs taken add up
 
 Word counts cover every word, so their table grows with the corpus and no task may hold all of it.
 Documents are dealt into blocks; each block asks for the words it has and receives only their counts.
-Longer sequences are kept from a fixed share of all tokens on, so there are at most ``1 / share`` of
-each length however large the corpus, and every task can hold them.
+Longer sequences are kept from a count on that rises more slowly than the corpus. So a larger corpus
+gives an automaton with more states, but their number stays far below that of its tokens and every
+task can hold them.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ class Sequences:
         return np.log(chance)
 
 
-def count_sequences(texts: DataFrame, model: Sequences, share: float, total: int) -> None:
-    """Add the sequences one word longer that make up at least ``share`` of all tokens."""
+def count_sequences(texts: DataFrame, model: Sequences, least: float) -> None:
+    """Add the sequences one word longer that occur at least ``least`` times."""
     n_known = len(model.keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def count_sequences(texts: DataFrame, model: Sequences, share: float, total: int
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
 
     found = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    kept = found.filter(F.col("n") >= share * total).toPandas()
+    kept = found.filter(F.col("n") >= least).toPandas()
     model.add(kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
 
 
@@ -116,7 +117,8 @@ def language_scores(
     docs: DataFrame,
     trains: Column,
     order: int = 3,
-    share: float = 1e-5,
+    states: float = 1000.0,
+    growth: float = 0.3,
     weight: float = 1.0,
     block_bytes: int = 8 << 20,
     id_col: str = "doc_id",
@@ -126,8 +128,9 @@ def language_scores(
 
     ``trains`` marks the documents to learn from. Tokens are lower-cased words and one end token.
     ``base_score`` is the log10-probability under the word counts alone, ``score`` under the automaton
-    of sequences of up to ``order`` words that make up at least ``share`` of all tokens; ``weight``
-    tokens count for the shorter sequence in each state. A null text is empty and has the end token
+    of sequences of up to ``order`` words. Of each length it has at most ``states * tokens ** growth``:
+    those that occur ``tokens ** (1 - growth) / states`` times or more. ``weight`` tokens count for the
+    shorter sequence in each state. A null text is empty and has the end token
     only. Without training documents every token is unknown. Repeated rows are scored alike and counted
     each time. Other columns are ignored.
     """
@@ -155,11 +158,12 @@ def language_scores(
         asked.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "word-counts"
     )
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    least = total ** (1 - growth) / states
     model = Sequences()
-    frequent = counts.filter((F.col("n") > 0) & (F.col("n") >= share * total)).select("word", "n").toPandas()
+    frequent = counts.filter((F.col("n") > 0) & (F.col("n") >= least)).select("word", "n").toPandas()
     model.add(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64))
     for _ in range(order - 1):
-        count_sequences(texts.filter("trained").select("text"), model, share, total)
+        count_sequences(texts.filter("trained").select("text"), model, least)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
