@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.jobs.inputs import DISTINCT_PAIRS_SQL, feedback, pairs
 from factorlab.operators import blocks as B
 from factorlab.operators import profile as P
+from factorlab.workspace import written
 
 
 def row_degree(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +41,12 @@ def block_grid_counts(spark: SparkSession, folder: str, d: int = 4) -> DataFrame
     return B.grid_counts(B.assign_blocks(pairs(spark, folder), d))
 
 
+def block_skew_report(spark: SparkSession, folder: str, grids: tuple[int, ...] = (4, 16, 96)) -> DataFrame:
+    """Load and hottest repository of every block for several grid sizes, to choose one for skewed data."""
+    v = written(pairs(spark, folder), "pairs")
+    return reduce(DataFrame.union, [B.block_skew(v, d) for d in grids])
+
+
 def block_load_comparison(spark: SparkSession, folder: str, d: int = 4) -> DataFrame:
     return P.block_load(pairs(spark, folder), d)
 
@@ -131,6 +140,18 @@ BLOCK_ASSIGNMENT_SQL = _BLOCKED
 
 BLOCK_COUNTS_SQL = f"SELECT rb, cb, count(*) AS n FROM ({_BLOCKED}) GROUP BY rb, cb"
 
+BLOCK_SKEW_SQL = f"""
+WITH v AS ({DISTINCT_PAIRS_SQL}), g AS (SELECT unnest([4, 16, 96]) AS d),
+s AS (SELECT d, max(i) // d + 1 AS rows_each, max(j) // d + 1 AS cols_each FROM v, g GROUP BY d),
+b AS (SELECT d, i // rows_each AS rb, j // cols_each AS cb, i, j FROM v, s),
+c AS (SELECT d, rb, cb, max(n) AS most_j, sum(n) AS n FROM (SELECT d, rb, cb, j, count(*) AS n FROM b GROUP BY ALL) GROUP BY ALL),
+r AS (SELECT d, rb, cb, max(n) AS most_i FROM (SELECT d, rb, cb, i, count(*) AS n FROM b GROUP BY ALL) GROUP BY ALL)
+SELECT CAST(g.d AS INT) AS d, CAST(x.rb AS INT) AS rb, CAST(y.cb AS INT) AS cb, coalesce(n, 0)::BIGINT AS n,
+       coalesce(most_j, 0) AS max_col_degree, coalesce(greatest(most_i, most_j), 0) AS rounds
+FROM g JOIN range(96) x(rb) ON x.rb < g.d JOIN range(96) y(cb) ON y.cb < g.d
+LEFT JOIN c ON c.d = g.d AND c.rb = x.rb AND c.cb = y.cb LEFT JOIN r ON r.d = g.d AND r.rb = x.rb AND r.cb = y.cb
+"""
+
 _LATIN = """
   SELECT CAST(x // 4 AS INT) AS it, CAST(x % 4 AS INT) AS rb, CAST(((x % 4) + (x // 4)) % 4 AS INT) AS cb
   FROM range(32) t(x)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlab.functions import to_double_vec
 from factorlab.jobs.inputs import feedback, lines, pairs, side, side_lines
 from factorlab.jobs.model import DEFAULT_RUN, requests, snapshot, train_log
 from factorlab.operators import evaluate as V
@@ -28,6 +29,22 @@ from factorlab.sources.text import SIDE_WIDTH
 from factorlab.workspace import new_work_dir, written
 
 
+HALF_LIMIT = 65520.0  # from here on, values round to infinity in binary16
+
+
+def train_from_text_files(
+    spark: SparkSession, text_files: str, side_text_files: str, work_dir: str, stop_after: int | None = None, **kw
+) -> DataFrame:
+    """Learn compact factors from two sets of text files (globs), interactions and side features.
+
+    ``work_dir`` receives the factors (``train/factors``), the error history (``train/history_table``) and
+    the rejected lines. Values have half precision and are stored as 32-bit floats. Called again with the
+    same folder after a stop, the job continues from its last checkpoint.
+    """
+    config = _config(half_precision=True, **kw)
+    return train_with_side(spark, "", config, work_dir, text_files, side_text_files, stop_after).factors
+
+
 def _config(**kw) -> TrainConfig:
     return TrainConfig(**kw)
 
@@ -59,18 +76,25 @@ def train_factors_from_text(
 
 def train_with_side(
     spark: SparkSession, folder: str, config: TrainConfig | None = None, work_dir: str | None = None,
-    text_files: str | None = None, side_text_files: str | None = None,
+    text_files: str | None = None, side_text_files: str | None = None, stop_after: int | None = None,
 ) -> TrainResult:
-    """Side-data job: H carries the repository's side values (fixed), W learns weights for them."""
+    """Side-data job: H carries the repository's side values (fixed), W learns weights for them.
+
+    ``text_files`` and ``side_text_files`` (globs) name raw text files to read instead of the line tables
+    in ``folder``. At half precision, side values that would round to infinity are rejected.
+    """
     run = new_work_dir(spark, "train-side", work_dir)
+    config = config or TrainConfig()
     src, sl = lines(spark, folder, text_files), side_lines(spark, folder, side_text_files)
+    below = HALF_LIMIT if config.half_precision else float("inf")
     _save(T.quarantine_lines(src), f"{run}/quarantine")
-    _save(T.quarantine_side_lines(sl), f"{run}/quarantine_side")
+    _save(T.quarantine_side_lines(sl, below=below), f"{run}/quarantine_side")
     v = T.with_rating(T.interactions_from_lines(src))
-    feats = T.parse_side_lines(sl)
+    feats = T.parse_side_lines(sl, below=below)
     _save(FA.side_missing(v, feats), f"{run}/side_missing")
     return train(
-        spark, v, config or TrainConfig(), side=feats, side_width=SIDE_WIDTH, run_dir=f"{run}/train", resume=True
+        spark, v, config, side=feats, side_width=SIDE_WIDTH, run_dir=f"{run}/train", resume=True,
+        stop_after=stop_after,
     )
 
 
@@ -232,7 +256,8 @@ def train_weighted_ratings(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def train_half_precision(spark: SparkSession, folder: str, **kw) -> DataFrame:
     v = T.with_rating(pairs(spark, folder))
-    return train(spark, v, _config(half_precision=True, **kw)).factors
+    factors = train(spark, v, _config(half_precision=True, **kw)).factors
+    return factors.withColumn("vec", to_double_vec(F.col("vec")))
 
 
 def train_and_score_requests(spark: SparkSession, folder: str, **kw) -> DataFrame:

@@ -69,6 +69,30 @@ def grid_counts(blocked: DataFrame) -> DataFrame:
     return blocked.groupBy("rb", "cb").agg(F.count("*").alias("n"))
 
 
+def block_skew(v: DataFrame, d: int) -> DataFrame:
+    """Per block of a ``d`` x ``d`` grid, empty ones too: ``d, rb, cb, n, max_col_degree, rounds``.
+
+    ``rounds`` is the fewest groups of pairs that share no user and no repository, which is how many
+    steps the block needs one after another.
+    """
+    blocked = assign_blocks(v, d)
+
+    def most(key: str) -> DataFrame:
+        return blocked.groupBy("rb", "cb", key).agg(F.count("*").alias("n")).groupBy("rb", "cb").agg(
+            F.sum("n").alias("n"), F.max("n").alias(f"most_{key}")
+        )
+
+    cells = v.sparkSession.range(d * d).select(
+        F.lit(d).alias("d"), whole_quotient(F.col("id"), F.lit(d)).cast("int").alias("rb"), (F.col("id") % d).cast("int").alias("cb")
+    )
+    zero = F.lit(0).cast("bigint")
+    loads = cells.join(most("j"), ["rb", "cb"], "left").join(most("i").drop("n"), ["rb", "cb"], "left")
+    return loads.select(
+        "d", "rb", "cb", F.coalesce("n", zero).alias("n"), F.coalesce("most_j", zero).alias("max_col_degree"),
+        F.coalesce(F.greatest("most_i", "most_j"), zero).alias("rounds"),
+    )
+
+
 # --- schedules --------------------------------------------------------------------------------
 
 

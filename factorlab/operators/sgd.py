@@ -36,6 +36,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KERNEL_SCHEMA = "kind STRING, id BIGINT, vec ARRAY<DOUBLE>, sse DOUBLE, n BIGINT, it INT"
+# Every binary16 value is also a 32-bit float, which halves what is stored and shuffled.
+COMPACT_SCHEMA = KERNEL_SCHEMA.replace("ARRAY<DOUBLE>", "ARRAY<FLOAT>")
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,7 @@ def make_kernel(params: StepParams, iteration: int = 0):
         )
         values = np.concatenate([w_mat.reshape(-1), h_mat.reshape(-1)])
         vec = pa.ListArray.from_arrays(
-            pa.array(offsets.astype(np.int32)), pa.array(values, type=pa.float64())
+            pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.float32 if params.half_precision else np.float64))
         )
         nulls = [None] * (n_w + n_h)
         sse_col = pa.array(nulls + [float(sse)], type=pa.float64())

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from factorlab.functions import half_vec
 from factorlab.operators.blocks import (
     Grid,
     latin_row_block,
@@ -36,7 +37,7 @@ from factorlab.operators.blocks import (
     random_permutations,
 )
 from factorlab.operators.factors import extend_with_side, init_factors
-from factorlab.operators.sgd import KERNEL_SCHEMA, StepParams, make_kernel, number_rounds
+from factorlab.operators.sgd import COMPACT_SCHEMA, KERNEL_SCHEMA, StepParams, make_kernel, number_rounds
 from factorlab.workspace import new_work_dir, written
 
 HISTORY_SCHEMA = "it INT, sse DOUBLE, n_updates BIGINT, mse DOUBLE"
@@ -154,7 +155,7 @@ def run_iteration(
     return (
         pairs.groupBy("b")
         .cogroup(rows.groupBy("b"))
-        .applyInArrow(make_kernel(params, it), KERNEL_SCHEMA)
+        .applyInArrow(make_kernel(params, it), COMPACT_SCHEMA if params.half_precision else KERNEL_SCHEMA)
     )
 
 
@@ -200,7 +201,8 @@ def train(
     ``init`` gives start vectors ``(kind, id, vec)``; ids of ``v`` it lacks get seeded initial
     vectors. ``side`` (``j, feats``) appends ``side_width`` fixed side values to H (and zeros
     to W), which W then learns weights for. With ``resume`` the run continues from the last
-    complete checkpoint in ``run_dir`` and stops where an unbroken run would. ``stop_after`` ends the
+    complete checkpoint in ``run_dir`` and stops where an unbroken run would. At half precision the
+    factors are rounded from the start and come as 32-bit floats. ``stop_after`` ends the
     call after that many iterations. Checkpoints that a later one of the same call replaces are removed.
     """
     cfg = config or TrainConfig()
@@ -228,6 +230,8 @@ def train(
             factors = fresh
         if side is not None:
             factors = extend_with_side(factors, side, side_width)
+        if cfg.half_precision:
+            factors = factors.withColumn("vec", half_vec(F.col("vec")).cast("array<float>"))
     freeze = cfg.rank if (side is not None and cfg.freeze_side) else None
     params = StepParams(cfg.step, cfg.reg, freeze, cfg.half_precision)
     perms = random_permutations(d, total, cfg.seed) if cfg.schedule == "random" else None
@@ -291,7 +295,7 @@ def train(
     final = f"{run_dir}/factors"
     factors.write.mode("overwrite").partitionBy("kind").parquet(final)
     hist_df.write.mode("overwrite").parquet(f"{run_dir}/history_table")
-    result_factors = spark.read.parquet(final).select("kind", "id", "vec")
+    result_factors = spark.read.schema(factors.schema).parquet(final).select("kind", "id", "vec")
     return TrainResult(
         factors=result_factors,
         history=spark.read.parquet(f"{run_dir}/history_table"),
@@ -302,6 +306,23 @@ def train(
     )
 
 
+def epoch_seconds(v: DataFrame, config: TrainConfig) -> tuple[float, int]:
+    """Seconds and pair updates of one epoch over ``v``. Every iteration stores its factors. Blocking the
+    pairs and making the first factors come before the clock starts."""
+    grid = Grid.of(v, config.blocks)
+    blocked = block_pairs(_ensure_rating(v), grid, config.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        blocked.count()
+        state = written(init_factors(v, config.rank, config.seed), "throughput")
+        begin = time.perf_counter()
+        for it in range(config.blocks):
+            state = written(run_iteration(blocked, state, grid, it, StepParams(config.step_at(it), config.reg)), "throughput")
+        seconds = time.perf_counter() - begin
+    finally:
+        blocked.unpersist()
+    return seconds, state.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def _epoch_row(history: list[tuple], d: int, e: int) -> tuple[int, float | None, bool]:
     rows = history[e * d : (e + 1) * d]
     sse = sum(r[1] for r in rows if r[1] is not None)

@@ -119,14 +119,38 @@ def with_rating(pairs: DataFrame, value: float = 5.0) -> DataFrame:
     return pairs.select("i", "j", F.lit(float(value)).alias("rating"))
 
 
+# --- ratings ----------------------------------------------------------------------------------
+
+
+def classify_rating_lines(lines: DataFrame) -> DataFrame:
+    """Each line ``user,repo,rating[,more]`` with ``i``, ``j`` and ``rating`` (1 to 5) when valid and a
+    ``reason`` when not."""
+    ids = classify_lines(lines.select("line_id", F.lit(None).cast("string").alias("file"), "line"))
+    fields = F.split(F.regexp_replace("line", r"\r\z", ""), ",", 4)
+    field = _strip(F.get(fields, F.lit(2)), " \t")
+    rating = F.when(field.rlike(r"^[0-9]+(\.[0-9]+)?\z"), field.try_cast("double"))
+    reason = F.coalesce(
+        F.col("reason"),
+        F.when(field.isNull(), F.lit("no rating")).when(rating.isNull(), F.lit("rating not a number"))
+        .when(~rating.between(1, 5), F.lit("rating out of range")),
+    )
+    return ids.select("line_id", "line", "i", "j", rating.alias("rating"), reason.alias("reason"))
+
+
+def latest_ratings(classified: DataFrame) -> DataFrame:
+    """One rating per pair ``(i, j)``: that of its last valid line."""
+    valid = classified.where(F.col("reason").isNull())
+    return valid.groupBy("i", "j").agg(F.max(F.struct("line_id", "rating"))["rating"].alias("rating"))
+
+
 # --- side features ----------------------------------------------------------------------------
 
 
-def classify_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> DataFrame:
+def classify_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH, below: float = float("inf")) -> DataFrame:
     """Each side line with its id, parsed values and the first defect found, if any.
 
     Defects, in order: ``malformed`` (bad id field), ``width`` (not ``width`` values),
-    ``value`` (a value that is not a finite decimal).
+    ``value`` (a value that is not a finite decimal, or whose magnitude is not ``below`` the limit).
     """
     parts = F.split(F.col("line"), ",", -1)
     id_field = _strip(F.get(parts, 0), " ")
@@ -135,7 +159,7 @@ def classify_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> DataF
     n_values = F.size(parts) - 1
     all_decimal = F.forall(values, lambda v: v.rlike(_DECIMAL))
     doubles = F.transform(values, lambda v: v.try_cast("double"))
-    finite = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    finite = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x) < F.lit(below)))
     defect = (
         F.when(F.col("line").isNull() | repo.isNull(), F.lit("malformed"))
         .when(n_values != width, F.lit("width"))
@@ -164,18 +188,18 @@ def _side_acceptance(classified: DataFrame) -> DataFrame:
     )
 
 
-def parse_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> DataFrame:
+def parse_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH, below: float = float("inf")) -> DataFrame:
     """One row per accepted repository: ``(repo_idx, j, feats)`` with ``j = repo_idx - 1``."""
-    acceptance = _side_acceptance(classify_side_lines(side_lines, width))
+    acceptance = _side_acceptance(classify_side_lines(side_lines, width, below))
     return acceptance.where("accepted").select(
         "repo_idx", (F.col("repo_idx") - 1).alias("j"), "feats"
     )
 
 
-def quarantine_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH) -> DataFrame:
+def quarantine_side_lines(side_lines: DataFrame, width: int = SIDE_WIDTH, below: float = float("inf")) -> DataFrame:
     """Rejected side lines ``(line_id, line, reason)``; well formed lines of a rejected id are
     ``conflict``."""
-    c = classify_side_lines(side_lines, width)
+    c = classify_side_lines(side_lines, width, below)
     acceptance = _side_acceptance(c).select("repo_idx", "accepted")
     joined = c.join(acceptance, "repo_idx", "left")
     reason = F.coalesce(

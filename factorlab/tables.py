@@ -1,7 +1,7 @@
 """Named input tables of a data folder, each read with its declared schema.
 
 A data folder holds one parquet table per name (``<folder>/<name>.parquet``): the raw text
-exports ``feedback_lines`` and ``repo_side_lines``, the typed event log ``feedback``, saved
+exports ``feedback_lines``, ``repo_side_lines`` and ``rating_lines``, the typed event log ``feedback``, saved
 factors ``factor_snapshot``, ``score_requests`` and the metric log ``train_log``.
 """
 
@@ -21,6 +21,7 @@ REQUESTS_SCHEMA = (
 SCHEMAS = {
     "feedback_lines": LINE_SCHEMA,
     "repo_side_lines": SIDE_LINE_SCHEMA,
+    "rating_lines": SIDE_LINE_SCHEMA,
     "feedback": FEEDBACK_SCHEMA,
     "factor_snapshot": SNAPSHOT_SCHEMA,
     "score_requests": REQUESTS_SCHEMA,
