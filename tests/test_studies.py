@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from compare import duck
 from data_folders import data_dir
 from factorlab.jobs import inputs, studies, training
+from factorlab.jobs.model import DEFAULT_RUN, snapshot
 from factorlab.operators.evaluate import mean_squared_error
 from factorlab.plans.foldin import fold_in
+from factorlab.sources import snapshot as S
 from factorlab.sources import text as T
 
 
@@ -47,6 +49,22 @@ def test_new_users_are_those_without_a_saved_vector(spark, folder):
     assert got == {r[0] for r in want}
 
 
+def test_similar_repositories_are_the_closest(spark, folder):
+    got = studies.similar_repositories(spark, folder).toPandas().sort_values(["repo_idx", "rank"])
+    saved = S.resume_state(snapshot(spark, folder), DEFAULT_RUN).filter("kind = 'H' AND idx IS NOT NULL").toPandas()
+    vectors = np.array(saved["vec"].tolist())
+    moving = (vectors != 0).any(axis=1)
+    ids, vectors = saved["idx"].to_numpy()[moving], vectors[moving]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    close = vectors @ vectors.T
+    np.fill_diagonal(close, -np.inf)
+    n = min(10, len(ids) - 1)
+    want = -np.sort(-close, axis=1)[:, :n]
+    assert len(got) == len(ids) * n and (got["repo_idx"] != got["similar_idx"]).all()
+    assert not got.duplicated(["repo_idx", "similar_idx"]).any()
+    assert np.allclose(got["similarity"].to_numpy().reshape(-1, n), want[np.argsort(ids)])
+
+
 def test_rating_lines(spark):
     lines = [
         "1,2,3.5", "1,2,4\r", " 01 ,2,\t4.50 ,x", "3,4,5.01", "3,4", "3,4,", "3,4,.5", "3,4,5.", "3,4,1e0", "3,4,0.5", "0,4,3", None,
