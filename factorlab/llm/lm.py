@@ -1,21 +1,21 @@
 """Score texts with a smoothed n-gram model, read as a weighted automaton with backoff.
 
-The states are the word sequences seen often enough in the training texts; an arc adds a word. Where
-a state has no arc for the next word, its failure arc leads to the state without its first word, at
-the price of the probability mass left there. At the root every word has its own probability. A text
-is read once from left to right; the log-probabilities of the arcs taken add up to its score.
-
-Word counts cover every word, so their table grows with the corpus and no task may hold all of it.
-Documents are dealt into blocks; each block asks for the words it has and receives only their counts.
-Longer sequences are kept from a count on that rises more slowly than the corpus. So a larger corpus
-gives an automaton with more states, but their number stays far below that of its tokens and every
-task can hold them.
+The states are the word sequences seen in the training texts; an arc adds a word. Where a state has
+no arc for the next word, its failure arc leads to the state without its first word, at the price of
+the probability mass left there. At the root every word has its own probability. A text is read once
+from left to right; the log-probabilities of the arcs taken add up to its score.
+
+The model holds every sequence, so it grows with the corpus and no task may hold all of it. Documents
+are packed into blocks; each block asks for the sequences it has and receives only their counts. The
+questions are dealt by ranges of the sequences' hashes. A block puts its questions of a range into one
+row, sorted, and gets the counts back in the same order, so no sequence is sent twice. Sequences of
+common words are written with short numbers for these words, all others as 64-bit hashes; this only
+makes the questions smaller, the counts are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.llm.quality import held_out
-from factorlab.llm.words import pieces, word_hashes
+from factorlab.llm.words import mix, pieces, word_hashes
 from factorlab.workspace import written
 
 END = np.uint64(0)  # the token after a text's last word
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,92 +36,147 @@ def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, starts[1:], END), starts[1:] + np.arange(len(texts))
 
 
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Index of each key in ``sorted_keys``, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1, dtype=np.int64)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
+def sequences(
+    stream: np.ndarray, ends: np.ndarray, order: int, common: np.ndarray
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The sequences of 1 to ``order`` words that lie in one text: length, bits of a key, the places
+    where they end, and their keys. Each length comes twice, first those of ``common`` words only.
 
-
-def moved(states: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The state in which each token is read: the one reached before it, or -1 at a text's start."""
-    before = np.empty_like(states)
-    before[:1] = -1
-    before[1:] = states[:-1]
-    before[ends[:-1] + 1] = -1
-    return before
-
-
-@dataclass
-class Sequences:
-    """The frequent word sequences by length: sorted keys and counts.
-
-    Words have their hash as key, longer sequences ``prefix * number of words + last word``, both as
-    indices into the tables of the shorter ones. ``followed`` sums the counts of a state's arcs.
+    ``common`` is sorted; its words' indices for all words of a sequence together fit into 64 bits.
     """
+    place = np.arange(len(stream)) - np.repeat(np.concatenate([[0], ends[:-1] + 1]), np.diff(ends, prepend=-1))
+    index = np.minimum(np.searchsorted(common, stream), max(len(common) - 1, 0))
+    plain = common[index] == stream if len(common) else np.zeros(len(stream), dtype=bool)
+    width = max(1, (len(common) - 1).bit_length())
+    index = index.astype(np.uint64)
+    hashes, numbers, all_plain = stream, index, plain
+    for n in range(1, order + 1):
+        if n > 1:
+            hashes = np.concatenate([hashes[:1], mix(hashes[:-1] * SPREAD + stream[1:])])
+            numbers = np.concatenate([numbers[:1], (numbers[:-1] << np.uint64(width)) | index[1:]])
+            all_plain = np.concatenate([all_plain[:1], all_plain[:-1] & plain[1:]])
+        inside = place >= n - 1
+        at = np.flatnonzero(inside & all_plain)
+        # An odd factor deals the numbers evenly over their range and keeps them distinct.
+        yield n, n * width, at, (numbers[at] * SPREAD) & np.uint64((1 << n * width) - 1)
+        at = np.flatnonzero(inside & ~all_plain)
+        yield n, 64, at, hashes[at]
+
+
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones and so on, without the
+    high bytes that are zero in all of them."""
+    used = max(1, (int(numbers.view(np.uint64).max()).bit_length() + 7) // 8)
+    return bytes([used]) + numbers.view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    numbers[:, : data[0]] = planes.T
+    return numbers.view(kind).ravel()
+
+
+def pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row per block of documents, compressed."""
+    for batch in pieces(batches, "text", block_bytes):
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["docs"])
+
+
+def unpack(docs: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(docs.as_buffer()).read_all()
+
+
+def frequent(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Each block's most frequent words."""
+    for batch in batches:
+        for docs in batch.column("docs"):
+            words, n = np.unique(tokens(unpack(docs).column("text").to_pylist())[0], return_counts=True)
+            top = np.argsort(-n, kind="stable")[:most]
+            yield pa.RecordBatch.from_arrays([pa.array(words[top].view(np.int64)), pa.array(n[top])], names=["word", "n"])
+
+
+def common_words(blocks: DataFrame, n_blocks: int, most: int) -> np.ndarray:
+    """Up to ``most`` words that are frequent in about 32 of the blocks, sorted."""
+    some = blocks.filter(F.pmod(F.xxhash64("block"), F.lit(n_blocks // 32 + 1)) == 0)
+    counts = some.mapInArrow(lambda batches: frequent(batches, most), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    words = counts.orderBy(F.desc("n"), "word").limit(most).select("word").toPandas()["word"]
+    return np.sort(words.to_numpy(np.int64).view(np.uint64))
+
+
+def ask(batches: Iterator[pa.RecordBatch], order: int, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sequences of each block and how often its training texts have them, by length and range."""
+    for batch in batches:
+        for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
+            table = unpack(docs)
+            stream, ends = tokens(table.column("text").to_pylist())
+            learned = np.repeat(table.column("trained").to_numpy(), np.diff(ends, prepend=-1))
+            for n, bits, at, found in sequences(stream, ends, order, common):
+                if not len(at):
+                    continue
+                keys, index = np.unique(found, return_inverse=True)
+                counts = np.bincount(index, learned[at], len(keys)).astype(np.int64)
+                high = keys >> np.uint64(bits - 32) if bits > 32 else keys << np.uint64(32 - bits)
+                part = (high * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]).tolist()
+                rows = [
+                    (block, n, bits, int(part[a]), to_bytes(np.diff(keys[a:b], prepend=np.uint64(0))), to_bytes(counts[a:b]))
+                    for a, b in zip(cuts[:-1], cuts[1:])
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), ASKED_TYPES)], names=ASKED_NAMES
+                )
+
+
+ASKED = "block bigint, length int, bits int, part int, keys binary, counts binary"
+ASKED_NAMES = ["block", "length", "bits", "part", "keys", "counts"]
+ASKED_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """Counts over all blocks for the sequences of one length and range, in the order asked. The first
+    row also has how many sequences there were in training, in all and distinct."""
+    keys = [np.cumsum(from_bytes(row, np.uint64), dtype=np.uint64) for row in table.column("keys").to_pylist()]
+    counts = np.concatenate([from_bytes(row, np.int64) for row in table.column("counts").to_pylist()])
+    ends, keys = np.cumsum([len(row) for row in keys]), np.concatenate(keys)
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+    sums = np.add.reduceat(counts[order], starts)
+    totals = np.empty_like(counts)
+    totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
+    once = lambda n: pa.array([int(n)] + [0] * (len(ends) - 1), pa.int64())
+    return pa.table(
+        {
+            **{name: table.column(name) for name in ("block", "length", "bits", "part")},
+            "counts": pa.array([to_bytes(row) for row in np.split(totals, ends[:-1])], pa.binary()),
+            "total": once(sums.sum()), "distinct": once(np.count_nonzero(sums)),
+        }
+    )
+
 
-    keys: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-    followed: list[np.ndarray] = field(default_factory=list)
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.keys.append(keys[order])
-        self.counts.append(counts[order].astype(float))
-        if len(self.keys) > 1:
-            prefix = self.keys[-1] // len(self.keys[0])
-            self.followed.append(np.bincount(prefix, self.counts[-1], len(self.keys[-2])))
-
-    def longer(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Key of each state followed by its word, or -1."""
-        return np.where((before >= 0) & (words >= 0), before * len(self.keys[0]) + words, -1)
-
-    def log_probabilities(self, stream: np.ndarray, ends: np.ndarray, root: np.ndarray, weight: float) -> np.ndarray:
-        """Natural log-probability of each token, given the root's probabilities."""
-        words = find(self.keys[0], stream)
-        states, chance = words, root
-        for n in range(1, len(self.keys)):
-            if not len(self.keys[n - 1]):
-                break
-            before = moved(states, ends)
-            known = before >= 0
-            arcs = find(self.keys[n], self.longer(before, words))
-            seen, kept = self.counts[n - 1][before], self.followed[n - 1][before]
-            count = np.where(arcs >= 0, self.counts[n][arcs] if len(self.counts[n]) else 0.0, 0.0)
-            chance = np.where(known, (count + (seen - kept + weight) * chance) / (seen + weight), chance)
-            states = arcs
-        return np.log(chance)
-
-
-def count_sequences(texts: DataFrame, model: Sequences, least: float) -> None:
-    """Add the sequences one word longer that occur at least ``least`` times."""
-    n_known = len(model.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 16 << 20):
-            stream, ends = tokens(batch.column("text").to_pylist())
-            words = find(model.keys[0], stream)
-            states = words
-            for n in range(1, n_known):
-                states = find(model.keys[n], model.longer(moved(states, ends), words))
-            keys = model.longer(moved(states, ends), words)
-            keys, counts = np.unique(keys[keys >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
-
-    found = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    kept = found.filter(F.col("n") >= least).toPandas()
-    model.add(kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
+def chances(counts: list[np.ndarray], ends: np.ndarray, root: np.ndarray, weight: float) -> np.ndarray:
+    """Probability of each token, given the root's probabilities and, for each length, the training
+    count of the sequence that ends there (0 where it would begin before the text)."""
+    chance = root
+    for shorter, longer in zip(counts, counts[1:]):
+        state = np.concatenate([[0], shorter[:-1]])
+        state[ends[:-1] + 1] = 0
+        chance = (longer + weight * chance) / (state + weight)
+    return chance
 
 
 def language_scores(
     docs: DataFrame,
     trains: Column,
     order: int = 3,
-    states: float = 1000.0,
-    growth: float = 0.3,
     weight: float = 1.0,
     block_bytes: int = 8 << 20,
+    most_common: int = 1 << 16,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -128,53 +184,43 @@ def language_scores(
 
     ``trains`` marks the documents to learn from. Tokens are lower-cased words and one end token.
     ``base_score`` is the log10-probability under the word counts alone, ``score`` under the automaton
-    of sequences of up to ``order`` words. Of each length it has at most ``states * tokens ** growth``:
-    those that occur ``tokens ** (1 - growth) / states`` times or more. ``weight`` tokens count for the
-    shorter sequence in each state. A null text is empty and has the end token
-    only. Without training documents every token is unknown. Repeated rows are scored alike and counted
-    each time. Other columns are ignored.
+    of all sequences of up to ``order`` words. ``weight``, above 0, is the number of tokens that count
+    for the shorter sequence in each state. A null text is empty and has the end token only. Without
+    training documents every token is unknown. Repeated rows are scored alike and counted each time.
+    Up to ``most_common`` words get short numbers; they change no result. Other columns are ignored.
     """
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(trains, F.lit(False)).alias("trained"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
     )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    # One task per block, so no task gets several by chance.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")).repartitionById(
-        n_blocks, "block"
-    )
-
-    def ask(table: pa.Table) -> pa.Table:
-        stream, ends = tokens(table.column("text").to_pylist())
-        learned = np.repeat(table.column("trained").to_numpy(), np.diff(ends, prepend=-1))
-        words, index = np.unique(stream, return_inverse=True)
-        n = np.bincount(index, learned, len(words)).astype(np.int64)
-        block = np.full(len(words), table.column("block")[0].as_py(), dtype=np.int32)
-        return pa.table({"word": words.view(np.int64), "block": block, "n": n})
-
-    asked = blocks.groupBy("block").applyInArrow(ask, "word bigint, block int, n bigint")
-    counts = written(
-        asked.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "word-counts"
-    )
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    least = total ** (1 - growth) / states
-    model = Sequences()
-    frequent = counts.filter((F.col("n") > 0) & (F.col("n") >= least)).select("word", "n").toPandas()
-    model.add(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64))
-    for _ in range(order - 1):
-        count_sequences(texts.filter("trained").select("text"), model, least)
-
     kind = texts.schema["doc_id"].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    packed = texts.mapInArrow(lambda batches: pack(batches, block_bytes), "docs binary")
+    blocks = written(packed.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    parts = blocks.count()
+    common = common_words(blocks, parts, min(most_common, 1 << 64 // order - 1))
+    asked = blocks.mapInArrow(lambda batches: ask(batches, order, parts, common), ASKED)
+    answers = written(
+        asked.groupBy("length", "bits", "part").applyInArrow(
+            answer, "block bigint, length int, bits int, part int, counts binary, total bigint, distinct bigint"
+        ),
+        "sequence-counts",
+    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("total", "distinct")]
+    total, distinct = answers.filter("length = 1").agg(*sums).first()
     floor = total + 0.5 * (distinct + 1)
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        table = unpack(block.column("docs")[0])
         stream, ends = tokens(table.column("text").to_pylist())
-        words = answers.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        n = answers.column("n").to_numpy()[order][np.searchsorted(words[order], stream)]
-        root = (n + 0.5) / floor
+        answers = answers.sort_by("part")
+        lengths, widths = answers.column("length").to_numpy(), answers.column("bits").to_numpy()
+        counts = [np.zeros(len(stream), dtype=np.int64) for _ in range(order)]
+        for n, bits, at, keys in sequences(stream, ends, order, common):
+            if len(at):
+                rows = np.flatnonzero((lengths == n) & (widths == bits)).tolist()
+                found = np.concatenate([from_bytes(answers.column("counts")[i].as_py(), np.int64) for i in rows])
+                counts[n - 1][at] = found[np.unique(keys, return_inverse=True)[1]]
+        root = (counts[0] + 0.5) / floor
         starts = np.concatenate([[0], ends[:-1] + 1])
         per_text = lambda values: np.add.reduceat(values, starts)
         return pa.table(
@@ -182,16 +228,16 @@ def language_scores(
                 "doc_id": table.column("doc_id"),
                 "trained": table.column("trained"),
                 "n_tokens": np.diff(ends, prepend=-1),
-                "n_known": per_text((n > 0).astype(np.int64)),
+                "n_known": per_text((counts[0] > 0).astype(np.int64)),
                 "train_tokens": np.full(len(ends), total, dtype=np.int64),
                 "base_score": per_text(np.log10(root)),
-                "score": per_text(shared.value.log_probabilities(stream, ends, root, weight)) / np.log(10),
+                "score": per_text(np.log10(chances(counts, ends, root, weight))),
             }
         )
 
-    answers = counts.select(F.explode("blocks").alias("block"), "word", "n").repartitionById(n_blocks, "block")
     schema = f"doc_id {kind}, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    counted = answers.select("block", "length", "bits", "part", "counts")
+    return blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

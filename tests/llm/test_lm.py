@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from sample_texts import passage
 
-from factorlab.llm.lm import Sequences, language_scores
+from factorlab.llm.lm import chances, language_scores, sequences
 from factorlab.llm.words import word_hashes
 
 
@@ -30,18 +30,49 @@ def test_word_counts(table, odd_rows):
     assert {r.train_tokens for r in got} == {total}
 
 
+def test_every_word_sequence_counts(table):
+    rows = [(i, passage(i, 1000), "a") for i in range(75)]
+    tokens = lambda text: [*text.split(), None]
+    seen = Counter()
+    for i, text, _ in rows:
+        if i % 5:
+            seen.update(tuple(tokens(text)[a : a + n]) for n in (1, 2, 3) for a in range(1002 - n))
+    words = [n for sequence, n in seen.items() if len(sequence) == 1]
+    floor = sum(words) + 0.5 * (len(words) + 1)
+
+    def score(text):
+        total, stream = 0.0, tokens(text)
+        for i, word in enumerate(stream):
+            chance = (seen[(word,)] + 0.5) / floor
+            for before in range(1, min(i, 2) + 1):
+                state = tuple(stream[i - before : i])
+                chance = (seen[(*state, word)] + chance) / (seen[state] + 1)
+            total += math.log10(chance)
+        return total
+
+    want = {i: score(text) for i, text, _ in rows}
+    for common in (1 << 16, 100, 0):
+        got = language_scores(table(rows), F.col("doc_id") % 5 > 0, block_bytes=50_000, most_common=common).collect()
+        assert len(got) == len(rows) and all(abs(r.score - want[r.doc_id]) < 1e-6 for r in got)
+
+
 def test_arcs_of_each_state_sum_to_one():
-    model = Sequences()
-    model.add(np.array([0, 5, 9], dtype=np.uint64), np.array([2, 6, 4]))
-    model.add(np.array([1 * 3 + 2, 2 * 3 + 0]), np.array([3, 2]))  # 5 9 and 9 end
-    model.add(np.array([0 * 3 + 0]), np.array([2]))  # 5 9 end
-    root = {0: 2 / 12, 5: 6 / 12, 9: 4 / 12}
-    for context in ([5], [9], [5, 9]):
+    stream = np.array([5, 9, 0, 5, 9, 0, 5, 9, 5, 0, 9, 5, 0, 9, 0], dtype=np.uint64)
+    texts = np.flatnonzero(stream == 0)
+    common = np.array([0, 5], dtype=np.uint64)
+    seen = [Counter() for _ in range(3)]
+    for n, bits, _, keys in sequences(stream, texts, 3, common):
+        seen[n - 1].update((bits, key) for key in keys.tolist())
+    root = {word: n / len(stream) for word, n in Counter(stream.tolist()).items()}
+    for context in ([5], [9], [5, 9], [9, 9]):
         mass = 0
         for word in root:
-            stream = np.array([*context, word], dtype=np.uint64)
-            chances = np.array([root[w] for w in stream.tolist()])
-            mass += math.exp(model.log_probabilities(stream, np.array([len(stream) - 1]), chances, 1.0)[-1])
+            text = np.array([*context, word], dtype=np.uint64)
+            end = np.array([len(text) - 1])
+            counts = [np.zeros(len(text), dtype=np.int64) for _ in seen]
+            for n, bits, at, keys in sequences(text, end, 3, common):
+                counts[n - 1][at] = [seen[n - 1][bits, key] for key in keys.tolist()]
+            mass += chances(counts, end, np.array([root[w] for w in text.tolist()]), 1.0)[-1]
         assert abs(mass - 1) < 1e-9
 
 
