@@ -1,12 +1,12 @@
 """Judge URLs by fixed rules first, then by what their path template is known for.
 
-URLs form a tree per host: each level is one path segment. Going down level by level, a segment
-keeps its own branch only when it is frequent below its parent and its labelled URLs are blocked
-clearly more or less often than its siblings'; all other segments merge into a wildcard. The path
-left at the end, such as ``en/*``, is the template. A template is rejected when the share of blocked
-URLs among its labelled ones is high. That share is smoothed by the same template's share over all
-hosts, which in turn is smoothed by the overall share, so hosts without labels borrow from others.
-The labels are the verdicts of the rules.
+URLs form a tree per host: each level is one path segment. Going down level by level, frequent
+segments keep their own branch, unless they and their siblings have enough labelled URLs to show that
+they are blocked alike; those merge into a wildcard with the rare segments. The path left at the end,
+such as ``en/*``, is the template. A template is rejected when the share of blocked URLs among its
+labelled ones is high. That share is smoothed by the share of the same segments over all hosts, which
+form one more tree, and this in turn by the overall share. So branches without labels borrow from the
+same segments elsewhere, not from their siblings. The labels are the verdicts of the rules.
 """
 
 from __future__ import annotations
@@ -40,12 +40,29 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in longest_first], F.lit(None).cast("string"))
 
 
+def own_branches(rows: DataFrame, parent: list[str], frequent: Column, least_labels: int, z: float) -> DataFrame:
+    """The frequent segments below each parent; ``own`` is false for those shown to be like their siblings."""
+    branches = rows.filter("segment IS NOT NULL").groupBy(*parent, "segment").agg(
+        F.count("*").alias("n"), F.count("blocked").alias("known"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"),
+        F.max("common").alias("common"),
+    )
+    parents = rows.filter("segment IS NOT NULL").groupBy(*parent).agg(
+        F.count("*").alias("all_n"), F.count("blocked").alias("all_known"), F.sum("blocked").alias("all_bad")
+    )
+    usual = F.col("all_bad") / F.col("all_known")
+    error = F.sqrt(usual * (1 - usual) / F.col("known"))
+    shown = (F.col("known") >= least_labels) & (F.col("all_known") - F.col("known") >= least_labels)
+    alike = F.when(shown, F.abs(F.col("bad") / F.col("known") - usual) <= z * error).otherwise(False)
+    return branches.join(parents, parent).filter(frequent).select(*parent, "segment", (~alike).alias("own"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: dict[str, str] = RULES,
     levels: int = 3,
     least_rows: int = 5,
     least_share: float = 0.02,
+    least_labels: int = 10,
     z: float = 2.0,
     weight: float = 10.0,
     id_col: str = "page_id",
@@ -54,9 +71,9 @@ def judge_urls(
     """One row per page: ``page_id, host, path, rule, template, block_share, verdict``.
 
     The template tells ``levels`` segments apart and marks deeper paths with ``**``. A segment is
-    frequent from ``least_rows`` rows and ``least_share`` of its parent's; its block share differs
-    clearly beyond ``z`` standard errors. ``weight`` is the number of labelled URLs that a prior
-    counts for. A URL that is null or has no ``://`` has empty host and path, fits no rule and is
+    frequent from ``least_rows`` rows and ``least_share`` of its parent's, on its host or over all hosts.
+    It is like its siblings when both have ``least_labels`` labelled URLs and its block share differs by
+    ``z`` standard errors at most. ``weight`` is the number of labelled URLs that a prior counts for. A URL that is null or has no ``://`` has empty host and path, fits no rule and is
     judged like any other host without labels. Repeated rows are judged alike. Without any labels
     the prior share is one half, and ties are allowed. Other columns are ignored.
     """
@@ -73,46 +90,40 @@ def judge_urls(
             "blocked": F.when(F.col("rule").isNotNull(), F.coalesce(blocked, F.lit(False)).cast("int")),
             "segments": F.filter(F.split("path", "/"), lambda segment: segment != ""),
             "template": F.lit(""),
+            "shared": F.lit(""),
+            "common": F.lit(False),
         }
     )
     for level in range(levels):
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = [F.count("*").alias("n"), F.count("blocked").alias("known"), F.sum("blocked").alias("bad")]
-        branches = rows.filter("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*counts)
-        parents = branches.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"), F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad")
-        )
-        usual = F.col("all_bad") / F.col("all_known")
-        error = F.sqrt(usual * (1 - usual) / F.col("known"))
-        own = written(
-            branches.join(parents, ["host", "template"])
-            .filter((F.col("n") >= least_rows) & (F.col("n") >= least_share * F.col("all_n")))
-            .filter((F.col("known") > 0) & (F.abs(F.col("bad") / F.col("known") - usual) > z * error))
-            .select("host", "template", "segment", F.lit(True).alias("own")),
-            "url-branches",
-        )
-        step = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = rows.join(own, ["host", "template", "segment"], "left").withColumn(
-            "template", F.concat("template", step)
-        ).drop("own", "segment")
+        frequent = (F.col("n") >= least_rows) & (F.col("n") >= least_share * F.col("all_n"))
+        for parent, path in ((["shared"], "shared"), (["host", "template"], "template")):
+            own = written(own_branches(rows, parent, frequent | F.col("common"), least_labels, z), "url-branches")
+            step = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+            rows = rows.join(own, [*parent, "segment"], "left").withColumns(
+                {path: F.concat(path, step), "common": F.lit(False) if path == "template" else F.col("own").isNotNull()}
+            ).drop("own")
+        rows = rows.drop("segment")
     deeper = F.when(F.size("segments") > levels, "/**").otherwise("")
-    rows = rows.withColumn("template", F.concat("template", deeper)).drop("segments")
+    rows = rows.withColumn("template", F.concat("template", deeper)).drop("segments", "common")
 
-    counted = rows.groupBy("host", "template").agg(F.count("blocked").alias("known"), F.sum("blocked").alias("bad"))
+    counted = rows.groupBy("host", "template", "shared").agg(F.count("blocked").alias("known"), F.sum("blocked").alias("bad"))
     counted = written(counted.na.fill(0, ["bad"]), "url-templates")
     overall = counted.agg(((F.sum("bad") + 0.5) / (F.sum("known") + 1)).alias("share")).scalar()
-    shared = counted.groupBy("template").agg(
+    shared = counted.groupBy("shared").agg(
         ((F.sum("bad") + weight * overall) / (F.sum("known") + weight)).alias("usual")
     )
+    own = counted.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
+    share = (F.col("bad") + weight * F.col("usual")) / (F.col("known") + weight)
     shares = written(
-        counted.join(written(shared, "url-shared"), "template").select(
-            "host", "template", ((F.col("bad") + weight * F.col("usual")) / (F.col("known") + weight)).alias("block_share")
-        ),
+        counted.select("host", "template", "shared").join(own, ["host", "template"])
+        .join(written(shared, "url-shared"), "shared")
+        .select("host", "template", "shared", share.alias("block_share")),
         "url-shares",
     )
     learned = F.when(F.col("block_share") > 0.5, "block").otherwise("allow")
     ruled = F.when(F.col("blocked") == 1, "block").when(F.col("blocked") == 0, "allow")
-    return rows.join(shares, ["host", "template"]).select(
+    return rows.join(shares, ["host", "template", "shared"]).select(
         "page_id", "host", "path", "rule", "template", "block_share", F.coalesce(ruled, learned).alias("verdict")
     )
 

@@ -31,3 +31,13 @@ def test_learns_templates_per_host(spark):
     got = judge_urls(pages, rules).collect()
     assert all(r.verdict == ("block" if r.path.startswith("/ad/") else "allow") for r in got)
     assert {r.template for r in got} == {"/ad/*", "/item/*"}
+
+
+def test_branches_without_labels_are_judged_by_the_same_segment_elsewhere(spark):
+    rules = {"a.test/de/": "block", "a.test/en/": "allow", "b.test/de/": "block"}
+    sites = {("a.test", "de"): 60, ("a.test", "en"): 80, ("b.test", "de"): 40, ("b.test", "en"): 500, ("c.test", "de"): 50, ("c.test", "en"): 50}
+    urls = [f"http://{host}/{part}/{n}" for (host, part), count in sites.items() for n in range(count)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, rules).collect()
+    assert len(got) == len(urls)
+    assert all(r.verdict == ("block" if r.path.startswith("/de/") else "allow") for r in got)
