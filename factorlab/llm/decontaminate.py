@@ -3,10 +3,10 @@
 A seed is the hash of five words at fixed offsets; the words between them do not count, so a passage
 still meets its seeds after single words were replaced. Every word position of the documents is
 hashed under three masks. A bit table of fixed size, filled from the benchmark, drops nearly all of
-these hashes during the scan; the rest are joined to the benchmark's seeds. Each match proves five
-words of a passage equal at one alignment, recorded as bits of a 64-bit number. The bits of all
-matches of an alignment, combined with OR, count the words of the passage that the document holds.
-Neither texts nor word lists are shuffled.
+these hashes during the scan; the rest are joined to the benchmark's seeds. A match only tells where a
+passage may lie in a document. There the passage is compared with the document's words one by one, and
+the equal ones are counted. For this every hit carries the hashes of the words around it; whole texts
+are not shuffled.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from factorlab.workspace import written
 
-#: Word offsets of the seeds. Any 3 replaced words in a 15-word passage leave at least one seed whole.
+#: Word offsets of the seeds. Any 2 replaced words in a passage of 14 words or more leave a seed whole.
 MASKS = ((0, 1, 2, 3, 8), (0, 1, 5, 8, 10), (0, 6, 7, 8, 10))
 SPAN = 11
-PASSAGE = 60  # words at most, so that one bit each fits into a long
+PASSAGE = 60  # words at most
 TABLE_WORDS = 1 << 16  # longs in the bit table
 
 
@@ -36,7 +36,7 @@ def seed(words: list[Column], mask: int) -> Column:
 
 
 def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``seed, item_id, part, start, n_words, bits``: every seed of every passage.
+    """``seed, item_id, part, start, words``: every seed of every passage.
 
     Items longer than a passage are cut into passages that overlap by half.
     """
@@ -47,18 +47,10 @@ def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
         "item_id", "part", F.slice("words", F.col("part") * step + 1, PASSAGE).alias("words")
     )
     starts = passages.filter(F.size("words") >= SPAN).select(
-        "*", F.size("words").alias("n_words"), F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("start")
-    )
-    masks = [
-        F.struct(
-            seed([F.get("words", F.col("start") + offset) for offset in mask], m).alias("seed"),
-            F.expr(f"shiftleft({sum(1 << o for o in mask)}L, start)").alias("bits"),
-        )
-        for m, mask in enumerate(MASKS)
-    ]
-    return starts.select("item_id", "part", "n_words", "start", F.explode(F.array(*masks)).alias("s")).select(
-        "item_id", "part", "n_words", "start", "s.seed", "s.bits"
+        "*", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("start")
     )
+    masks = [seed([F.get("words", F.col("start") + offset) for offset in mask], m) for m, mask in enumerate(MASKS)]
+    return starts.select("item_id", "part", "start", "words", F.explode(F.array(*masks)).alias("seed"))
 
 
 def bit_table(seeds: DataFrame) -> Column:
@@ -84,7 +76,8 @@ def benchmark_overlaps(
     ``doc_id, item_id, matched_words, passage_words, overlap``, one row per document and item.
 
     Passages are whole benchmark items, or pieces of 60 words of longer ones. Words may be replaced,
-    not inserted. Items of fewer than 11 words are too short to prove a leak and match nothing; null
+    not inserted. Some passages of 11, 12, 13 or 15 words are missed when the replaced words break every
+    seed. Items of fewer than 11 words are too short to prove a leak and match nothing; null
     and empty texts match nothing. Rows that repeat an id are reported once. Other columns are ignored.
     """
     seeds = written(benchmark_seeds(benchmark, item_id_col, item_text_col), "benchmark-seeds")
@@ -96,11 +89,11 @@ def benchmark_overlaps(
     shifted = [F.slice("words", F.lit(offset + 1), F.size("words")).alias(f"w{offset}") for offset in offsets]
     places = (
         docs.select(F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
-        .select("doc_id", F.arrays_zip(*shifted).alias("places"))
-        .select("doc_id", F.posexplode_outer("places").alias("at", "near"))
+        .select("doc_id", "words", F.arrays_zip(*shifted).alias("places"))
+        .select("doc_id", "words", F.posexplode_outer("places").alias("at", "near"))
     )
     hashed = places.select(
-        "doc_id", "at",
+        "doc_id", "words", "at",
         *[seed([F.col(f"near.w{offset}") for offset in mask], m).alias(f"s{m}") for m, mask in enumerate(MASKS)],
     )
 
@@ -110,15 +103,21 @@ def benchmark_overlaps(
 
     keys = [f"s{m}" for m in range(len(MASKS))]
     some = reduce(Column.__or__, [known(key) for key in keys])
+    # The words that a passage with a seed here can cover, and the position of the first of them.
+    first = F.greatest(F.lit(0), F.col("at") - (PASSAGE - SPAN))
+    near = F.slice("words", first + 1, F.lit(2 * PASSAGE - SPAN))
     hits = (
         hashed.filter(some)
-        .select("doc_id", "at", F.explode_outer(F.array(*keys)).alias("seed"))
+        .select("doc_id", "at", near.alias("near"), first.alias("first"), F.explode_outer(F.array(*keys)).alias("seed"))
         .filter(known("seed"))
     )
+    begin = F.col("at") - F.col("start") - F.col("first")
+    equal = F.filter(
+        F.transform("words", lambda word, i: (begin + i >= 0) & word.eqNullSafe(F.get("near", begin + i))), lambda same: same
+    )
     aligned = (
         hits.join(seeds, "seed")
-        .groupBy("doc_id", "item_id", "part", "n_words", (F.col("at") - F.col("start")).alias("offset"))
-        .agg(F.bit_count(F.bit_or("bits")).cast("long").alias("matched_words"))
+        .select("doc_id", "item_id", F.size("words").alias("n_words"), F.size(equal).cast("long").alias("matched_words"))
         .withColumn("overlap", F.col("matched_words") / F.col("n_words"))
         .filter(F.col("overlap") >= least)
     )

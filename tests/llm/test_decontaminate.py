@@ -33,3 +33,15 @@ def test_empty_tables(spark, table, odd_rows):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlaps(table(odd_rows), none).count() == 0
     assert benchmark_overlaps(table([]), none).count() == 0
+
+
+def test_counts_equal_words_outside_whole_seeds(spark, table):
+    """One word replaced in each of several passages, and a fifth of a long one's in a row."""
+    items = {n: passage(200 + n, n) for n in (12, 15, 20, 40)}
+    replaced = {12: [1], 15: [0, 14], 20: [2, 3, 19], 40: [0, 5, 10, 15, 36, 37, 38, 39]}
+    rows = []
+    for n, text in items.items():
+        words = ["other" if i in replaced[n] else word for i, word in enumerate(text.split())]
+        rows.append((n, f"{passage(n, 70)} {' '.join(words)} {passage(n + 1, 5)}", "a"))
+    got = benchmark_overlaps(table(rows), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in got} == {(n, n, n - len(replaced[n])) for n in items}
