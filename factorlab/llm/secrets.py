@@ -26,7 +26,7 @@ PLAIN = {
 BROAD = {
     "host_token": (r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{16,}", 0, 20),
     "web_token": (r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 28),
-    "url_login": (r"://[^\s/:@]{1,64}:([^\s/:@]{6,128})@", 1, 6),
+    "url_login": (r"://[^\s/:@]+:([^\s/:@]{6,})@", 1, 6),
 }
 SPAN = "struct<kind:string, place:int, start:bigint, stop:bigint, value:bigint>"
 
