@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+SAME = bytes(range(256))
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -30,23 +31,26 @@ def weights(places: np.ndarray) -> np.ndarray:
 FIRST_WEIGHTS = weights(np.arange(4096))
 
 
-def word_hashes(texts: list[bytes | None], at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: list[bytes | None], at_once: int = 1 << 20, letters: bytes = LOWER
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more entry than texts).
 
-    Null and blank texts have no words. About ``at_once`` bytes are expanded at a time.
+    Null and blank texts have no words. About ``at_once`` bytes are expanded at a time. ``letters`` says
+    which byte each byte counts as; ``SAME`` tells capitals apart.
     """
     ends = np.cumsum([len(text or b"") + 1 for text in texts], dtype=np.int64)
     cuts = (np.flatnonzero(np.diff(ends // at_once)) + 1).tolist()
-    found = [hashed_together(texts[a:b]) for a, b in zip([0, *cuts], [*cuts, len(texts)])]
+    found = [hashed_together(texts[a:b], letters) for a, b in zip([0, *cuts], [*cuts, len(texts)])]
     before = np.cumsum([0, *(len(words) for words, _ in found)])
     starts = [places[1:] + n for (_, places), n in zip(found, before)]
     return np.concatenate([words for words, _ in found]), np.concatenate([[0], *starts])
 
 
-def hashed_together(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_together(texts: list[bytes | None], letters: bytes) -> tuple[np.ndarray, np.ndarray]:
     parts = [text or b"" for text in texts]
     ends = np.cumsum([len(part) + 1 for part in parts], dtype=np.int64)
-    data = np.frombuffer(b" ".join([*parts, b""]).translate(LOWER), dtype=np.uint8)
+    data = np.frombuffer(b" ".join([*parts, b""]).translate(letters), dtype=np.uint8)
     inside = ~WHITE[data]
     before = np.empty_like(inside)
     before[:1] = False
