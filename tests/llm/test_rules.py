@@ -69,7 +69,7 @@ def test_hosts_are_drawn_towards_all_hosts(hosts):
         n, k = counts.get(r.host, (0, 0))
         counts[r.host] = (n + 1, k + (r.n_words < 50))
     for host, rate in drawn_in(counts).items():
-        assert {r.host_rate for r in hosts.values() if r.host == host} == {pytest.approx(rate)}
+        assert [r.host_rate for r in hosts.values() if r.host == host] == pytest.approx([rate] * counts[host][0])
 
 
 def test_empty_table(table):
