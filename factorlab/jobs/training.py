@@ -222,6 +222,23 @@ def dsgd_train_history(spark: SparkSession, folder: str, checkpoint_every: int =
     return train(spark, v, _config(checkpoint_every=checkpoint_every, **kw)).history
 
 
+def train_split_hot_ids(
+    spark: SparkSession, folder: str, most_updates: int = 64, work_dir: str | None = None, **kw
+) -> DataFrame:
+    """Error and load of every iteration when popular repositories and busy users are copied, so that no
+    vector takes more than ``most_updates`` updates one after the other.
+
+    ``max_pairs`` is the most pairs of the iteration that share an id, ``max_updates`` the most that one copy
+    took. Factors and error history are saved below ``work_dir`` (``train/factors``, ``train/history_table``).
+    """
+    run = new_work_dir(spark, "split-hot-ids", work_dir)
+    v = T.with_rating(pairs(spark, folder))
+    result = train(spark, v, _config(most_updates=most_updates, **kw), run_dir=f"{run}/train", resume=True)
+    return result.history.join(result.loads, "it").select(
+        "it", "n_updates", F.col("most_pairs").alias("max_pairs"), F.col("most_updates").alias("max_updates"), "sse", "mse"
+    )
+
+
 def random_strata_training(spark: SparkSession, folder: str, iterations: int = 40, **kw) -> DataFrame:
     v = T.with_rating(pairs(spark, folder))
     return train(spark, v, _config(schedule="random", iterations=iterations, **kw)).history

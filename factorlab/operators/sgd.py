@@ -11,14 +11,17 @@ last round of every earlier pair that shares its user or its repository. Pairs o
 touch disjoint vectors, and every two pairs that share a vector keep their hash order, so the
 rounds give exactly the result of applying the pairs one by one in hash order.
 
-The rounds never change, so they are found once per block (:func:`number_rounds`) and kept with
+The rounds never change, so they are found once per block (:func:`make_numbering`) and kept with
 the pairs; a block whose pairs carry no round yet is split when it is applied.
 
+A user or repository with very many pairs needs as many rounds. With ``most_updates`` it gets copies
+instead that share its pairs (:class:`Copies`), so a block needs few rounds, each of many pairs at once.
+
 The kernel runs under ``cogroup(...).applyInArrow``: the left table holds the block's pairs
 ``(b, i, j, rating, okey[, round])``, the right table its vectors ``(b, kind, id, vec)``. It returns
 every vector it received (updated or not) plus one metric row ``kind = 'M'`` (``id`` = block,
 ``it`` = iteration) with the summed squared error, taken for each pair just before its update,
-and the number of updates. Metric rows of earlier iterations that arrive with the vectors are
+the number of updates and, in place of a vector, the most pairs of one id and the most updates of one copy. Metric rows of earlier iterations that arrive with the vectors are
 passed through, so several iterations can run as one Spark job and report at its end.
 """
 
@@ -46,6 +49,7 @@ class StepParams:
     reg: float
     freeze_from: int | None = None  # H positions >= freeze_from are not updated
     half_precision: bool = False  # round all vectors to binary16 after the block
+    most_updates: int | None = None  # of one vector in a block; beyond it, copies share the pairs
 
 
 def _matrix(vecs: pa.ChunkedArray) -> np.ndarray:
@@ -114,14 +118,82 @@ def apply_block(
     return sse, n
 
 
-def number_rounds(pairs: pa.Table) -> pa.Table:
-    """The pairs of one block in application order, with the ``round`` of each."""
+class Copies:
+    """Copies of the vectors that more than ``most`` of a block's pairs need.
+
+    ``owner`` holds the vector of each pair, in application order. A vector gets the fewest copies that
+    keep each at ``most`` updates, and its pairs go to them in turn. All copies start from the vector,
+    and their mean replaces it. ``place`` says which copy a pair updates. With ``most`` None, every
+    vector is its own only copy.
+    """
+
+    def __init__(self, owner: np.ndarray, n: int, most: int | None):
+        self.pairs = np.bincount(owner, minlength=n)
+        self.number = np.ones(n, dtype=np.int64) if most is None else np.maximum(1, -(-self.pairs // most))
+        self.first = np.cumsum(self.number) - self.number
+        self.place = self.first[owner]
+        if self.number.max(initial=1) > 1:
+            order = np.argsort(owner, kind="stable")
+            turn = np.empty(len(owner), dtype=np.int64)
+            turn[order] = np.arange(len(owner)) - np.repeat(np.cumsum(self.pairs) - self.pairs, self.pairs)
+            self.place = self.place + turn % self.number[owner]
+
+    def spread(self, vectors: np.ndarray) -> np.ndarray:
+        return np.repeat(vectors, self.number, axis=0)
+
+    def merge(self, copies: np.ndarray, vectors: np.ndarray) -> None:
+        """Put the means of ``copies`` into ``vectors``."""
+        single = self.number == 1
+        vectors[single] = copies[self.first[single]]
+        for k in np.flatnonzero(~single):
+            vectors[k] = copies[self.first[k] : self.first[k] + self.number[k]].mean(axis=0)
+
+
+def make_numbering(most_updates: int | None = None):
+    """The function that splits a block's pairs into rounds, for ``applyInArrow``."""
+
+    def number_rounds(pairs: pa.Table) -> pa.Table:
+        """The pairs of one block in application order, with the ``round`` of each."""
+        i, j, okey = (pairs.column(name).to_numpy() for name in ("i", "j", "okey"))
+        order = np.lexsort((j, i, okey))
+        rows, a = np.unique(i[order], return_inverse=True)
+        cols, c = np.unique(j[order], return_inverse=True)
+        own, other = Copies(a, len(rows), most_updates), Copies(c, len(cols), most_updates)
+        rounds = _rounds(own.place, other.place, int(own.number.sum()), int(other.number.sum())).astype(np.int32)
+        return pairs.take(pa.array(order)).append_column("round", pa.array(rounds))
+
+    return number_rounds
+
+
+def update_vectors(
+    pairs: pa.Table, w_ids: np.ndarray, w_mat: np.ndarray, h_ids: np.ndarray, h_mat: np.ndarray, params: StepParams
+) -> tuple[float, int, int, int]:
+    """Apply a block's pairs to its vectors in place. Pairs without both vectors are skipped.
+
+    Returns the summed squared error, the number of updates, the most pairs that share an id, and the most
+    updates that one vector or copy took.
+    """
+    if not (pairs.num_rows and len(w_ids) and len(h_ids)):
+        return 0.0, 0, 0, 0
     i, j, okey = (pairs.column(name).to_numpy() for name in ("i", "j", "okey"))
     order = np.lexsort((j, i, okey))
-    rows, a = np.unique(i[order], return_inverse=True)
-    cols, c = np.unique(j[order], return_inverse=True)
-    rounds = _rounds(a, c, len(rows), len(cols)).astype(np.int32)
-    return pairs.take(pa.array(order)).append_column("round", pa.array(rounds))
+    i, j, rating = i[order], j[order], pairs.column("rating").to_numpy().astype(np.float64)[order]
+    rnd = pairs.column("round").to_numpy()[order] if "round" in pairs.column_names else None
+    w_sort, h_sort = np.argsort(w_ids, kind="stable"), np.argsort(h_ids, kind="stable")
+    a = w_sort[np.minimum(np.searchsorted(w_ids, i, sorter=w_sort), len(w_ids) - 1)]
+    c = h_sort[np.minimum(np.searchsorted(h_ids, j, sorter=h_sort), len(h_ids) - 1)]
+    ok = (w_ids[a] == i) & (h_ids[c] == j)
+    a, c, rating, rnd = a[ok], c[ok], rating[ok], None if rnd is None else rnd[ok]
+    if params.most_updates is None:
+        counts = max(np.bincount(a).max(initial=0), np.bincount(c).max(initial=0)) if len(a) else 0
+        return *apply_block(w_mat, h_mat, a, c, rating, params, rnd), int(counts), int(counts)
+    users, repos = Copies(a, len(w_ids), params.most_updates), Copies(c, len(h_ids), params.most_updates)
+    w_copies, h_copies = users.spread(w_mat), repos.spread(h_mat)
+    sse, n = apply_block(w_copies, h_copies, users.place, repos.place, rating, params, None if not ok.all() else rnd)
+    users.merge(w_copies, w_mat)
+    repos.merge(h_copies, h_mat)
+    taken = [np.bincount(side.place).max(initial=0) for side in (users, repos)]
+    return sse, n, int(max(users.pairs.max(), repos.pairs.max())), int(max(taken))
 
 
 def make_kernel(params: StepParams, iteration: int = 0):
@@ -139,25 +211,7 @@ def make_kernel(params: StepParams, iteration: int = 0):
         w_ids, h_ids = ids[is_w], ids[~is_w]
         w_mat = _matrix(vectors.filter(pa.array(is_w)).column("vec"))
         h_mat = _matrix(vectors.filter(pa.array(~is_w)).column("vec"))
-        w_sort, h_sort = np.argsort(w_ids, kind="stable"), np.argsort(h_ids, kind="stable")
-        sse, n = 0.0, 0
-        if pairs.num_rows and len(w_ids) and len(h_ids):
-            i = pairs.column("i").to_numpy()
-            j = pairs.column("j").to_numpy()
-            rating = pairs.column("rating").to_numpy().astype(np.float64)
-            okey = pairs.column("okey").to_numpy()
-            order = np.lexsort((j, i, okey))
-            i, j, rating = i[order], j[order], rating[order]
-            rnd = pairs.column("round").to_numpy()[order] if "round" in pairs.column_names else None
-            pa_ = np.searchsorted(w_ids, i, sorter=w_sort)
-            pc_ = np.searchsorted(h_ids, j, sorter=h_sort)
-            pa_c = np.minimum(pa_, len(w_ids) - 1)
-            pc_c = np.minimum(pc_, len(h_ids) - 1)
-            a = w_sort[pa_c]
-            c = h_sort[pc_c]
-            # Pairs without both vectors are skipped.
-            ok = (w_ids[a] == i) & (h_ids[c] == j)
-            sse, n = apply_block(w_mat, h_mat, a[ok], c[ok], rating[ok], params, None if rnd is None else rnd[ok])
+        sse, n, *load = update_vectors(pairs, w_ids, w_mat, h_ids, h_mat, params)
         if params.half_precision:
             w_mat = w_mat.astype(np.float16).astype(np.float64)
             h_mat = h_mat.astype(np.float16).astype(np.float64)
@@ -170,10 +224,10 @@ def make_kernel(params: StepParams, iteration: int = 0):
             [
                 np.arange(n_w + 1, dtype=np.int64) * width_w,
                 n_w * width_w + np.arange(1, n_h + 1, dtype=np.int64) * width_h,
-                [n_w * width_w + n_h * width_h],
+                [n_w * width_w + n_h * width_h + len(load)],
             ]
         )
-        values = np.concatenate([w_mat.reshape(-1), h_mat.reshape(-1)])
+        values = np.concatenate([w_mat.reshape(-1), h_mat.reshape(-1), load])
         vec = pa.ListArray.from_arrays(
             pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.float32 if params.half_precision else np.float64))
         )
@@ -189,3 +243,38 @@ def make_kernel(params: StepParams, iteration: int = 0):
         return out
 
     return kernel
+
+
+def packed_schema(half_precision: bool = False) -> str:
+    """Schema of packed blocks: per row block its ids and vectors, those of one column block, and what the
+    last iteration measured."""
+    vector = "ARRAY<FLOAT>" if half_precision else "ARRAY<DOUBLE>"
+    return (
+        f"key INT, cb INT, w_ids ARRAY<BIGINT>, w {vector}, h_ids ARRAY<BIGINT>, h {vector}, "
+        "sse DOUBLE, n BIGINT, it INT, most_pairs BIGINT, most_updates BIGINT"
+    )
+
+
+def make_packed_kernel(params: StepParams, iteration: int):
+    """The kernel for blocks that come as one row: ``(key, cb, w_ids, w, h_ids, h)``, all vectors of a side
+    in one array."""
+
+    def kernel(key, pairs: pa.Table, block: pa.Table) -> pa.Table:
+        arrays = {name: block.column(name).combine_chunks().flatten() for name in ("w_ids", "w", "h_ids", "h")}
+        w_ids, h_ids = arrays["w_ids"].to_numpy(), arrays["h_ids"].to_numpy()
+        w_mat, h_mat = (
+            np.array(arrays[side], dtype=np.float64).reshape(len(ids), -1 if len(ids) else 0) for side, ids in (("w", w_ids), ("h", h_ids))
+        )
+        sse, n, most_pairs, most_updates = update_vectors(pairs, w_ids, w_mat, h_ids, h_mat, params)
+        stored = np.float16 if params.half_precision else np.float64
+        value = np.float32 if params.half_precision else np.float64
+        whole = lambda array: pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), pa.array(array))
+        return pa.table({
+            "key": block.column("key"), "cb": block.column("cb"),
+            "w_ids": whole(w_ids), "w": whole(w_mat.reshape(-1).astype(stored).astype(value)),
+            "h_ids": whole(h_ids), "h": whole(h_mat.reshape(-1).astype(stored).astype(value)),
+            "sse": [float(sse)], "n": pa.array([n], pa.int64()), "it": pa.array([iteration], pa.int32()),
+            "most_pairs": pa.array([most_pairs], pa.int64()), "most_updates": pa.array([most_updates], pa.int64()),
+        })
+
+    return kernel

@@ -37,10 +37,13 @@ from factorlab.operators.blocks import (
     random_permutations,
 )
 from factorlab.operators.factors import extend_with_side, init_factors
-from factorlab.operators.sgd import COMPACT_SCHEMA, KERNEL_SCHEMA, StepParams, make_kernel, number_rounds
-from factorlab.workspace import new_work_dir, written
+from factorlab.plans.inplace import BlocksInPlace, unpacked
+from factorlab.operators.sgd import COMPACT_SCHEMA, KERNEL_SCHEMA, StepParams, make_kernel, make_numbering
+from factorlab.workspace import new_work_dir, remove_tree, written
 
 HISTORY_SCHEMA = "it INT, sse DOUBLE, n_updates BIGINT, mse DOUBLE"
+LOAD_SCHEMA = "most_pairs BIGINT, most_updates BIGINT"
+SAVED_SCHEMA = f"{HISTORY_SCHEMA}, {LOAD_SCHEMA}, ckpt INT, slot INT"  # with the checkpoint that holds the iteration
 
 
 @dataclass
@@ -62,6 +65,9 @@ class TrainConfig:
     rel_tol: float | None = None
     checkpoint_every: int = 4  # iterations per Spark job; each job ends with a checkpoint
     hashed_blocks: bool = False  # deal ids to blocks by hash, not by range: for outlying or skewed ids
+    # Updates that a vector takes in one iteration; beyond them copies of it share the pairs. None: no copies.
+    most_updates: int | None = None
+    users_in_place: bool = False  # store packed blocks every iteration instead of shuffling user vectors
     first_iteration: int = 0  # numbering of history rows (warm starts continue a run)
 
     def total_iterations(self) -> int:
@@ -78,6 +84,7 @@ class TrainConfig:
 class TrainResult:
     factors: DataFrame
     history: DataFrame
+    loads: DataFrame  # per iteration the most pairs that share an id, and the most updates of one vector or copy
     run_dir: str
     seconds: float
     iterations_run: int
@@ -90,7 +97,7 @@ def _ensure_rating(v: DataFrame) -> DataFrame:
     return v.select("i", "j", F.lit(5.0).alias("rating"))
 
 
-def block_pairs(v: DataFrame, grid: Grid, seed: int) -> DataFrame:
+def block_pairs(v: DataFrame, grid: Grid, seed: int, most_updates: int | None = None) -> DataFrame:
     """Pairs with row block, column block, diagonal ``slot``, a seeded order key and the round of
     their block in which they are applied, partitioned by row block and sorted by slot."""
     d = grid.d
@@ -104,7 +111,7 @@ def block_pairs(v: DataFrame, grid: Grid, seed: int) -> DataFrame:
     ).withColumn("slot", F.pmod(F.col("cb") - F.col("rb"), F.lit(d)))
     schema = "i BIGINT, j BIGINT, rating DOUBLE, rb INT, cb INT, okey BIGINT, slot INT, round INT"
     return (
-        keyed.groupBy("rb", "cb").applyInArrow(number_rounds, schema)
+        keyed.groupBy("rb", "cb").applyInArrow(make_numbering(most_updates), schema)
         .repartitionById(d, "rb")
         .sortWithinPartitions("slot")
     )
@@ -159,28 +166,55 @@ def run_iteration(
     )
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run wrote, in whatever store it lies."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-
-
-def _read_progress(spark: SparkSession, run_dir: str):
-    """Last complete checkpoint of a run folder and its history, or ``None``."""
+def _read_progress(spark: SparkSession, run_dir: str, packed: bool):
+    """The last complete checkpoint of a run folder, its slot, the history up to it and its factors, or
+    ``None``. A finished run has no checkpoint left; its factors are the saved ones."""
     try:
-        hist = spark.read.schema(HISTORY_SCHEMA + ", ckpt INT").parquet(f"{run_dir}/history")
-        last = hist.agg(F.max("ckpt")).collect()[0][0]
+        saved = spark.read.schema(SAVED_SCHEMA).parquet(f"{run_dir}/history")
+        last = saved.agg(F.max(F.struct("ckpt", "slot"))).first()[0]
     except AnalysisException:
         return None
     if last is None:
         return None
-    rows = hist.where(F.col("ckpt") <= last).orderBy("it").collect()
-    factors = (
-        spark.read.parquet(f"{run_dir}/state/ckpt={last}")
-        .where(F.col("kind") != "M")
-        .select("kind", "id", "vec")
-    )
-    return int(last), [(r["it"], r["sse"], r["n_updates"], r["mse"]) for r in rows], factors
+    rows = saved.where(F.col("ckpt") <= last.ckpt).orderBy("it").collect()
+    try:
+        state = spark.read.parquet(f"{run_dir}/state/slot={last.slot}")
+        factors = unpacked(state) if packed else state.where(F.col("kind") != "M").select("kind", "id", "vec")
+    except AnalysisException:
+        factors = written(spark.read.parquet(f"{run_dir}/factors").select("kind", "id", "vec"), "resumed")
+    return last.ckpt, last.slot, [tuple(r)[:-2] for r in rows], factors
+
+
+class VectorRows:
+    """The state of a run as one row per vector, shuffled to the blocks of each iteration."""
+
+    def __init__(self, grid: Grid):
+        self.grid = grid
+        self.cached: DataFrame | None = None
+
+    def pairs(self, blocked: DataFrame) -> DataFrame:
+        self.cached = blocked.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.cached
+
+    def start(self, factors: DataFrame) -> DataFrame:
+        return as_state(factors)
+
+    def iterate(self, pairs: DataFrame, state: DataFrame, it: int, params: StepParams, perm: np.ndarray | None) -> DataFrame:
+        return run_iteration(pairs, state, self.grid, it, params, perm)
+
+    def store(self, state: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+        """The stored vectors and what the iterations measured."""
+        state.write.mode("overwrite").parquet(path)
+        done = state.sparkSession.read.parquet(path)
+        measured = done.where(F.col("kind") == "M").select("it", "sse", "n", F.get("vec", F.lit(0)).alias("most_pairs"), F.get("vec", F.lit(1)).alias("most_updates"))
+        return done.where(F.col("kind") != "M"), measured
+
+    def factors(self, state: DataFrame) -> DataFrame:
+        return state.select("kind", "id", "vec")
+
+    def close(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def train(
@@ -203,7 +237,7 @@ def train(
     to W), which W then learns weights for. With ``resume`` the run continues from the last
     complete checkpoint in ``run_dir`` and stops where an unbroken run would. At half precision the
     factors are rounded from the start and come as 32-bit floats. ``stop_after`` ends the
-    call after that many iterations. Checkpoints that a later one of the same call replaces are removed.
+    call after that many iterations. Its checkpoints are removed once the factors are saved.
     """
     cfg = config or TrainConfig()
     t0 = time.time()
@@ -213,13 +247,15 @@ def train(
     grid = Grid(d, hashed=True) if cfg.hashed_blocks else Grid.of(v, d)
     total = cfg.total_iterations()
 
-    progress = _read_progress(spark, run_dir) if resume else None
+    layout = BlocksInPlace(spark, grid, cfg.half_precision) if cfg.users_in_place else VectorRows(grid)
+
+    progress = _read_progress(spark, run_dir, cfg.users_in_place) if resume else None
     if progress is not None:
-        last_ckpt, history, factors = progress
+        last_ckpt, slot, history, factors = progress
         start = last_ckpt + 1
     else:
         history = []
-        start = 0
+        start, slot = 0, 1
         fresh = init_factors(v, cfg.rank, cfg.seed)
         if init is not None:
             given = init.select("kind", "id", "vec")
@@ -233,22 +269,22 @@ def train(
         if cfg.half_precision:
             factors = factors.withColumn("vec", half_vec(F.col("vec")).cast("array<float>"))
     freeze = cfg.rank if (side is not None and cfg.freeze_side) else None
-    params = StepParams(cfg.step, cfg.reg, freeze, cfg.half_precision)
+    params = StepParams(cfg.step, cfg.reg, freeze, cfg.half_precision, cfg.most_updates)
     perms = random_permutations(d, total, cfg.seed) if cfg.schedule == "random" else None
 
-    blocked = block_pairs(v, grid, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    blocked = layout.pairs(block_pairs(v, grid, cfg.seed, cfg.most_updates))
     epochs = [_epoch_row(history, d, e) for e in range(start // d)]
     if epochs and _tolerance_hit(epochs, cfg):
         epochs[-1] = (*epochs[-1][:2], True)
     ran = 0
     it = start
-    state = as_state(factors)
-    old_checkpoint = None
+    state = layout.start(factors)
+    made = set()
     try:
         while it < total and not (epochs and epochs[-1][2]):
             # One Spark job runs up to ``checkpoint_every`` chained iterations and ends with a
             # checkpoint; jobs never cross an epoch boundary when a tolerance may stop the run.
-            chunk = min(cfg.checkpoint_every, total - it)
+            chunk = 1 if cfg.users_in_place else min(cfg.checkpoint_every, total - it)
             if cfg.abs_tol is not None or cfg.rel_tol is not None:
                 chunk = min(chunk, d - it % d)
             if stop_after is not None:
@@ -256,30 +292,29 @@ def train(
             out = state
             for t in range(it, it + chunk):
                 step_params = replace(params, step=cfg.step_at(t))
-                out = run_iteration(blocked, out, grid, t, step_params, perms[t] if perms is not None else None)
+                out = layout.iterate(blocked, out, t, step_params, perms[t] if perms is not None else None)
             last_it = it + chunk - 1
-            path = f"{run_dir}/state/ckpt={last_it}"
-            out.write.mode("overwrite").parquet(path)
-            done = spark.read.parquet(path)
+            # Two slots take turns: the last complete checkpoint stays until the next one is.
+            slot = 1 - slot
+            path = f"{run_dir}/state/slot={slot}"
+            made.add(path)
+            state, measured = layout.store(out, path)
+            # The d errors of an iteration are added in order, so that their sum is the same on any partitioning.
+            in_order = F.aggregate(F.sort_array(F.collect_list("sse")), F.lit(0.0), lambda total, x: total + x)
             metrics = (
-                done.where(F.col("kind") == "M")
-                .groupBy("it")
-                .agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
+                measured.groupBy("it")
+                .agg(in_order.alias("sse"), F.sum("n").alias("n"), F.max("most_pairs").alias("pairs"), F.max("most_updates").alias("updates"))
                 .orderBy("it")
                 .collect()
             )
             rows = []
             for m in metrics:
                 sse, n = float(m["sse"] or 0.0), int(m["n"] or 0)
-                rows.append((cfg.first_iteration + int(m["it"]), sse if n else None, n, sse / n if n else None))
+                rows.append((cfg.first_iteration + int(m["it"]), sse if n else None, n, sse / n if n else None, int(m["pairs"]), int(m["updates"])))
             history.extend(rows)
-            spark.createDataFrame(rows, HISTORY_SCHEMA).withColumn("ckpt", F.lit(last_it)).write.mode(
-                "append"
-            ).parquet(f"{run_dir}/history")
-            state = done.where(F.col("kind") != "M")
-            if old_checkpoint:
-                remove_tree(spark, old_checkpoint)
-            old_checkpoint = path
+            spark.createDataFrame(rows, f"{HISTORY_SCHEMA}, {LOAD_SCHEMA}").select(
+                "*", F.lit(last_it).alias("ckpt"), F.lit(slot).alias("slot")
+            ).write.mode("append").parquet(f"{run_dir}/history")
             ran += chunk
             it += chunk
             while len(epochs) < it // d or (it == total and len(epochs) * d < it):
@@ -288,17 +323,20 @@ def train(
                     epochs[-1] = (*epochs[-1][:2], True)
             if stop_after is not None and ran >= stop_after:
                 break
+        factors = layout.factors(state)
+        final = f"{run_dir}/factors"
+        factors.write.mode("overwrite").partitionBy("kind").parquet(final)
     finally:
-        blocked.unpersist()
-    factors = state.select("kind", "id", "vec")
-    hist_df = spark.createDataFrame(history, HISTORY_SCHEMA)
-    final = f"{run_dir}/factors"
-    factors.write.mode("overwrite").partitionBy("kind").parquet(final)
+        layout.close()
+    hist_df = spark.createDataFrame(history, f"{HISTORY_SCHEMA}, {LOAD_SCHEMA}")
     hist_df.write.mode("overwrite").parquet(f"{run_dir}/history_table")
     result_factors = spark.read.schema(factors.schema).parquet(final).select("kind", "id", "vec")
+    for path in made:
+        remove_tree(spark, path)
     return TrainResult(
         factors=result_factors,
-        history=spark.read.parquet(f"{run_dir}/history_table"),
+        history=spark.read.parquet(f"{run_dir}/history_table").select("it", "sse", "n_updates", "mse"),
+        loads=spark.read.parquet(f"{run_dir}/history_table").select("it", "most_pairs", "most_updates"),
         run_dir=run_dir,
         seconds=time.time() - t0,
         iterations_run=ran,
@@ -310,13 +348,14 @@ def epoch_seconds(v: DataFrame, config: TrainConfig) -> tuple[float, int]:
     """Seconds and pair updates of one epoch over ``v``. Every iteration stores its factors. Blocking the
     pairs and making the first factors come before the clock starts."""
     grid = Grid.of(v, config.blocks)
-    blocked = block_pairs(_ensure_rating(v), grid, config.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    blocked = block_pairs(_ensure_rating(v), grid, config.seed, config.most_updates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         blocked.count()
         state = written(init_factors(v, config.rank, config.seed), "throughput")
         begin = time.perf_counter()
         for it in range(config.blocks):
-            state = written(run_iteration(blocked, state, grid, it, StepParams(config.step_at(it), config.reg)), "throughput")
+            params = StepParams(config.step_at(it), config.reg, most_updates=config.most_updates)
+            state = written(run_iteration(blocked, state, grid, it, params), "throughput")
         seconds = time.perf_counter() - begin
     finally:
         blocked.unpersist()
