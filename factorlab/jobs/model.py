@@ -112,16 +112,17 @@ def side_missing(spark: SparkSession, folder: str) -> DataFrame:
 # --- scoring and errors -------------------------------------------------------------------------
 
 
-def predict_pairs(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return V.predict_pairs(pairs(spark, folder), saved_factors(spark, folder, run_id))
+def predict_pairs(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN, blocks: int | None = None) -> DataFrame:
+    """Predicted rating of every pair. ``blocks`` is for models that are too large to broadcast."""
+    return V.predict_pairs(pairs(spark, folder), saved_factors(spark, folder, run_id), blocks)
 
 
 def squared_error(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     return V.squared_errors(predict_pairs(spark, folder, run_id))
 
 
-def model_mse(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return V.model_mse(pairs(spark, folder), saved_factors(spark, folder, run_id))
+def model_mse(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN, blocks: int | None = None) -> DataFrame:
+    return V.model_mse(pairs(spark, folder), saved_factors(spark, folder, run_id), blocks=blocks)
 
 
 def sampled_model_error(

@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 
 from factorlab.functions import dot
 from factorlab.operators.factors import attach_vectors
+from factorlab.plans.scoring import predict_by_block
 from factorlab.workspace import written
 
 
-def predict_pairs(pairs: DataFrame, factors: DataFrame) -> DataFrame:
-    """``(i, j, prediction)`` for every pair having both vectors; other pairs are absent."""
+def predict_pairs(pairs: DataFrame, factors: DataFrame, blocks: int | None = None) -> DataFrame:
+    """``(i, j, prediction)`` for every pair having both vectors; other pairs are absent.
+
+    Vectors are joined to the pairs, which suits factors that Spark can broadcast. For larger ones
+    ``blocks`` deals both to a grid, so that no vector is sent once per pair. The predictions are the same.
+    """
+    if blocks is not None:
+        return predict_by_block(pairs.select("i", "j", *(["rating"] if "rating" in pairs.columns else [])), factors, blocks)
     p = attach_vectors(pairs.select("i", "j", *(["rating"] if "rating" in pairs.columns else [])), factors)
     cols = ["i", "j"] + (["rating"] if "rating" in pairs.columns else [])
     return p.select(*cols, dot(F.col("w"), F.col("h")).alias("prediction"))
@@ -32,9 +39,9 @@ def squared_errors(pred: DataFrame, rating: float = 5.0) -> DataFrame:
     return pred.select("i", "j", err.alias("error"), (err * err).alias("sq_err"))
 
 
-def model_mse(pairs: DataFrame, factors: DataFrame, rating: float = 5.0) -> DataFrame:
+def model_mse(pairs: DataFrame, factors: DataFrame, rating: float = 5.0, blocks: int | None = None) -> DataFrame:
     """One row: pairs, scored pairs, summed and mean squared error of a model."""
-    sq = squared_errors(predict_pairs(pairs, factors), rating)
+    sq = squared_errors(predict_pairs(pairs, factors, blocks), rating)
     n_pairs = pairs.select(F.count("*")).scalar()
     agg = sq.agg(F.count("*").alias("n_scored"), F.sum("sq_err").alias("sse"))
     return agg.select(
@@ -45,8 +52,8 @@ def model_mse(pairs: DataFrame, factors: DataFrame, rating: float = 5.0) -> Data
     )
 
 
-def mean_squared_error(pairs: DataFrame, factors: DataFrame, rating: float = 5.0) -> float | None:
-    return model_mse(pairs, factors, rating).select("mse").collect()[0][0]
+def mean_squared_error(pairs: DataFrame, factors: DataFrame, rating: float = 5.0, blocks: int | None = None) -> float | None:
+    return model_mse(pairs, factors, rating, blocks).select("mse").collect()[0][0]
 
 
 def sampled_mse(
