@@ -54,8 +54,13 @@ def block_load_comparison(spark: SparkSession, folder: str, d: int = 4) -> DataF
 def strata_schedule(
     spark: SparkSession, folder: str, d: int = 4, iterations: int = 8, seed: int = 42
 ) -> DataFrame:
-    """The random schedule that training over the folder's pairs uses; it depends on no data."""
-    return B.strata_schedule(spark, d, iterations, seed)
+    """The random schedule that training uses, with the pairs that each block brings to its iteration."""
+    return B.strata_schedule(pairs(spark, folder), d, iterations, seed)
+
+
+def balanced_block_ranges(spark: SparkSession, folder: str, grids: tuple[int, ...] = (4, 16, 96)) -> DataFrame:
+    """Id ranges with about equal numbers of pairs, for several grid sizes."""
+    return B.balanced_ranges(pairs(spark, folder), grids)
 
 
 def latin_schedule_coverage(spark: SparkSession, folder: str, d: int = 4) -> DataFrame:
@@ -195,3 +200,12 @@ WITH per AS (SELECT repo_idx, count(DISTINCT event_id) AS approx_events FROM fee
              WHERE user_idx >= 1 AND repo_idx >= 1 GROUP BY repo_idx)
 SELECT repo_idx, approx_events FROM per WHERE approx_events > 0.005 * (SELECT sum(approx_events) FROM per)
 """
+
+BALANCED_RANGES_SQL = f"""
+WITH v AS ({DISTINCT_PAIRS_SQL}), g AS (SELECT unnest([4, 16, 96]) AS d),
+s AS (SELECT 'row' AS side, i AS id, count(*) AS n FROM v GROUP BY i UNION ALL SELECT 'col', j, count(*) FROM v GROUP BY j),
+p AS (SELECT *, sum(n) OVER (PARTITION BY side ORDER BY id) - n AS before FROM s)
+SELECT CAST(d AS INT) AS d, side, CAST(CAST(d * before AS BIGINT) // (SELECT count(*) FROM v) AS INT) AS block,
+       min(id) AS first_id, max(id) AS last_id, count(*) AS n_ids, CAST(sum(n) AS BIGINT) AS n_pairs
+FROM p, g GROUP BY ALL
+"""

@@ -201,8 +201,8 @@ def compare_models(spark: SparkSession, folder: str, rank: int = 8, epochs: int
 
 
 def dsgd_vs_als_claim(spark: SparkSession, folder: str, rank: int = 8, epochs: int = 10, d: int = 4) -> DataFrame:
-    """The claim that blocked SGD beats ALS on runtime and error, checked on this data."""
-    cmp = _compare(spark, folder, rank, epochs, d)
+    """The claim that blocked SGD beats ALS on runtime and error for equal numbers of epochs, checked on this data."""
+    cmp = _compare(spark, folder, rank, epochs, d, als_iterations=epochs)
     r = {row["model"]: row for row in cmp.collect()}
     faster = r["dsgd"]["seconds_per_epoch"] < r["als"]["seconds_per_epoch"]
     better = (r["dsgd"]["mse"] or float("inf")) < (r["als"]["mse"] or float("inf"))

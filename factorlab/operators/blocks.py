@@ -13,23 +13,46 @@ the extent ``max(id) + 1`` so that ids with gaps never reach block d.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.operators.profile import hashed_block, matrix_dims, whole_quotient
+from factorlab.workspace import written
+
+PAIR_BYTES = 64  # of memory per pair in a training task
+
+
+def _range_of(c: Column, starts: tuple[tuple[int, int], ...]) -> Column:
+    """The block of the last of ``(first id, block)`` whose id is not above ``c``, found by halving."""
+    if len(starts) <= 1:
+        return F.lit(starts[0][1] if starts else 0)
+    half = len(starts) // 2
+    return F.when(c < starts[half][0], _range_of(c, starts[:half])).otherwise(_range_of(c, starts[half:]))
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Which of ``d`` blocks an id belongs to: by range, or by hash when ``hashed``."""
+    """Which of ``d`` blocks an id belongs to: by equal id ranges, by ranges with ``starts`` that hold about
+    equal numbers of pairs, or by hash when ``hashed``."""
 
     d: int
     row_block_size: int = 1
     col_block_size: int = 1
     hashed: bool = False
+    row_starts: tuple[tuple[int, int], ...] = ()
+    col_starts: tuple[tuple[int, int], ...] = ()
+
+    @staticmethod
+    def balanced(v: DataFrame, d: int) -> "Grid":
+        """Grid for pair set ``v`` with about equal numbers of pairs in every row and every column of blocks."""
+        starts: dict[str, list[tuple[int, int]]] = {"row": [], "col": []}
+        for side, first, block in balanced_ranges(v, (d,)).select("side", "first_id", "block").orderBy("first_id").collect():
+            starts[side].append((first, block))
+        return Grid(d, row_starts=tuple(starts["row"]), col_starts=tuple(starts["col"]))
 
     @staticmethod
     def of(v: DataFrame, d: int) -> "Grid":
@@ -40,14 +63,59 @@ class Grid:
     def row_block(self, c: Column) -> Column:
         if self.hashed:
             return hashed_block(c, "row", self.d)
+        if self.row_starts:
+            return _range_of(c, self.row_starts).cast("int")
         return whole_quotient(c, F.lit(self.row_block_size)).cast("int")
 
     def col_block(self, c: Column) -> Column:
         if self.hashed:
             return hashed_block(c, "col", self.d)
+        if self.col_starts:
+            return _range_of(c, self.col_starts).cast("int")
         return whole_quotient(c, F.lit(self.col_block_size)).cast("int")
 
 
+def balanced_ranges(v: DataFrame, grids: tuple[int, ...]) -> DataFrame:
+    """``d, side, block, first_id, last_id, n_ids, n_pairs`` for every ``d`` of ``grids``: id ranges with about
+    equal numbers of pairs of the distinct pair set ``v``.
+
+    An id with ``p`` pairs before it goes to block ``d p / |V|``, rounded down. An id is never split. ``p`` is
+    summed over id ranges that several tasks hold, then within each of them.
+    """
+    sides = [v.groupBy(F.lit(side).alias("side"), F.col(key).alias("id")).agg(F.count("*").alias("n")) for side, key in (("row", "i"), ("col", "j"))]
+    ranged = written(sides[0].union(sides[1]), "degrees").repartitionByRange("side", "id").withColumn("task", F.spark_partition_id())
+    ranged = written(ranged, "degrees")
+    earlier = Window.partitionBy("side").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = ranged.groupBy("side", "task").agg(F.sum("n").alias("held")).select(
+        "side", "task", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"),
+        F.sum("held").over(Window.partitionBy("side")).alias("total"),
+    )
+    within = Window.partitionBy("side", "task").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("p", F.coalesce(F.sum("n").over(within), F.lit(0))).join(tasks, ["side", "task"])
+    block = whole_quotient(F.col("d") * (F.col("p") + F.col("before")), F.col("total")).cast("int")
+    return (
+        placed.withColumn("d", F.explode(F.array(*[F.lit(d) for d in grids])))
+        .groupBy("d", "side", block.alias("block"))
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n_ids"), F.sum("n").alias("n_pairs"))
+    )
+
+
+def fewest_blocks(v: DataFrame, rank: int, block_bytes: int, make_grid: Callable[[DataFrame, int], Grid] = Grid.balanced) -> int:
+    """The smallest power of two ``d`` for which a task that trains one block of a ``d`` x ``d`` grid needs at
+    most ``block_bytes`` for its pairs and vectors. A grid finer than the ids can't help further."""
+
+    def most(blocked: DataFrame, counted: Column, *block: str) -> int:
+        return blocked.groupBy(*block).agg(counted.alias("n")).agg(F.max("n")).first()[0] or 0
+
+    d = 1
+    while True:
+        blocked = assign_blocks(v, grid=make_grid(v, d))
+        ids = most(blocked, F.count_distinct("i"), "rb") + most(blocked, F.count_distinct("j"), "cb")
+        if most(blocked, F.count("*"), "rb", "cb") * PAIR_BYTES + ids * 8 * (rank + 1) <= block_bytes or ids <= 2:
+            return d
+        d *= 2
+
+
 def _lazy_sizes(v: DataFrame, d: int) -> tuple[Column, Column]:
     dims = matrix_dims(v, d)
     return dims.select("row_block_size").scalar(), dims.select("col_block_size").scalar()
@@ -115,11 +183,14 @@ def random_permutations(d: int, iterations: int, seed: int) -> np.ndarray:
     )
 
 
-def strata_schedule(spark: SparkSession, d: int = 4, iterations: int = 8, seed: int = 42) -> DataFrame:
-    """Seeded random schedule ``(it, rb, cb)``; within an iteration ``cb`` is a permutation."""
+def strata_schedule(v: DataFrame, d: int = 4, iterations: int = 8, seed: int = 42) -> DataFrame:
+    """Seeded random schedule ``(it, rb, cb, n)``: within an iteration ``cb`` is a permutation, whatever the
+    data; ``n`` counts the pairs of the block."""
     perm = random_permutations(d, iterations, seed)
     rows = [(int(it), int(rb), int(perm[it, rb])) for it in range(iterations) for rb in range(d)]
-    return spark.createDataFrame(rows, "it INT, rb INT, cb INT")
+    schedule = v.sparkSession.createDataFrame(rows, "it INT, rb INT, cb INT")
+    counts = grid_counts(assign_blocks(v, d))  # d^2 rows at most
+    return schedule.join(counts, ["rb", "cb"], "left").select("it", "rb", "cb", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def latin_schedule(spark: SparkSession, d: int = 4, iterations: int | None = None) -> DataFrame:

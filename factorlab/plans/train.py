@@ -19,7 +19,9 @@ recomputed partition or another partitioning gives the same factors.
 
 from __future__ import annotations
 
+import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -31,6 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from factorlab.functions import half_vec
 from factorlab.operators.blocks import (
     Grid,
+    fewest_blocks,
     latin_row_block,
     perm_col_block,
     perm_row_block,
@@ -49,7 +52,8 @@ SAVED_SCHEMA = f"{HISTORY_SCHEMA}, {LOAD_SCHEMA}, ckpt INT, slot INT"  # with th
 @dataclass
 class TrainConfig:
     rank: int = 8
-    blocks: int = 4
+    blocks: int | None = 4  # per side of the grid; None: as few as keep a task within ``block_bytes``
+    block_bytes: int = 512 << 20
     iterations: int | None = None  # default: epochs * blocks
     epochs: int = 10
     step: float = 0.001
@@ -68,6 +72,7 @@ class TrainConfig:
     # Updates that a vector takes in one iteration; beyond them copies of it share the pairs. None: no copies.
     most_updates: int | None = None
     users_in_place: bool = False  # store packed blocks every iteration instead of shuffling user vectors
+    balanced_blocks: bool = False  # cut ids into ranges with equal numbers of pairs, not of ids
     first_iteration: int = 0  # numbering of history rows (warm starts continue a run)
 
     def total_iterations(self) -> int:
@@ -80,6 +85,19 @@ class TrainConfig:
         return float((self.step_tau + self.first_iteration + it) ** self.step_power)
 
 
+@dataclass
+class Watch:
+    """Ends a run that has stopped improving on data it doesn't learn from.
+
+    ``error`` measures factors ``(kind, id, vec)`` after every epoch. After ``patience`` epochs without a new
+    least error the run ends. The factors of the epoch with the least error are its result; missing and
+    infinite errors count as none.
+    """
+
+    error: Callable[[DataFrame], float | None]
+    patience: int = 10
+
+
 @dataclass
 class TrainResult:
     factors: DataFrame
@@ -89,6 +107,7 @@ class TrainResult:
     seconds: float
     iterations_run: int
     epochs: list[tuple[int, float | None, bool]] = field(default_factory=list)
+    watched: list[tuple[int, float | None]] = field(default_factory=list)  # epochs from 1, with their errors
 
 
 def _ensure_rating(v: DataFrame) -> DataFrame:
@@ -185,6 +204,40 @@ def _read_progress(spark: SparkSession, run_dir: str, packed: bool):
     return last.ckpt, last.slot, [tuple(r)[:-2] for r in rows], factors
 
 
+class BestEpoch:
+    """Errors of a watched run, and the factors of its best epoch, kept below its folder."""
+
+    SCHEMA = "epoch INT, error DOUBLE, best INT"
+
+    def __init__(self, spark: SparkSession, run_dir: str, watch: Watch, epochs_done: int):
+        self.spark, self.folder, self.watch = spark, f"{run_dir}/best", watch
+        try:
+            rows = spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/errors").where(F.col("epoch") <= epochs_done)
+            saved = rows.orderBy("epoch").collect() if epochs_done else []
+        except AnalysisException:
+            saved = []
+        self.errors = [(row.epoch, row.error) for row in saved]
+        self.best = saved[-1].best if saved else None
+
+    def measure(self, epoch: int, factors: DataFrame) -> None:
+        """Take the error of an epoch; a new least one saves its factors before it is noted."""
+        error = self.watch.error(factors)
+        error = error if error is not None and math.isfinite(error) else None
+        least = min((e for _, e in self.errors if e is not None), default=math.inf)
+        if error is not None and error < least:
+            factors.write.mode("overwrite").parquet(f"{self.folder}/epoch={epoch}")
+            self.best = epoch
+        self.errors.append((epoch, error))
+        row = self.spark.createDataFrame([(epoch, error, self.best)], self.SCHEMA)
+        row.write.mode("append").parquet(f"{self.folder}/errors")
+
+    def over(self) -> bool:
+        return len(self.errors) - (self.best or 0) >= self.watch.patience
+
+    def factors(self) -> DataFrame | None:
+        return None if self.best is None else self.spark.read.parquet(f"{self.folder}/epoch={self.best}")
+
+
 class VectorRows:
     """The state of a run as one row per vector, shuffled to the blocks of each iteration."""
 
@@ -229,6 +282,7 @@ def train(
     work_dir: str | None = None,
     resume: bool = False,
     stop_after: int | None = None,
+    watch: Watch | None = None,
 ) -> TrainResult:
     """Learn W and H for pair set ``v`` (``i, j[, rating]``; rating 5 when absent).
 
@@ -237,14 +291,18 @@ def train(
     to W), which W then learns weights for. With ``resume`` the run continues from the last
     complete checkpoint in ``run_dir`` and stops where an unbroken run would. At half precision the
     factors are rounded from the start and come as 32-bit floats. ``stop_after`` ends the
-    call after that many iterations. Its checkpoints are removed once the factors are saved.
+    call after that many iterations. Its checkpoints are removed once the factors are saved. With ``watch``
+    the result holds the factors of the best epoch.
     """
     cfg = config or TrainConfig()
     t0 = time.time()
     v = written(_ensure_rating(v), "train-pairs")  # parsed once, read by every step below
     run_dir = run_dir or new_work_dir(spark, "train", work_dir)
+    make_grid = (lambda _, d: Grid(d, hashed=True)) if cfg.hashed_blocks else Grid.balanced if cfg.balanced_blocks else Grid.of
+    if cfg.blocks is None:
+        cfg = replace(cfg, blocks=fewest_blocks(v, cfg.rank + (side_width or 0), cfg.block_bytes, make_grid))
     d = cfg.blocks
-    grid = Grid(d, hashed=True) if cfg.hashed_blocks else Grid.of(v, d)
+    grid = make_grid(v, d)
     total = cfg.total_iterations()
 
     layout = BlocksInPlace(spark, grid, cfg.half_precision) if cfg.users_in_place else VectorRows(grid)
@@ -280,12 +338,18 @@ def train(
     it = start
     state = layout.start(factors)
     made = set()
+    best = None if watch is None else BestEpoch(spark, run_dir, watch, it // d)
     try:
-        while it < total and not (epochs and epochs[-1][2]):
+        while True:
+            if best is not None and it and it % d == 0 and len(best.errors) < it // d:
+                best.measure(it // d, layout.factors(state))
+            stopped = (epochs and epochs[-1][2]) or (best is not None and best.over())
+            if it >= total or stopped or (stop_after is not None and ran >= stop_after):
+                break
             # One Spark job runs up to ``checkpoint_every`` chained iterations and ends with a
-            # checkpoint; jobs never cross an epoch boundary when a tolerance may stop the run.
+            # checkpoint; jobs never cross an epoch boundary when the run may stop there.
             chunk = 1 if cfg.users_in_place else min(cfg.checkpoint_every, total - it)
-            if cfg.abs_tol is not None or cfg.rel_tol is not None:
+            if cfg.abs_tol is not None or cfg.rel_tol is not None or watch is not None:
                 chunk = min(chunk, d - it % d)
             if stop_after is not None:
                 chunk = min(chunk, stop_after - ran)
@@ -321,9 +385,9 @@ def train(
                 epochs.append(_epoch_row(history, d, len(epochs)))
                 if _tolerance_hit(epochs, cfg):
                     epochs[-1] = (*epochs[-1][:2], True)
-            if stop_after is not None and ran >= stop_after:
-                break
         factors = layout.factors(state)
+        if best is not None and best.best is not None:
+            factors = best.factors()
         final = f"{run_dir}/factors"
         factors.write.mode("overwrite").partitionBy("kind").parquet(final)
     finally:
@@ -331,7 +395,7 @@ def train(
     hist_df = spark.createDataFrame(history, f"{HISTORY_SCHEMA}, {LOAD_SCHEMA}")
     hist_df.write.mode("overwrite").parquet(f"{run_dir}/history_table")
     result_factors = spark.read.schema(factors.schema).parquet(final).select("kind", "id", "vec")
-    for path in made:
+    for path in made if watch is None else ():  # a watched run may go on from its last epoch, not its best
         remove_tree(spark, path)
     return TrainResult(
         factors=result_factors,
@@ -341,6 +405,7 @@ def train(
         seconds=time.time() - t0,
         iterations_run=ran,
         epochs=epochs,
+        watched=[] if best is None else best.errors,
     )
 
 

@@ -48,6 +48,13 @@ def resume_state(snapshot: DataFrame, run_id: str, rank: int = 16) -> DataFrame:
     )
 
 
+def latest_vectors(snapshot: DataFrame, rank: int = 16) -> DataFrame:
+    """``run_id, kind, idx, vec``: what :func:`resume_state` gives for every run."""
+    return snapshot.where(_usable(rank)).groupBy("run_id", "kind", "idx").agg(
+        to_double_vec(F.max_by("vec", "iteration")).alias("vec")
+    )
+
+
 def dropped_ids(snapshot: DataFrame, run_id: str, rank: int = 16) -> DataFrame:
     """Ids of run ``run_id`` with no usable vector at all (so a resume cannot use them)."""
     run = snapshot.where(F.col("run_id") == run_id)
