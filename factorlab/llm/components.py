@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from factorlab.workspace import written
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every node of ``edges(high, low)`` points to one other node, which points to none."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up")).union(edges.select("low", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).filter("up > 1 OR (up = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; the component is its smallest node.
 
@@ -24,9 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(),
         "links",
     )
-    check = F.struct(F.count("*"), F.bit_xor(F.xxhash64("high", "low")))
-    seen = edges.select(check).first()
-    while True:
+    while not settled(edges):
         both = edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "other")
         least = written(both.groupBy("node").agg(F.least(F.first("node"), F.min("other")).alias("least")), "links")
         edges = written(
@@ -36,8 +40,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = written(edges.groupBy("high").agg(F.min("low").alias("least")), "links")
         moved = edges.join(least, "high").filter("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = written(moved.union(least).distinct(), "links")
-        now = edges.select(check).first()
-        if now == seen:
-            roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-            return edges.toDF("node", "component").union(roots)
-        seen = now
+    return edges.toDF("node", "component").union(edges.select("low", "low").distinct())

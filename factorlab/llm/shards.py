@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ from factorlab.workspace import new_work_dir, written
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
+# White space as the pattern counts it. Runs of this length are cut out before the pattern is applied.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{1000,}")
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -35,6 +39,19 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def token_ids(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids that ``coder`` gives ``text``, also where it holds more white space than the pattern can match.
+
+    The pattern makes one piece of a run of white space, without its last character if a word follows.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += coder.encode_ordinary(text[done : run.start()]) + coder._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + coder.encode_ordinary(text[done:])
+
+
 def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     """The place of each number below ``n`` under the permutation that ``key`` selects."""
     half = np.uint64(max(1, (max(n - 1, 1).bit_length() + 1) // 2))
@@ -96,8 +113,6 @@ def write_shards(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         store, folder = fs.FileSystem.from_uri(path)
         out, file, total = None, "", 0
@@ -107,7 +122,7 @@ def write_shards(
                 attempt = f"{file}.{TaskContext.get().taskAttemptId()}"
                 store.create_dir(folder, recursive=True)
                 out = store.open_output_stream(attempt)
-            ids = [encoding.encode_ordinary(text) for text in batch.column("text").to_pylist()]
+            ids = [token_ids(encoding, text) for text in batch.column("text").to_pylist()]
             sizes = np.array([len(x) + 1 for x in ids])
             first = total + sizes.cumsum() - sizes
             for x in ids:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sample_texts import passage
 
-from factorlab.llm.shards import SPLIT_PATTERN, permuted, read_ranks, read_rows, write_shards
+from factorlab.llm.shards import SPLIT_PATTERN, permuted, read_ranks, read_rows, token_ids, write_shards
 from factorlab.llm.tokencount import read_pieces, token_count
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -54,5 +54,25 @@ def test_shards_read_back(spark, table, odd_rows, tmp_path):
     assert all(os.path.getsize(f"{path}/{r.file}") % 128 == 0 for r in index)
 
 
+@pytest.mark.parametrize("white", [" ", "\n", " \n\t\u2003", "\r\n"])
+def test_long_white_space_gets_the_same_ids(white):
+    import tiktoken
+
+    ranks = read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    coder = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a" + white * 2000 + "b", white * 2000, "a " + white * 2000 + "!" + white * 3000, white * 999 + "\x1c" + white * 2000 + "1"):
+        assert token_ids(coder, text) == coder.encode_ordinary(text)
+
+
+def test_millions_of_spaces_read_back(spark, table, tmp_path):
+    ranks = read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    texts = {1: "a" + " " * 3_000_000 + "b", 2: "\n" * 3_000_000}
+    table([(n, text, "a") for n, text in texts.items()]).write.parquet(str(tmp_path / "docs"))
+    pieces = {rank: piece for piece, rank in ranks.items()}
+    for r in write_shards(spark.read.parquet(str(tmp_path / "docs")), ranks, str(tmp_path / "shards")).collect():
+        ids = read_rows(str(tmp_path / "shards"), r.file, 0, -(-(r.first_token + r.n_tokens) // 2048)).ravel()[r.first_token :]
+        assert b"".join(pieces[i] for i in ids[: r.n_tokens - 1].tolist()).decode() == texts[r.doc_id]
+
+
 def test_no_documents(spark, table, tmp_path):
     assert write_shards(table([]), {b"a": 0}, str(tmp_path / "none")).count() == 0
