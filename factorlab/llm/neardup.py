@@ -191,32 +191,33 @@ def near_duplicates(
     members = written(members.drop("n").join(central, "doc_id"), "neardup-members")
     sets = written(full_sets(texts.join(central.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), width), "neardup-sets")
 
-    ids = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    links = sets.sparkSession.createDataFrame([], ids.schema)
-    open_members = members.withColumn("component", F.col("doc_id"))
-    for turn in range(star_rounds + 1):
-        if turn < star_rounds:
-            first_choice = -F.col("met") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
-            centres = written(
-                open_members.groupBy("key").agg(F.min(F.struct(first_choice, "doc_id", "component")).alias("c")),
-                "neardup-centres",
-            ).select("key", F.col("c.doc_id").alias("b"), F.col("c.component").alias("other"))
-            pairs = open_members.join(centres, "key").filter("component != other").select(F.col("doc_id").alias("a"), "b").distinct()
-        else:
-            pairs = crossing_pairs(open_members.select("doc_id", "component").distinct(), sets, percent)
-        found = confirmed(written(pairs, "neardup-pairs"), sets, percent)
-        if turn and found.isEmpty():
-            continue
-        links = written(links.union(found), "neardup-links")
-        groups = connected_components(links)
+    def undecided(groups: DataFrame) -> DataFrame:
+        """Members of buckets that still hold several of the ``groups(node, component)``."""
         now = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "key", "doc_id", "met", F.coalesce("component", "doc_id").alias("component")
         )
-        several = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        several = written(several.filter("low != high").select("key"), "neardup-keys")
-        if turn == star_rounds or several.isEmpty():
-            break
-        open_members = written(now.join(several, "key"), "neardup-members")
+        several = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+        return written(now.join(written(several.select("key"), "neardup-keys"), "key"), "neardup-members")
+
+    links = None
+    open_members = members.withColumn("component", F.col("doc_id"))
+    for turn in range(star_rounds):
+        first_choice = -F.col("met") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
+        centres = written(
+            open_members.groupBy("key").agg(F.min(F.struct(first_choice, "doc_id", "component")).alias("c")), "neardup-centres"
+        ).select("key", F.col("c.doc_id").alias("b"), F.col("c.component").alias("other"))
+        pairs = open_members.join(centres, "key").filter("component != other").select(F.col("doc_id").alias("a"), "b").distinct()
+        found = confirmed(written(pairs, "neardup-pairs"), sets, percent)
+        links = found if links is None else links.union(found)
+        if turn < star_rounds - 1:
+            # Between turns the smallest centre it is linked to stands for a document's component.
+            open_members = undecided(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+    groups = connected_components(links)
+    left = undecided(groups).select("doc_id", "component").distinct()
+    if not left.isEmpty():
+        found = confirmed(written(crossing_pairs(written(left, "neardup-left"), sets, percent), "neardup-pairs"), sets, percent)
+        if not found.isEmpty():
+            groups = connected_components(found.union(groups))
 
     by_set = folded.select("set_hash", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_hash", F.coalesce("component", "doc_id").alias("component")
