@@ -30,7 +30,7 @@ from factorlab.workspace import new_work_dir, written
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
 # White space as the pattern counts it. Runs of this length are cut out before the pattern is applied.
-LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{1000,}")
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:

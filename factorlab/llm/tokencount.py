@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the vocabulary writes a space
 MOST_KEPT = 400_000  # words and pairs that a task remembers
+LONGEST_KEPT = 64  # characters of a word that is remembered
+ALWAYS, NEVER = float("inf"), float("-inf")
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -37,6 +39,19 @@ def read_pieces(model_file: str) -> dict[str, float]:
     return {model.id_to_piece(i): model.get_score(i) for i in ids}
 
 
+class Made(dict):
+    """How pieces are made, worked out when first asked for. Holds no more than the vocabulary and the
+    characters of the texts."""
+
+    def __init__(self, work_out: Callable[[str], tuple[float, str, str] | None]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, piece: str) -> tuple[float, str, str] | None:
+        self[piece] = self.work_out(piece)
+        return self[piece]
+
+
 class PieceCounter(dict):
     """Number of tokens by word; counts a word when it is first asked for."""
 
@@ -47,44 +62,90 @@ class PieceCounter(dict):
         for piece in pieces:
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
+        self.made = Made(self.made_from)
         self.follows = lru_cache(MOST_KEPT)(self.may_follow)
         breaks = "" if any("\n" in piece for piece in pieces) else "\n"
         # No piece has a space after another character, so each word with the spaces before it stands alone.
         self.words = re.compile(rf"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|{breaks or '(?!)'}")
 
-    def merged(self, text: str) -> list[str]:
-        parts = list(text)
+    def merged(self, text: str) -> tuple[list[str], list[tuple[str, str]]]:
+        """The pieces that ``text`` merges into, and the pairs joined on the way."""
+        parts, joined = list(text), []
         while True:
-            pairs = [self.pieces.get(a + b, float("-inf")) for a, b in zip(parts, parts[1:])]
-            best = max(pairs, default=float("-inf"))
-            if best == float("-inf"):
-                return parts
+            pairs = [self.pieces.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(pairs, default=NEVER)
+            if best == NEVER:
+                return parts, joined
             at = pairs.index(best)
+            joined.append((parts[at], parts[at + 1]))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
+    def made_from(self, piece: str) -> tuple[float, str, str] | None:
+        """When a piece is made and of which two; ``None`` if its text doesn't merge into it in falling order
+        of scores. A character is there from the start."""
+        if len(piece) == 1:
+            return ALWAYS, "", ""
+        parts, joined = self.merged(piece)
+        scores = [self.pieces[a + b] for a, b in joined]
+        return (scores[-1], *joined[-1]) if len(parts) == 1 and scores == sorted(scores, reverse=True) else None
+
     def may_follow(self, before: str, piece: str) -> bool:
-        return self.merged(before + piece) == ([before, piece] if before else [piece])
+        """Whether merging the text of both gives these two pieces back.
+
+        Their last merges are undone one by one, the later one first. Had the pieces that then stood side
+        by side been a better pair than the one that was merged, they would have been joined instead.
+        """
+        right = self.made[piece]
+        if not before:
+            return right is not None or self.merged(piece)[0] == [piece]
+        left = self.made[before]
+        if left is None or right is None:
+            return self.merged(before + piece)[0] == [before, piece]
+        bound, leftmost = NEVER, False
+        while True:
+            across = self.pieces.get(before + piece, NEVER)
+            if across > bound or (leftmost and across == bound):
+                return False
+            if left[0] == right[0] == ALWAYS:
+                return True
+            leftmost = right[0] <= left[0]
+            if leftmost:
+                bound, piece = right[0], right[1]
+                right = self.made[piece]
+            else:
+                bound, before = left[0], left[2]
+                left = self.made[before]
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MOST_KEPT:
             self.clear()
-        ending: list[list[int]] = [[] for _ in word]
+        size, follows = len(word), self.follows
+        last, count = [""] * (size + 1), [0] * (size + 1)
+        done = 0
+        # Pieces come by where they end, the longest first. The first that may follow decides the place.
         for end, length in self.matches.iter(word):
-            ending[end].append(length)
-        last, count = [""], [0]
-        for end, lengths in enumerate(ending, 1):
-            for length in sorted(lengths, reverse=True):
-                piece = word[end - length : end]
-                if self.follows(last[end - length], piece):
-                    last.append(piece)
-                    count.append(count[end - length] + 1)
-                    break
-            else:  # a character outside the vocabulary costs a token for each of its bytes
-                last.append(word[end - 1])
-                count.append(count[end - 1] + len(word[end - 1].encode("utf-8", "replace")))
-        self[word] = count[-1]
+            if end < done:
+                continue
+            if end > done:
+                self.spell_out(word, last, count, done, end)
+                done = end
+            begin = end + 1 - length
+            piece = word[begin : end + 1]
+            if follows(last[begin], piece):
+                done += 1
+                last[done] = piece
+                count[done] = count[begin] + 1
+        self.spell_out(word, last, count, done, size)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = count[-1]
         return count[-1]
 
+    def spell_out(self, word: str, last: list[str], count: list[int], begin: int, end: int) -> None:
+        """Characters outside the vocabulary cost a token for each of their bytes."""
+        for k in range(begin, end):
+            last[k + 1] = word[k]
+            count[k + 1] = count[k] + len(word[k].encode("utf-8", "replace"))
+
     def count(self, text: str | None) -> int:
         if not text:
             return 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sample_texts import passage
 
 from factorlab.llm.shards import SPLIT_PATTERN, permuted, read_ranks, read_rows, token_ids, write_shards
-from factorlab.llm.tokencount import read_pieces, token_count
+from factorlab.llm.tokencount import PieceCounter, read_pieces, token_count
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -26,6 +27,23 @@ def test_counts_equal_the_tokenizer(spark, table, odd_rows):
     assert [(r.text or "")[:50] for r in got if r.n != len(model.encode(r.text or ""))] == []
 
 
+def test_pieces_follow_each_other_as_merging_says():
+    """Undoing merges at the seam gives the same answer as merging the text of both pieces."""
+    pieces = read_pieces(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    counter, pick = PieceCounter(pieces), random.Random(3)
+    names = sorted(pieces)
+    some = [(pick.choice(names), pick.choice(names)) for _ in range(20_000)] + [(a, a) for a in names[::7]]
+    split = [(word[:k], word[k:]) for word in names[::11] for k in range(1, len(word)) if word[:k] in pieces and word[k:] in pieces]
+    assert [p for p in some + split if counter.may_follow(*p) != (counter.merged("".join(p))[0] == list(p))] == []
+
+
+def test_counts_of_an_empty_table_and_of_repeated_rows(spark, table):
+    pieces = read_pieces(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    count = lambda rows: [r.n for r in table(rows).select(token_count(spark, F.col("text"), pieces).alias("n")).collect()]
+    assert count([]) == []
+    assert len(set(count([(1, "one two three", "a")] * 3))) == 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 17, 1000, 4097])
 def test_permutation_hits_every_place_once(n):
     places = permuted(np.arange(n), n, key=5)
