@@ -131,4 +131,4 @@ def mix_sources(
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix takes from each document, repeats counted."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mix_sources(docs).select("doc_id", "source", "mix.*")
+    return mix_sources(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "source", "mix.copies")

@@ -68,7 +68,7 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
-    """One row per page: ``page_id, host, path, rule, template, block_share, verdict``.
+    """One row per page: ``page_id, host, path, rule, verdict, template, block_share``.
 
     The template tells ``levels`` segments apart and marks deeper paths with ``**``. A segment is
     frequent from ``least_rows`` rows and ``least_share`` of its parent's, on its host or over all hosts.
@@ -124,7 +124,7 @@ def judge_urls(
     learned = F.when(F.col("block_share") > 0.5, "block").otherwise("allow")
     ruled = F.when(F.col("blocked") == 1, "block").when(F.col("blocked") == 0, "allow")
     return rows.join(shares, ["host", "template", "shared"]).select(
-        "page_id", "host", "path", "rule", "template", "block_share", F.coalesce(ruled, learned).alias("verdict")
+        "page_id", "host", "path", "rule", F.coalesce(ruled, learned).alias("verdict"), "template", "block_share"
     )
 
 
