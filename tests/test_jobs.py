@@ -86,7 +86,7 @@ def test_text_job_continues_after_a_stop(spark, folder, v, tmp_path):
     assert vectors(rest.factors) == vectors(whole.factors)
     assert sorted(map(tuple, rest.history.collect())) == sorted(map(tuple, whole.history.collect()))
     assert ids(spark.read.parquet(str(tmp_path / "cut/train/factors"))) == ids_of(v)
-    assert len(list((tmp_path / "whole/train/state").glob("ckpt=*"))) == 1
+    assert not list(tmp_path.glob("*/train/state/slot=*"))  # no checkpoint is left once the factors are saved
 
 
 def test_tolerance_stops_a_continued_run_at_the_same_epoch(spark, v, tmp_path):
