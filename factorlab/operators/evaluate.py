@@ -87,44 +87,37 @@ def _hash_key(seed: int) -> Column:
     return F.xxhash64(F.lit("holdout"), F.lit(seed), F.col("i"), F.col("j"))
 
 
-def _find_cut(keyed: DataFrame, rank: int) -> tuple[int, int, int] | None:
-    """The ``(h, i, j)`` key of rank ``rank`` (1-based) in ascending order, found by refining
-    16-bit hash-prefix histograms down to one hash; ``None`` when ``rank`` is 0."""
+def _bucket_counts(keyed: DataFrame) -> list[tuple[int, int]]:
+    """Rows per 16-bit prefix of the hash, in order: at most 65,536 counts, added up in every task first."""
+    counts = keyed.groupBy(F.shiftright("h", 48).alias("b")).agg(F.count("*").alias("n")).collect()
+    return sorted((row["b"], row["n"]) for row in counts)
+
+
+def _find_cut(keyed: DataFrame, counts: list[tuple[int, int]], rank: int) -> tuple[int, int, int] | None:
+    """The ``(h, i, j)`` key of rank ``rank`` (1-based) in ascending order; ``None`` when ``rank`` is 0.
+
+    The counts tell the bucket that holds it, so only that bucket's rows, about one in 65,536, are ordered.
+    """
     if rank <= 0:
         return None
-    lo, hi = None, None  # current bucket bounds on h, inclusive
-    need = rank
-    for shift in (48, 32, 16, 0):
-        part = keyed
-        if lo is not None:
-            part = part.where((F.col("h") >= lo) & (F.col("h") <= hi))
-        hist = (
-            part.groupBy(F.shiftright(F.col("h"), shift).alias("b"))
-            .agg(F.count("*").alias("n"))
-            .orderBy("b")
-            .collect()
-        )
-        seen = 0
-        for b, n in hist:
-            if seen + n >= need:
-                lo, hi = b << shift, (b << shift) | ((1 << shift) - 1)
-                need -= seen
-                break
-            seen += n
-        else:
-            raise ValueError("rank exceeds the number of rows")
-    # Only pairs whose 64-bit hashes collide are left.
-    last = keyed.where(F.col("h") == lo).orderBy("i", "j").offset(need - 1).first()
-    return int(last["h"]), int(last["i"]), int(last["j"])
+    for bucket, n in counts:
+        if rank <= n:
+            inside = keyed.where(F.col("h").between(bucket << 48, (bucket << 48) | ((1 << 48) - 1)))
+            last = inside.orderBy("h", "i", "j").offset(rank - 1).first()
+            return int(last["h"]), int(last["i"]), int(last["j"])
+        rank -= n
+    raise ValueError("rank exceeds the number of rows")
 
 
 def holdout_split(v: DataFrame, fraction: float = 0.1, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """``(train, test)``: exactly ``floor(fraction * |V|)`` test pairs, seeded, without
-    replacement, every pair with the same chance; train is the rest of ``v``."""
+    replacement, every pair with the same chance; train is the rest of ``v``.
+
+    Choosing reads ``v`` twice: once to count pairs by hash prefix, once for the prefix at the cut."""
     keyed = v.withColumn("h", _hash_key(seed))
-    total = v.count()
-    n_test = int(math.floor(fraction * total + 1e-9))
-    cut = _find_cut(keyed.select("h", "i", "j"), n_test)
+    counts = _bucket_counts(keyed)
+    n_test = int(math.floor(fraction * sum(n for _, n in counts) + 1e-9))
+    cut = _find_cut(keyed.select("h", "i", "j"), counts, n_test)
     if cut is None:
         in_test = F.lit(False)
     else:
