@@ -2,7 +2,7 @@
 
 A seed is the hash of five words at fixed offsets; the words between them do not count, so a passage
 still meets its seeds after single words were replaced. Every word position of the documents is
-hashed under three masks. A bit table of fixed size, filled from the benchmark, drops nearly all of
+hashed under four masks. A bit table, filled from the benchmark and sized by it, drops nearly all of
 these hashes during the scan; the rest are joined to the benchmark's seeds. A match only tells where a
 passage may lie in a document. There the passage is compared with the document's words one by one, and
 the equal ones are counted. For this every hit carries the hashes of the words around it; whole texts
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from factorlab.workspace import written
 
-#: Word offsets of the seeds. Any 2 replaced words in a passage of 14 words or more leave a seed whole.
-MASKS = ((0, 1, 2, 3, 8), (0, 1, 5, 8, 10), (0, 6, 7, 8, 10))
-SPAN = 11
+#: Word offsets of the seeds. The mask without gaps also fits passages of five words.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 8), (0, 1, 5, 8, 10), (0, 6, 7, 8, 10))
+SHORTEST = 5  # words; shorter items have to be the whole document
 PASSAGE = 60  # words at most
-TABLE_WORDS = 1 << 16  # longs in the bit table
+MOST_TABLE_WORDS = 1 << 20  # longs in the bit table, 8 MB
 
 
 def word_hashes(text: Column) -> Column:
@@ -38,7 +38,8 @@ def seed(words: list[Column], mask: int) -> Column:
 def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``seed, item_id, part, start, words``: every seed of every passage.
 
-    Items longer than a passage are cut into passages that overlap by half.
+    Items longer than a passage are cut into passages that overlap by half. Items shorter than a seed have
+    one, of the words that they have. Items without words have none.
     """
     step = PASSAGE // 2
     items = benchmark.select(F.col(id_col).alias("item_id"), word_hashes(F.col(text_col)).alias("words"))
@@ -46,19 +47,31 @@ def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
     passages = items.select("item_id", "words", F.explode(parts).alias("part")).select(
         "item_id", "part", F.slice("words", F.col("part") * step + 1, PASSAGE).alias("words")
     )
-    starts = passages.filter(F.size("words") >= SPAN).select(
-        "*", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("start")
+    starts = passages.filter(F.get("words", F.lit(0)) != F.xxhash64(F.lit(""))).select(
+        "*", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHORTEST))).alias("start")
     )
-    masks = [seed([F.get("words", F.col("start") + offset) for offset in mask], m) for m, mask in enumerate(MASKS)]
-    return starts.select("item_id", "part", "start", "words", F.explode(F.array(*masks)).alias("seed"))
+    seeds = [
+        F.when(
+            (F.col("start") + mask[-1] < F.size("words")) | (F.lit(m == 0) & (F.col("start") == 0)),
+            seed([F.get("words", F.col("start") + offset) for offset in mask], m),
+        )
+        for m, mask in enumerate(MASKS)
+    ]
+    return starts.select("item_id", "part", "start", "words", F.explode(F.array_compact(F.array(*seeds))).alias("seed"))
 
 
-def bit_table(seeds: DataFrame) -> Column:
-    """The seeds as one array of ``TABLE_WORDS`` longs, whatever their number."""
-    filled = seeds.groupBy(F.pmod("seed", F.lit(TABLE_WORDS)).alias("id")).agg(
+def table_words(n_seeds: int) -> int:
+    """Longs in the bit table: 32 to 64 bits a seed, so that at most one hash in 32 passes by chance, until
+    the table has its largest size (from two million seeds on); then more hashes pass, and the join drops them."""
+    return min(MOST_TABLE_WORDS, 1 << max(10, (n_seeds // 2).bit_length()))
+
+
+def bit_table(seeds: DataFrame, size: int) -> Column:
+    """The seeds as one array of ``size`` longs."""
+    filled = seeds.groupBy(F.pmod("seed", F.lit(size)).alias("id")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(seed, 58) AS int))")).alias("bits")
     )
-    slots = seeds.sparkSession.range(TABLE_WORDS).join(filled, "id", "left")
+    slots = seeds.sparkSession.range(size).join(filled, "id", "left")
     row = F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
     return slots.agg(F.sort_array(F.collect_list(row))["bits"]).scalar()
 
@@ -76,14 +89,16 @@ def benchmark_overlaps(
     ``doc_id, item_id, matched_words, passage_words, overlap``, one row per document and item.
 
     Passages are whole benchmark items, or pieces of 60 words of longer ones. Words may be replaced,
-    not inserted. Some passages of 11, 12, 13 or 15 words are missed when the replaced words break every
-    seed. Items of fewer than 11 words are too short to prove a leak and match nothing; null
-    and empty texts match nothing. Rows that repeat an id are reported once. Other columns are ignored.
+    not inserted. Exact copies are always found, and so is a passage of 11 words or more with one word
+    replaced; with more replaced words a passage is missed when they break every seed. Items of fewer than
+    five words occur in many harmless texts, so they match only documents that consist of them. Null and
+    empty texts match nothing. Rows that repeat an id are reported once. Other columns are ignored.
     """
     seeds = written(benchmark_seeds(benchmark, item_id_col, item_text_col), "benchmark-seeds")
-    table = bit_table(seeds)
-    # Every position with the words at the masks' offsets beside it; beyond the end these are null,
-    # which no passage has, so such seeds match nothing. The outer form of explode keeps Spark from
+    size = table_words(seeds.count())
+    table = bit_table(seeds, size)
+    # Every position with the words at the masks' offsets beside it; beyond the end these are null, and
+    # hashes skip nulls, so the last words of a text can only meet items shorter than a seed. The outer form of explode keeps Spark from
     # deriving a filter that would compute the whole expression again.
     offsets = sorted({offset for mask in MASKS for offset in mask})
     shifted = [F.slice("words", F.lit(offset + 1), F.size("words")).alias(f"w{offset}") for offset in offsets]
@@ -98,14 +113,14 @@ def benchmark_overlaps(
     )
 
     def known(key: str) -> Column:
-        word = F.get(table, F.pmod(key, F.lit(TABLE_WORDS)).cast("int"))
+        word = F.get(table, F.pmod(key, F.lit(size)).cast("int"))
         return F.getbit(word, F.shiftrightunsigned(key, 58).cast("int")) == 1
 
     keys = [f"s{m}" for m in range(len(MASKS))]
     some = reduce(Column.__or__, [known(key) for key in keys])
     # The words that a passage with a seed here can cover, and the position of the first of them.
-    first = F.greatest(F.lit(0), F.col("at") - (PASSAGE - SPAN))
-    near = F.slice("words", first + 1, F.lit(2 * PASSAGE - SPAN))
+    first = F.greatest(F.lit(0), F.col("at") - (PASSAGE - SHORTEST))
+    near = F.slice("words", first + 1, F.lit(2 * PASSAGE - SHORTEST))
     hits = (
         hashed.filter(some)
         .select("doc_id", "at", near.alias("near"), first.alias("first"), F.explode_outer(F.array(*keys)).alias("seed"))
@@ -117,6 +132,7 @@ def benchmark_overlaps(
     )
     aligned = (
         hits.join(seeds, "seed")
+        .filter((F.size("words") >= SHORTEST) | (F.size("near") == F.size("words")))
         .select("doc_id", "item_id", F.size("words").alias("n_words"), F.size(equal).cast("long").alias("matched_words"))
         .withColumn("overlap", F.col("matched_words") / F.col("n_words"))
         .filter(F.col("overlap") >= least)
