@@ -41,3 +41,45 @@ def test_branches_without_labels_are_judged_by_the_same_segment_elsewhere(spark)
     got = judge_urls(pages, rules).collect()
     assert len(got) == len(urls)
     assert all(r.verdict == ("block" if r.path.startswith("/de/") else "allow") for r in got)
+
+
+def verdicts(spark, rules, urls):
+    return {r.path: r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+
+
+def test_rare_segments_with_labels_get_their_own_branch(spark):
+    """A section with one URL in a thousand, and sections of a large host that has hundreds of them."""
+    rules = {"big.test/": "allow", "big.test/ad/": "block", "other.test/a": "allow"}
+    urls = [f"http://big.test/s{n % 300}/{n}" for n in range(20_000)] + [f"http://big.test/ad/{n}" for n in range(20)]
+    urls += [f"http://other.test/{part}/{n}" for part in ("ad", "s1") for n in range(3)]
+    urls += [f"http://new.test/{part}/{n}" for part in ("ad", "s1") for n in range(3)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, rules).filter("host = 'new.test'").collect()
+    assert {(r.template, r.verdict) for r in got} == {("/ad/*", "block"), ("/*/*", "allow")}
+
+
+def test_deep_paths_split_where_labels_differ(spark):
+    rules = {f"deep.test/a/b/c/d/{kind}/{n}": verdict for kind, verdict in (("x", "block"), ("y", "allow")) for n in (1, 2)}
+    urls = [f"http://deep.test/a/b/c/d/{kind}/{n}" for kind in "xy" for n in range(10, 60)]
+    got = verdicts(spark, rules, urls)
+    assert all(verdict == ("block" if "/x/" in path else "allow") for path, verdict in got.items())
+
+
+def test_templates_equal_a_plain_tree(spark):
+    """The learned verdicts of two hosts against a tree built with dictionaries."""
+    rules = {"p.test/u/1": "allow", "p.test/v/1": "block", "q.test/v/2": "block", "q.test/w/2": "allow"}
+    urls = [f"http://{host}/{part}/{n}" for host in ("p.test", "q.test") for part in "uvw" for n in range(100, 300)]
+    labels = {}
+    for url in urls:
+        host, part, n = url.split("//")[1].split("/")
+        rule = f"{host}/{part}/{n[0]}"
+        if rule in rules:
+            labels.setdefault((host, part), []).append(rules[rule] == "block")
+            labels.setdefault(part, []).append(rules[rule] == "block")
+    overall = (sum(sum(v) for k, v in labels.items() if isinstance(k, str)) + 0.5) / (sum(len(v) for k, v in labels.items() if isinstance(k, str)) + 1)
+    smooth = lambda found, usual: (sum(found) + 10 * usual) / (len(found) + 10)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in judge_urls(pages, rules).collect():
+        part = r.path.split("/")[1]
+        assert abs(r.block_share - smooth(labels.get((r.host, part), []), smooth(labels.get(part, []), overall))) < 1e-9
+
