@@ -2,14 +2,15 @@
 
 Patterns find candidates with their exact positions. The hash of each candidate's value is then
 counted over the whole corpus: in how many documents it occurs and how many owners (sources) these
-have. A key that many owners share is a copied example; one that belongs to a few is likely live.
+have. A key that many owners share, or that one owner repeats in very many documents, is a copied example;
+one that belongs to a few is likely live.
 Candidates of the plain patterns are always reported; those of the broad patterns, which also match
 harmless text, only when their value is owner-specific.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.workspace import written
@@ -19,8 +20,8 @@ PLAIN = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6,
     ),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 #: Broad patterns, in the same form.
 BROAD = {
@@ -28,43 +29,45 @@ BROAD = {
     "web_token": (r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 28),
     "url_login": (r"://[^\s/:@]+:([^\s/:@]{6,})@", 1, 6),
 }
-SPAN = "struct<kind:string, place:int, start:bigint, stop:bigint, value:bigint>"
+MATCH = "struct<kind:string, place:int, number:int, gap:int, length:int, value:bigint, reported:boolean>"
 
 
-def spans(text: Column, kind: str, place: int, pattern: str, group: int, least: int) -> Column:
-    """Array of the pattern's leftmost matches that do not overlap; short values are left out.
-
-    The text before each match and the matches themselves add up to the positions, in code points.
-    """
-    # A short match is dropped only after matching, since it uses up the text that it covers.
-    quick = pattern if least == 6 else f"(?:{pattern[:-1]}{{{least - (4 if kind == 'access' else 0)},}})" if pattern[-1] == "+" else pattern
+def matches(text: Column, kind: str, place: int, pattern: str, group: int, least: int) -> Column:
+    """Array of the pattern's leftmost matches that do not overlap, each with the number of code points
+    between it and the match before. Short values use up the text that they cover, but aren't reported."""
     regex = F.lit(pattern)
-    whole = F.regexp_extract_all(text, regex, F.lit(0))
-    value = F.regexp_extract_all(text, regex, F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    parts = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
+        F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
+    )
+    found = F.transform(
+        F.filter(parts, lambda part: part["whole"].isNotNull()),
+        lambda part, i: F.struct(
+            F.lit(kind).alias("kind"), F.lit(place).alias("place"), i.alias("number"),
+            F.char_length(part["gap"]).alias("gap"), F.char_length(part["whole"]).alias("length"),
+            F.xxhash64(part["value"]).alias("value"), (F.char_length(part["value"]) >= least).alias("reported"),
+        ),
+    )
+    return F.when(text.rlike(pattern), found.cast(f"array<{MATCH}>")).otherwise(F.array().cast(f"array<{MATCH}>"))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.char_length(part["gap"])
-        end = begin + F.coalesce(F.char_length(part["whole"]), F.lit(0))
-        span = F.struct(
-            F.lit(kind).alias("kind"), F.lit(place).alias("place"), begin.alias("start"), end.alias("stop"),
-            F.xxhash64(part["value"]).alias("value"),
-        )
-        long_enough = F.char_length(part["value"]) >= least
-        return F.struct(
-            end.cast("long").alias("at"),
-            F.when(long_enough, F.array_append(state["found"], span)).otherwise(state["found"]).cast(f"array<{SPAN}>").alias("found"),
-        )
 
-    found = F.aggregate(parts, start, step, lambda state: state["found"])
-    return F.when(text.rlike(quick), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+def placed(found: DataFrame) -> DataFrame:
+    """``row, owner, kind, place, start, stop, value``: a match starts where all gaps and matches before it end.
+
+    Running sums take time in proportion to the matches, also in a text with very many.
+    """
+    so_far = Window.partitionBy("row", "place").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    stop = F.sum((F.col("gap") + F.col("length")).cast("long")).over(so_far)
+    return found.withColumn("stop", stop).filter("reported").select(
+        "row", "owner", "kind", "place", (F.col("stop") - F.col("length")).alias("start"), "stop", "value"
+    )
 
 
 def find_secrets(
     docs: DataFrame,
     few_owners: int = 2,
+    few_documents: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
     owner_col: str = "source",
@@ -73,29 +76,29 @@ def find_secrets(
     ``kind, place, start, stop, value, documents, owners, live`` in order of start, then kind.
 
     ``value`` is the hash of the candidate, never the secret itself; ``documents`` and ``owners``
-    count where it occurs; ``live`` says that at most ``few_owners`` owners have it. A null text is
+    count where it occurs; ``live`` says that at most ``few_owners`` owners have it, in at most
+    ``few_documents`` documents for each of them. A null text is
     empty and has no spans. A null owner counts as one owner. Rows that repeat an id are kept apart.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     kinds = {**PLAIN, **BROAD}
-    found = F.concat(*[spans(text, kind, i, *kinds[kind]) for i, kind in enumerate(kinds)])
+    found = F.concat(*[matches(text, kind, i, *kinds[kind]) for i, kind in enumerate(kinds)])
     scanned = written(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
             F.coalesce(F.concat(F.lit("="), F.col(owner_col).cast("string")), F.lit("")).alias("owner"),
-            found.alias("spans"),
+            found.alias("found"),
         ),
         "secret-candidates",
     )
+    spans = written(placed(scanned.select("row", "owner", F.inline("found"))), "secret-places")
     owned = (
-        scanned.select("owner", F.explode(F.array_distinct("spans.value")).alias("value"))
+        spans.select("row", "owner", "value").distinct()
         .groupBy("value", "owner").agg(F.count("*").alias("documents"))
         .groupBy("value").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners"))
     )
-    judged = scanned.select("row", F.explode("spans").alias("s")).select("row", "s.*").join(
-        written(owned, "secret-owners"), "value"
-    )
-    live = F.col("owners") <= few_owners
+    judged = spans.drop("owner").join(written(owned, "secret-owners"), "value")
+    live = (F.col("owners") <= few_owners) & (F.col("documents") <= few_documents * F.col("owners"))
     reported = judged.filter(F.col("kind").isin(*PLAIN) | live)
     span = F.struct("start", "place", "stop", "kind", "value", "documents", "owners", live.alias("live"))
     lists = reported.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
