@@ -35,19 +35,25 @@ def seed(words: list[Column], mask: int) -> Column:
     return F.xxhash64(*words, F.lit(mask))
 
 
-def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``seed, item_id, part, start, words``: every seed of every passage.
-
-    Items longer than a passage are cut into passages that overlap by half. Items shorter than a seed have
-    one, of the words that they have. Items without words have none.
-    """
+def benchmark_passages(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``item_id, words, passage``: items longer than a passage are cut into passages that overlap by half.
+    Items without words have none."""
     step = PASSAGE // 2
     items = benchmark.select(F.col(id_col).alias("item_id"), word_hashes(F.col(text_col)).alias("words"))
     parts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil((F.size("words") - PASSAGE) / step)).cast("int"))
-    passages = items.select("item_id", "words", F.explode(parts).alias("part")).select(
-        "item_id", "part", F.slice("words", F.col("part") * step + 1, PASSAGE).alias("words")
+    passages = items.filter(F.get("words", F.lit(0)) != F.xxhash64(F.lit(""))).select(
+        "item_id", "words", F.explode(parts).alias("part")
+    )
+    return passages.select(
+        "item_id", F.slice("words", F.col("part") * step + 1, PASSAGE).alias("words"),
+        F.monotonically_increasing_id().alias("passage"),
     )
-    starts = passages.filter(F.get("words", F.lit(0)) != F.xxhash64(F.lit(""))).select(
+
+
+def passage_seeds(passages: DataFrame) -> DataFrame:
+    """``seed, passage, start``: every seed of every passage. Passages shorter than a seed have one, of the
+    words that they have. The words stay apart from the seeds, so that these are small enough to broadcast."""
+    starts = passages.select(
         "*", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHORTEST))).alias("start")
     )
     seeds = [
@@ -57,13 +63,13 @@ def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
         )
         for m, mask in enumerate(MASKS)
     ]
-    return starts.select("item_id", "part", "start", "words", F.explode(F.array_compact(F.array(*seeds))).alias("seed"))
+    return starts.select("passage", "start", F.explode(F.array_compact(F.array(*seeds))).alias("seed"))
 
 
 def table_words(n_seeds: int) -> int:
-    """Longs in the bit table: 32 to 64 bits a seed, so that at most one hash in 32 passes by chance, until
-    the table has its largest size (from two million seeds on); then more hashes pass, and the join drops them."""
-    return min(MOST_TABLE_WORDS, 1 << max(10, (n_seeds // 2).bit_length()))
+    """Longs in the bit table: at least 256 bits a seed, so that at most one hash in 256 passes by chance, until
+    the table has its largest size (from 262,144 seeds on); then more hashes pass, and the join drops them."""
+    return min(MOST_TABLE_WORDS, 1 << max(16, (4 * n_seeds).bit_length()))
 
 
 def bit_table(seeds: DataFrame, size: int) -> Column:
@@ -94,7 +100,8 @@ def benchmark_overlaps(
     five words occur in many harmless texts, so they match only documents that consist of them. Null and
     empty texts match nothing. Rows that repeat an id are reported once. Other columns are ignored.
     """
-    seeds = written(benchmark_seeds(benchmark, item_id_col, item_text_col), "benchmark-seeds")
+    passages = written(benchmark_passages(benchmark, item_id_col, item_text_col), "benchmark-passages")
+    seeds = written(passage_seeds(passages), "benchmark-seeds")
     size = table_words(seeds.count())
     table = bit_table(seeds, size)
     # Every position with the words at the masks' offsets beside it; beyond the end these are null, and
@@ -131,7 +138,7 @@ def benchmark_overlaps(
         F.transform("words", lambda word, i: (begin + i >= 0) & word.eqNullSafe(F.get("near", begin + i))), lambda same: same
     )
     aligned = (
-        hits.join(seeds, "seed")
+        hits.join(seeds, "seed").join(passages, "passage")
         .filter((F.size("words") >= SHORTEST) | (F.size("near") == F.size("words")))
         .select("doc_id", "item_id", F.size("words").alias("n_words"), F.size(equal).cast("long").alias("matched_words"))
         .withColumn("overlap", F.col("matched_words") / F.col("n_words"))

@@ -82,7 +82,7 @@ def test_equals_comparing_every_place(spark, table):
 
 
 def test_large_benchmarks_get_larger_tables(spark, table):
-    assert [table_words(n) for n in (0, 1_000, 1_000_000, 10**9)] == [1 << 10, 1 << 10, 1 << 19, 1 << 20]
+    assert [table_words(n) for n in (0, 1_000, 100_000, 10**9)] == [1 << 16, 1 << 16, 1 << 19, 1 << 20]
     items = [(n, passage(1000 + n, 30)) for n in range(3000)]
     rows = [(n, f"{passage(n, 9)} {items[n][1]}", "a") for n in range(0, 3000, 100)]
     got = benchmark_overlaps(table(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
