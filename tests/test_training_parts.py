@@ -12,6 +12,7 @@ from factorlab.operators.blocks import Grid
 from factorlab.operators.factors import init_factors
 from factorlab.operators.sgd import StepParams, apply_block, apply_chain, make_numbering
 from factorlab.plans import train as T
+from factorlab.workspace import checkpoint_root
 
 from test_kernel import serial
 
@@ -67,3 +68,12 @@ def test_popular_repository_is_a_chain_before_the_others(monkeypatch):
     apply_block(w, h, a, c, np.full(120, 5.0), StepParams(0.01, 0.02), rounds)
     np.testing.assert_allclose(w, want_w, atol=1e-12)
     np.testing.assert_allclose(h, want_h, atol=1e-12)
+
+
+def test_timing_an_epoch_leaves_no_factors_behind(spark):
+    v = spark.range(300).select((F.col("id") % 20).alias("i"), F.floor(F.col("id") / 20).alias("j"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/factorlab/throughput-*")
+    left = lambda: len(folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or [])
+    before = left()
+    seconds, updates = T.epoch_seconds(v, T.TrainConfig(rank=2, blocks=2))
+    assert seconds > 0 and updates == 300 and left() == before
