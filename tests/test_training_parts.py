@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factorlab.operators import sgd
 from factorlab.operators.blocks import Grid
 from factorlab.operators.factors import init_factors
-from factorlab.operators.sgd import StepParams, apply_block, apply_chain, make_numbering
+from factorlab.operators.sgd import StepParams, apply_block, apply_chain, apply_user, make_numbering
 from factorlab.plans import train as T
 from factorlab.workspace import checkpoint_root
 
@@ -70,6 +70,33 @@ def test_popular_repository_is_a_chain_before_the_others(monkeypatch):
     np.testing.assert_allclose(h, want_h, atol=1e-12)
 
 
+@pytest.mark.parametrize("freeze", [None, 3])
+def test_pairs_of_a_busy_user_equal_one_pair_at_a_time(freeze):
+    rng = np.random.default_rng(0)
+    w, h, repos, rating = rng.random((1, 5)), rng.random((300, 5)), rng.permutation(300), rng.uniform(1, 5, 300)
+    got_w, got_h = w.copy(), h.copy()
+    sse = apply_user(got_w[0], got_h, repos, rating, StepParams(0.03, 0.02, freeze))
+    want_w, want_h, want = serial(w, h, np.zeros(300, int), repos, rating, 0.03, 0.02, freeze)
+    np.testing.assert_allclose(got_w, want_w, atol=1e-12)
+    np.testing.assert_allclose(got_h, want_h, atol=1e-12)
+    assert sse == pytest.approx(want)
+
+
+def test_busy_users_need_no_round_per_pair(monkeypatch):
+    monkeypatch.setattr(sgd, "LONG_CHAIN", 50)
+    i, j = np.concatenate([np.full(80, 3), np.arange(10, 90)]), np.concatenate([np.arange(80), np.full(80, 5)])
+    pairs = pa.table({"i": i, "j": j, "okey": np.random.default_rng(1).permutation(160), "rating": np.full(160, 5.0)})
+    numbered = make_numbering()(pairs)
+    a, c, rounds = (numbered.column(name).to_numpy() for name in ("i", "j", "round"))
+    assert set(rounds) == {-1, -2}
+    first = np.argsort(rounds, kind="stable")
+    w, h = np.full((90, 2), 0.1), np.full((80, 2), 0.2)
+    want_w, want_h, _ = serial(w, h, a[first], c[first], np.full(160, 5.0), 0.01, 0.02)
+    apply_block(w, h, a, c, np.full(160, 5.0), StepParams(0.01, 0.02), rounds)
+    np.testing.assert_allclose(w, want_w, atol=1e-12)
+    np.testing.assert_allclose(h, want_h, atol=1e-12)
+
+
 def test_timing_an_epoch_leaves_no_factors_behind(spark):
     v = spark.range(300).select((F.col("id") % 20).alias("i"), F.floor(F.col("id") / 20).alias("j"))
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/factorlab/throughput-*")
