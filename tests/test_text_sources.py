@@ -82,3 +82,9 @@ def test_side_rules(spark):
     assert widths == {4: 10, 3: 2}
     with pytest.raises(T.BadLinesError):
         T.check_side_width(side, strict=True)
+
+
+def test_lines_are_trimmed_without_regular_expressions(spark):
+    plan = T.parse_lines(_lines(spark, [" 1\t, 2 \r"]))
+    assert "regexp_replace" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    assert [(row.i, row.j) for row in plan.collect()] == [(0, 1)]
