@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from factorlab.operators import sgd
 from factorlab.operators.blocks import Grid
 from factorlab.operators.factors import init_factors
-from factorlab.operators.sgd import StepParams, apply_block, apply_chain, apply_user, make_numbering
+from factorlab.operators.sgd import StepParams, apply_block, apply_chain, apply_user, make_numbering, make_part_kernel
 from factorlab.plans import train as T
 from factorlab.workspace import checkpoint_root
 
@@ -97,6 +99,24 @@ def test_busy_users_need_no_round_per_pair(monkeypatch):
     np.testing.assert_allclose(h, want_h, atol=1e-12)
 
 
+def test_a_task_copies_its_vectors_once():
+    n, width = 20_000, 50
+    row = lambda kind: {"kind": kind, "part": 0, "ids": np.arange(n), "vec": np.full(n * width, 0.1), "sse": None, "n": None, "it": None}
+    schema = pa.schema([
+        ("kind", pa.string()), ("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("vec", pa.list_(pa.float64())),
+        ("sse", pa.float64()), ("n", pa.int64()), ("it", pa.int32()),
+    ])
+    parts = pa.Table.from_pylist([row("W"), row("H")], schema)
+    pairs = pa.table({"i": [1], "j": [2], "rating": [5.0], "okey": [0], "round": [0]})
+    kernel, before = make_part_kernel(StepParams(0.01, 0.02), 0), pa.total_allocated_bytes()
+    tracemalloc.start()
+    out = kernel((pa.scalar(0, pa.int32()),), pairs, parts)
+    most = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert most < 1.5 * 2 * n * width * 8
+    assert [r["kind"] for r in out.select(["kind"]).to_pylist()] == ["W", "H", "M"]
+
+
 def test_timing_an_epoch_leaves_no_factors_behind(spark):
     v = spark.range(300).select((F.col("id") % 20).alias("i"), F.floor(F.col("id") / 20).alias("j"))
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/factorlab/throughput-*")
