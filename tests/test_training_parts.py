@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factorlab.operators import sgd
 from factorlab.operators.blocks import Grid
 from factorlab.operators.factors import init_factors
-from factorlab.operators.sgd import StepParams, apply_block, apply_chain, apply_user, make_numbering, make_part_kernel
+from factorlab.operators.sgd import StepParams, apply_block, apply_chain, apply_user, make_numbering, make_part_kernel, make_unpacking
 from factorlab.plans import train as T
 from factorlab.workspace import checkpoint_root
 
@@ -124,3 +124,23 @@ def test_timing_an_epoch_leaves_no_factors_behind(spark):
     before = left()
     seconds, updates = T.epoch_seconds(v, T.TrainConfig(rank=2, blocks=2))
     assert seconds > 0 and updates == 300 and left() == before
+
+
+@pytest.mark.parametrize("half, value_bytes", [(False, 8), (True, 2)])
+def test_vectors_move_as_bytes_and_come_back_unchanged(spark, half, value_bytes):
+    v = spark.range(300).select((F.col("id") % 20).alias("i"), F.floor(F.col("id") / 20).alias("j"))
+    factors = init_factors(v, 3)
+    if half:
+        factors = factors.withColumn("vec", T.half_vec(F.col("vec")).cast("array<float>"))
+    layout = T.PackedParts(Grid.of(v, 2), 1, half)
+    packed = layout.start(factors)
+    assert packed.agg(F.sum(F.octet_length("vec"))).first()[0] == (20 + 15) * 3 * value_bytes
+    back = layout.factors(packed)
+    assert back.schema["vec"].dataType == factors.schema["vec"].dataType
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, factors.collect()))
+
+
+def test_checkpoints_with_lists_can_still_be_read():
+    ids, vec = pa.array([[4, 7]], pa.list_(pa.int64())), pa.array([[0.5, 1.0, 1.5, 2.0]], pa.list_(pa.float64()))
+    rows = list(make_unpacking()(iter([pa.record_batch({"kind": pa.array(["W"]), "ids": ids, "vec": vec})])))
+    assert rows[0].to_pylist() == [{"kind": "W", "id": 4, "vec": [0.5, 1.0]}, {"kind": "W", "id": 7, "vec": [1.5, 2.0]}]
